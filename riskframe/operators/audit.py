@@ -1,0 +1,26 @@
+"""Row counts taken in passing, while a plan runs for another purpose."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class RowCounts:
+    """Counts the rows flowing through named steps of one plan, at no extra pass over the data.
+
+    The counts are for reporting. A stage that is recomputed after the loss of an executor may count rows
+    again, so checks that decide anything count stored rows instead.
+    """
+
+    def __init__(self) -> None:
+        self._steps: dict[str, Observation] = {}
+
+    def tap(self, frame: DataFrame, step: str) -> DataFrame:
+        """The same rows, counted as ``step``."""
+        self._steps[step] = Observation()
+        return frame.observe(self._steps[step], F.expr("count(1) AS rows"))
+
+    def values(self) -> dict[str, int]:
+        """The counts by step. Waits until an action on the plan has finished."""
+        return {step: observation.get.get("rows", 0) for step, observation in self._steps.items()}
