@@ -7,9 +7,10 @@ number, it can be shifted by hours without daylight saving or the session's time
 from __future__ import annotations
 
 import functools
+import re
 import zoneinfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -66,11 +67,13 @@ def minutes_between(earlier: Column, later: Column) -> Column:
 
 @functools.cache
 def _zone_names() -> str:
-    return " ".join(sorted(zoneinfo.available_timezones()))
+    """The IANA zone names that the JVM knows too, separated by spaces. Spark raises an error on any other."""
+    zone_id = SparkSession.active()._jvm.java.time.ZoneId
+    listings = (zone_id.getAvailableZoneIds().toString(), zone_id.SHORT_IDS.toString())
+    known_to_java = re.findall(r"[\w/+-]+", " ".join(listings))
+    return " ".join(sorted(zoneinfo.available_timezones().intersection(known_to_java)))
 
 
 def known_zone(name: Column) -> Column:
     """``name`` if it is exactly an IANA zone name that Spark can convert from, else null."""
-    listed = F.array_contains(F.split(F.lit(_zone_names()), " "), name)
-    new_year = [F.lit(field) for field in (2000, 1, 1, 0, 0, 0)]
-    return F.when(listed & F.try_make_timestamp(*new_year, name).isNotNull(), name)
+    return F.when(F.array_contains(F.split(F.lit(_zone_names()), " "), name), name)

@@ -7,8 +7,9 @@ estimator that reads the columns ``features`` and ``label``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -16,21 +17,25 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.sources.files import shared_folder
+
 SEED = 261
 DEFAULT_THRESHOLD = 0.5
 
+# The decision thresholds worth comparing.
+THRESHOLDS = (0.3, 0.5, 0.8)
+
 BOOSTED_TREES = 20
 LEARNING_RATE = 0.1
 HIDDEN_UNITS = 26
 
-# An iterative fit starts a task per partition in every pass. Below this size, starting one costs more than it saves.
-MIN_ROWS_PER_TASK = 20_000
-
-# Declaring both classes spares MLlib a pass to find them, and keeps two outputs when a fold holds only one.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# A fit starts a task per partition in each of its many passes. Small partitions cost more to start than to
+# process, and need not fill the cluster when other fits run beside them. Large ones no longer fit in the cache.
+MIN_ROWS_PER_TASK = 1_500
+MAX_ROWS_PER_TASK = 500_000
 
 
 def logistic(width: int, penalty: float = 0.0, l1_share: float = 0.0, max_iter: int = 100) -> LogisticRegression:
@@ -39,8 +44,8 @@ def logistic(width: int, penalty: float = 0.0, l1_share: float = 0.0, max_iter:
 
 
 def forest(width: int, max_depth: int, num_trees: int) -> RandomForestClassifier:
-    """A random forest."""
-    return RandomForestClassifier(maxDepth=max_depth, numTrees=num_trees, seed=SEED)
+    """A random forest. Rows remember their node, so the growing trees are not sent to every task at every level."""
+    return RandomForestClassifier(maxDepth=max_depth, numTrees=num_trees, cacheNodeIds=True, seed=SEED)
 
 
 def boosted_trees(width: int, max_depth: int, min_info_gain: float, max_bins: int) -> GBTClassifier:
@@ -65,19 +70,39 @@ def perceptron(
     )
 
 
-def laid_out_for_fitting(frame: DataFrame, rows: int) -> DataFrame:
-    """A training frame of about ``rows`` rows, with its label declared binary and no needlessly small partitions."""
+def laid_out_for_fitting(frame: DataFrame, key: Sequence[str], rows: int, fits_at_once: int = 1) -> DataFrame:
+    """Checkpoint about ``rows`` training rows in even partitions, ordered by their unique ``key``, which is dropped.
+
+    Bagging draws by a row's position, so a fixed order lets a lost partition be redone exactly. The checkpoint
+    also keeps the plan that made the rows out of the thousands of tasks that a fit sends out.
+    """
     if not rows:
         raise ValueError("there are no training rows to fit a model on")
-    return frame.withMetadata("label", _BINARY_LABEL).coalesce(math.ceil(rows / MIN_ROWS_PER_TASK))
+    spark = frame.sparkSession
+    worthwhile = min(math.ceil(rows / (MIN_ROWS_PER_TASK * fits_at_once)), spark.sparkContext.defaultParallelism)
+    tasks = max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+    shared_folder(spark)
+    ordered = frame.repartition(tasks, *key).sortWithinPartitions(*key)
+    return ordered.drop(*key).checkpoint()
+
+
+def portable(model: Model) -> Model:
+    """The model without its training summary, so that it can be sent to executors.
+
+    A summary holds on to the session, and in Spark 4.1 a session cannot be serialised once any code in it has
+    used an ``Observation``. MLlib has no public way to drop a summary short of saving and loading the model.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
 
 
 def chance_of_one(probabilities: str) -> Column:
-    """The chance of label 1 from a classifier's vector of class probabilities."""
-    return vector_to_array(F.col(probabilities))[1]
+    """The chance of label 1 from a classifier's vector of class probabilities; 0 if it never saw that label."""
+    return F.zeroifnull(F.get(vector_to_array(F.col(probabilities)), 1))
 
 
-def predict(model: Transformer, frame: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def predict(model: Model, frame: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``probability`` of label 1, and ``prediction``, which is 1 where that exceeds the threshold."""
-    scored = model.transform(frame).select(*frame.columns, chance_of_one("probability").alias("probability"))
+    scored = portable(model).transform(frame).select(*frame.columns, chance_of_one("probability").alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > threshold).cast("double"))

@@ -25,7 +25,9 @@ def overall_scores(predictions: DataFrame) -> dict[str, Any]:
 def scores_of_columns(frame: DataFrame, predictions: Sequence[str], name: str) -> DataFrame:
     """:func:`scores` of several prediction columns in one pass. Each gets a row, even if the frame is empty."""
     actual = F.col("label") == 1
-    each = (F.struct(F.lit(column).alias(name), *confusion_counts(actual, F.col(column) == 1)) for column in predictions)
+    each = (
+        F.struct(F.lit(column).alias(name), *confusion_counts(actual, F.col(column) == 1)) for column in predictions
+    )
     return frame.agg(F.array(*each).alias("counts")).select(F.inline("counts")).withColumns(score_columns())
 
 

@@ -10,6 +10,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.ml.classifiers import portable
+
 TOP_REASONS = 5
 
 # Contributions smaller than this, in log-odds, are not worth naming.
@@ -26,7 +28,7 @@ def with_linear_contributions(frame: DataFrame, model: LogisticRegressionModel,
     coefficients = model.coefficients.toArray()
     mean_at, coefficient_at = F.lit(means.tolist()), F.lit(coefficients.tolist())
     values = vector_to_array(F.col("features"))
-    return model.transform(frame).select(
+    return portable(model).transform(frame).select(
         *frame.columns,
         F.transform(values, lambda value, at: coefficient_at[at] * (value - mean_at[at])).alias("contributions"),
         F.lit(model.intercept + float(coefficients @ means)).alias("base"),

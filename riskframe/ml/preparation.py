@@ -74,9 +74,9 @@ class Preparation:
         return cls(**{**fields, "inputs": Inputs(**fields["inputs"])})
 
 
-def _fill_and_deviation(rows: int, moments: Sequence[float], use_mean: bool) -> tuple[float, float]:
+def _fill_and_deviation(moments: Sequence[float], use_mean: bool) -> tuple[float, float]:
     """Derive a filled column's deviation from the count, mean and variance of the values that were present."""
-    present, mean, variance = moments
+    rows, present, mean, variance = moments
     if not present or not math.isfinite(mean + variance):
         return 0.0, 0.0
     fill = mean if use_mean else 0.0
@@ -84,16 +84,12 @@ def _fill_and_deviation(rows: int, moments: Sequence[float], use_mean: bool) ->
     return fill, math.sqrt(squares / (rows - 1)) if rows > 1 and math.isfinite(squares) else 0.0
 
 
-def by_frequency(counts: Mapping[str, int]) -> list[str]:
-    """Categories in slot order: most rows first, ties bytewise ascending."""
-    return sorted(counts, key=lambda category: (-counts[category], category.encode()))
-
-
 def _slots(rows: int, counts: Mapping[str, int]) -> dict[str, float]:
     def scaled_one(count: int) -> float:
         return 1 / math.sqrt(count * (rows - count) / (rows * (rows - 1))) if count < rows else 0.0
 
-    return {category: scaled_one(counts[category]) for category in by_frequency(counts)}
+    by_frequency = sorted(counts, key=lambda category: (-counts[category], category.encode()))
+    return {category: scaled_one(counts[category]) for category in by_frequency}
 
 
 def _category_counts(train: DataFrame, inputs: Inputs, groups: int) -> dict[tuple[int, str], Counter]:
@@ -111,24 +107,21 @@ def _category_counts(train: DataFrame, inputs: Inputs, groups: int) -> dict[tupl
 def fit_per_group(train: DataFrame, inputs: Inputs, group: Column, groups: int) -> list[Preparation]:
     """Fit one preparation for each value of ``group`` from 1 to ``groups``, on that group's rows alone."""
     train = train.withColumn("_group", group)
-    numbers = train.selectExpr("_group", *(f"nanvl(double({name}), NULL) AS {name}" for name in inputs.numeric))
+    listed = ", ".join(f"nanvl(double({name}), NULL)" for name in inputs.numeric)
+    values = train.selectExpr("_group", f"posexplode(array({listed})) AS (position, value)")
     # Merging partial variances can leave a constant column a tiny one, which scaling would blow up.
-    moments = ", ".join(
-        f"array(count({name}), avg({name}), IF(min({name}) < max({name}), var_pop({name}), 0)) AS {name}"
-        for name in inputs.numeric
-    )
-    summary = numbers.groupBy("_group").agg(F.count("*"), F.expr(f"struct({moments})"))
+    variance = F.expr("IF(min(value) < max(value), var_pop(value), 0)")
+    summary = values.groupBy("_group", "position").agg(F.count("*"), F.count("value"), F.avg("value"), variance)
     summaries, counts = side_by_side(
         train.sparkSession, [summary.collect, lambda: _category_counts(train, inputs, groups)]
     )
-    found = {number: (rows, columns.asDict()) for number, rows, columns in summaries}
+    moments = defaultdict(lambda: (0, 0, 0.0, 0.0), {row[:2]: row[2:] for row in summaries})
 
     def preparation(number: int) -> Preparation:
-        rows, columns = found.get(number, (0, {}))
         fills, deviations = {}, {}
-        for name in inputs.numeric:
-            present = columns.get(name, (0, 0, 0))
-            fills[name], deviations[name] = _fill_and_deviation(rows, present, name in inputs.mean_filled)
+        for position, name in enumerate(inputs.numeric):
+            fills[name], deviations[name] = _fill_and_deviation(moments[number, position], name in inputs.mean_filled)
+        rows = moments[number, 0][0]
         slots = {name: _slots(rows, counts[number, name]) for name in inputs.categorical}
         return Preparation(inputs, fills, deviations, slots)
 

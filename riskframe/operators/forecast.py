@@ -25,16 +25,16 @@ _HARMONICS = 10
 _MAX_BENDS = 25
 _BENDING_PART = 0.8
 
-# Prior standard deviations of the coefficients, in standard deviations of the series. Slopes are per year.
+# First guesses at the size of the coefficients, in standard deviations of the series. Slopes are per year.
 _SLOPE_PRIOR = 0.2
 _BEND_PRIOR = 0.05
 _WEEKDAY_PRIOR = 0.15
 _FIRST_HARMONIC_PRIOR = 0.15
 _EVENT_PRIOR = 0.3
 
-# How often the noise level, which weighs the priors against the data, is estimated anew from the residuals.
-_NOISE_PASSES = 3
-_MIN_NOISE = 1e-6
+# The noise level and each component's priors are adapted to the series in this many passes (MacKay, 1992), so
+# that a strong effect is hardly shrunk and an absent one fades out.
+_EVIDENCE_PASSES = 6
 
 # Tasks get the functions below by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,13 +75,21 @@ def _event_terms(events: pd.Series) -> Terms:
     return indicators, np.full(len(names), _EVENT_PRIOR)
 
 
-def _ridge(design: np.ndarray, priors: np.ndarray, y: np.ndarray) -> np.ndarray:
-    gram, moments = design.T @ design, design.T @ y
-    noise = 1.0
-    for _ in range(_NOISE_PASSES):
-        coefficients = np.linalg.solve(gram + np.diag(noise / priors**2), moments)
-        noise = np.clip(np.mean((y - design @ coefficients) ** 2) / (y.var() or 1.0), _MIN_NOISE, 1.0)
-    return coefficients
+def _ridge(design: np.ndarray, priors: np.ndarray, component: np.ndarray, y: np.ndarray) -> np.ndarray:
+    spread = y.std() if np.ptp(y) else 1.0
+    gram, moments = design.T @ design, design.T @ y / spread
+    noise, widening = 1.0, np.ones(len(COMPONENTS))
+    for _ in range(_EVIDENCE_PASSES):
+        penalties = noise / (widening[component] * priors**2)
+        inverse = np.linalg.inv(gram + np.diag(penalties))
+        coefficients = inverse @ moments
+        determined = 1 - penalties * np.diag(inverse)
+        # The 1 on both sides of these ratios lets the first guess count as one observation.
+        residuals = y / spread - design @ coefficients
+        noise = (residuals @ residuals + 1) / (len(y) - determined.sum() + 1)
+        squares = np.bincount(component, (coefficients / priors) ** 2)
+        widening = (squares + 1) / (np.bincount(component, determined * np.isfinite(priors)) + 1)
+    return coefficients * spread
 
 
 def _decompose(series: pd.DataFrame) -> pd.DataFrame:
@@ -91,9 +99,11 @@ def _decompose(series: pd.DataFrame) -> pd.DataFrame:
     terms, priors = zip(
         _trend_terms(days, days[known]), _weekly_terms(days), _yearly_terms(days), _event_terms(series.pop("events"))
     )
-    coefficients = _ridge(np.hstack(terms)[known], np.concatenate(priors), y[known])
-    by_component = np.split(coefficients, np.cumsum([len(prior) for prior in priors[:-1]]))
-    return series.assign(**{name: part @ weights for name, part, weights in zip(COMPONENTS, terms, by_component)})
+    component = np.repeat(np.arange(len(COMPONENTS)), [len(prior) for prior in priors])
+    coefficients = _ridge(np.hstack(terms)[known], np.concatenate(priors), component, y[known])
+    for number, name in enumerate(COMPONENTS):
+        series[name] = terms[number] @ coefficients[component == number]
+    return series
 
 
 def seasonal_forecast(history: DataFrame, events: DataFrame, key: str, horizon: int, min_points: int) -> DataFrame:
@@ -106,6 +116,8 @@ def seasonal_forecast(history: DataFrame, events: DataFrame, key: str, horizon:
     extended = F.when(F.col("day") == F.max("day").over(series), horizon).otherwise(0)
     days = (
         history.select(key, F.unix_date("ds").alias("day"), "y")
+        # The series are small in bytes but costly to fit, so they are spread out by count rather than by size.
+        .repartition(2 * history.sparkSession.sparkContext.defaultParallelism, key)
         .withColumns({"_points": F.count("y").over(series), "_extended": extended})
         .where(F.col("_points") >= max(min_points, 1))
         .selectExpr("*", "explode(sequence(0, _extended)) AS _ahead")

@@ -8,9 +8,9 @@ in equal shares.
 
 from __future__ import annotations
 
-import functools
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.sources.parquet import keep, keep_lookup
@@ -18,15 +18,12 @@ from riskframe.sources.parquet import keep, keep_lookup
 DAMPING = 0.85
 
 # Scores are stored after this many iterations, which bounds the plan and the work lost with an executor.
-_ITERATIONS_PER_CUT = 5
+_ITERATIONS_PER_CUT = 10
 
-# Real nodes are prefixed, so no name in the data can collide with the pool's.
+# Real nodes are prefixed, so no name in the data can collide with a name made up here.
 _POOL = "pool"
 _NODE_PREFIX = ":"
-
-
-def _node_id(name: str) -> Column:
-    return F.concat(F.lit(_NODE_PREFIX), name).alias(name)
+_RESTING_PREFIX = "resting"
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -35,35 +32,45 @@ def _links(edges: DataFrame) -> DataFrame:
     ``share`` is the part of the source's score that a link carries. Summed over a node's incoming links,
     ``even`` is its score when all nodes are equal, which is both its start and its part of the teleport.
     """
-    edges = keep(edges.select("graph", _node_id("src"), _node_id("dst"), "weight"), "edges")
-    ends = edges.selectExpr("graph", "stack(2, src, weight, dst, 0 * weight) AS (node, weight)")
-    nodes = ends.groupBy("graph", "node").agg(F.sum("weight").alias("out_weight"))
-    sizes = nodes.groupBy("graph").agg(F.count("out_weight").alias("size"))
-
-    followed = edges.join(nodes.withColumnRenamed("node", "src"), ["graph", "src"]).selectExpr(
-        "graph", "src", "dst", "weight / out_weight AS share", "0D AS even"
-    )
-    spread = nodes.join(sizes, "graph").selectExpr(
-        "graph", f"'{_POOL}' AS src", "node AS dst", "1 / size AS share", "1 / size AS even"
+    src, dst = (f"concat('{_NODE_PREFIX}', {end})" for end in ("src", "dst"))
+    with_pool = edges.selectExpr(
+        "graph",
+        f"stack(3, {src}, {dst}, double(weight), '{_POOL}', {src}, 1D, '{_POOL}', {dst}, 1D) AS (src, dst, weight)",
     )
-    links = followed.unionByName(spread).join(nodes.withColumnRenamed("node", "dst"), ["graph", "dst"])
-    # The pool always links to itself, so it has a score (of 0) in a graph without dangling nodes as well.
-    dangling = F.col("out_weight") == 0
-    mirrored = (
-        links.where(dangling | (F.col("src") == _POOL))
-        .groupBy("graph", "src", F.lit(_POOL).alias("dst"))
-        .agg(*(F.sum(F.when(dangling, F.col(name)).otherwise(0.0)).alias(name) for name in ("share", "even")))
+    weighted = keep(with_pool.distinct(), "edges")
+    outgoing = weighted.groupBy("graph", "src").sum("weight")
+    links = (
+        weighted.join(outgoing.toDF("graph", "src", "src_weight"), ["graph", "src"])
+        .join(outgoing.toDF("graph", "dst", "dst_weight"), ["graph", "dst"], "left")
+        .selectExpr("*", "dst_weight IS NULL AS dangling", f"src = '{_POOL}' AS from_pool")
+        # The pool's own links are always mirrored, if only with no share, so that the pool always has a score.
+        .selectExpr("*", "explode(IF(dangling OR from_pool, array(false, true), array(false))) AS mirrored")
+        .selectExpr(
+            "graph",
+            "src",
+            f"IF(mirrored, '{_POOL}', dst) AS dst",
+            "IF(mirrored AND NOT dangling, 0, weight / src_weight) AS share",
+            "IF(from_pool, share, 0) AS even",
+        )
     )
-    return keep_lookup(links.drop("out_weight").unionByName(mirrored), "links")
+    return keep_lookup(links, "links")
 
 
 def _start(links: DataFrame) -> DataFrame:
     return links.groupBy("graph", F.col("dst").alias("src")).agg(F.sum("even").alias("score"))
 
 
-def _advance(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    inflow = F.expr(f"sum({damping}D * share * score + (1 - {damping}D) * even) AS score")
-    return scores.join(links, ["graph", "src"]).groupBy("graph", F.col("dst").alias("src")).agg(inflow)
+def _inflow(damping: float) -> str:
+    """What one link carries to its destination in one iteration."""
+    return f"{damping}D * share * score + (1 - {damping}D) * even"
+
+
+def _iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], iterations: int) -> DataFrame:
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_CUT == 0:
+            state = keep(state, "scores")
+        state = step(state, done)
+    return state
 
 
 def _real_nodes(scores: DataFrame) -> DataFrame:
@@ -74,30 +81,34 @@ def _real_nodes(scores: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """The ``score`` of each ``graph`` and ``node`` after a fixed number of iterations. A graph's scores sum to 1.
 
-    ``edges`` has the text columns ``graph``, ``src`` and ``dst``, none null, and a positive ``weight``.
+    ``edges`` has one row per ``graph``, ``src`` and ``dst``, all non-null text, with a positive ``weight``.
     """
     links = _links(edges)
-    scores = _start(links)
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_CUT == 0:
-            scores = keep(scores, "scores")
-        scores = _advance(scores, links, damping)
-    return _real_nodes(scores)
+
+    def step(scores: DataFrame, _: int) -> DataFrame:
+        arriving = scores.join(links, ["graph", "src"]).groupBy("graph", F.expr("dst AS src"))
+        return arriving.agg(F.expr(f"sum({_inflow(damping)}) AS score"))
+
+    return _real_nodes(_iterate(_start(links), step, iterations))
 
 
 def pagerank_history(edges: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """Like :func:`pagerank`, with the scores after every ``iteration`` and the ``dangling_mass`` it spread."""
     links = _links(edges)
-    scores = _start(links)
-    stored, pending = [], [scores.withColumn("iteration", F.lit(0))]
-    for iteration in range(1, iterations + 1):
-        scores = _advance(scores, links, damping)
-        pending.append(scores.withColumn("iteration", F.lit(iteration)))
-        if iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations:
-            stored.append(keep(functools.reduce(DataFrame.unionByName, pending), "scores"))
-            scores, pending = stored[-1].where(F.col("iteration") == iteration).drop("iteration"), []
-
-    history = functools.reduce(DataFrame.unionByName, stored)
+
+    def step(history: DataFrame, done: int) -> DataFrame:
+        # Every row passes through unmatched under a name that no link has. The newest rows also follow their links.
+        resting = f"concat('{_RESTING_PREFIX}', src)"
+        copies = f"explode(IF(iteration = {done}, array({resting}, src), array({resting}))) AS src"
+        return (
+            history.selectExpr("graph", "iteration", "score", "src AS node", copies)
+            .join(links, ["graph", "src"], "left")
+            .where("dst IS NOT NULL OR src != node")
+            .groupBy("graph", F.expr("coalesce(dst, node) AS src"), F.expr("iteration + nvl2(dst, 1, 0) AS iteration"))
+            .agg(F.expr(f"sum(coalesce({_inflow(damping)}, score)) AS score"))
+        )
+
+    history = keep(_iterate(_start(links).withColumn("iteration", F.lit(0)), step, iterations), "history")
     spread_next = history.where(F.col("src") == _POOL).selectExpr(
         "graph", "iteration + 1 AS iteration", "score AS dangling_mass"
     )

@@ -12,6 +12,7 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.session import side_by_side
 from riskframe.sources.local import local_frame
 from riskframe.sources.parquet import keep
 from riskframe.sources.schemas import DOUBLE, LONG, STRING, schema_of
@@ -19,6 +20,12 @@ from riskframe.sources.schemas import DOUBLE, LONG, STRING, schema_of
 _CORRELATIONS = schema_of(column_a=STRING, column_b=STRING, rows_used=LONG, correlation=DOUBLE)
 
 
+def row_counts(**frames: DataFrame) -> dict[str, int]:
+    """The number of rows of each frame. For an unfiltered Parquet table this reads no column at all."""
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, side_by_side(spark, (frame.count for frame in frames.values()))))
+
+
 def count_each(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per frame, with its name under ``label`` and its ``row_count``."""
     counts = (frame.select(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, frame in frames.items())
@@ -56,4 +63,5 @@ def correlations(frame: DataFrame) -> DataFrame:
         return float(matrix[a, b]) if varying and not math.isnan(matrix[a, b]) else None
 
     pairs = itertools.combinations(range(len(names)), 2)
-    return local_frame(frame.sparkSession, [(names[a], names[b], rows, correlation(a, b)) for a, b in pairs], _CORRELATIONS)
+    listed = [(names[a], names[b], rows, correlation(a, b)) for a, b in pairs]
+    return local_frame(frame.sparkSession, listed, _CORRELATIONS)

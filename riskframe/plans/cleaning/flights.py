@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.clock import HOUR, leading_date, scheduled_hour, to_utc
-from riskframe.operators.audit import RowCounts
+from riskframe.operators.profiling import row_counts
 from riskframe.plans.cleaning.airports import sites
 from riskframe.plans.run import Run
 from riskframe.sources.schemas import DATE, FLIGHTS, STRING, TIMESTAMP, schema_of, types_of
@@ -133,13 +133,12 @@ def training_flights(run: Run, *columns: str) -> DataFrame:
 
 def stored_flights(run: Run) -> DataFrame:
     """The stage ``clean_flights``."""
-    counts = RowCounts()
 
-    def build() -> DataFrame:
-        flown = counts.tap(only_flown(counts.tap(run.raw("flights"), "raw")), "labelled")
-        return with_schedule(counts.tap(each_once(flown, *KEPT_COLUMNS), "without_repeats"), sites(run))
+    def audit(stored: DataFrame) -> dict[str, int]:
+        raw = run.raw("flights")
+        return row_counts(raw=raw, labelled=only_flown(raw), without_repeats=stored)
 
-    return run.stage("clean_flights", CLEAN_FLIGHTS, build, settings=(), audit=lambda _: counts.values())
+    return run.stage("clean_flights", CLEAN_FLIGHTS, lambda: cleaned(run, *KEPT_COLUMNS), settings=(), audit=audit)
 
 
 def clean_flights(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

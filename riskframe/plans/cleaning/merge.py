@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import finite_or_null, parse_decimal, parse_int
 from riskframe.operators.joins import attach
+from riskframe.operators.profiling import row_counts
 from riskframe.plans.cleaning.flights import CLEAN_FLIGHTS, cleaned, stored_flights
 from riskframe.plans.cleaning.weather import reduced_weather, stored_weather
 from riskframe.plans.run import Run
@@ -86,10 +87,10 @@ def stored_merge(run: Run) -> DataFrame:
     """The stage ``flight_weather_merge``. It only counts as complete if it has as many rows as there are flights."""
 
     def audit(stored: DataFrame) -> dict[str, int]:
-        flights, rows = side_by_side(run.spark, [stored_flights(run).count, stored.count])
-        if rows != flights:
-            raise ReconciliationError(f"merging weather turned {flights} flights into {rows} rows")
-        return {"flights": flights, "merged": rows}
+        counts = row_counts(flights=stored_flights(run), merged=stored)
+        if counts["merged"] != counts["flights"]:
+            raise ReconciliationError(f"merging weather changed the number of rows: {counts}")
+        return counts
 
     return run.stage("flight_weather_merge", MERGED, lambda: merge(*_stored_sides(run)), settings=(), audit=audit)
 

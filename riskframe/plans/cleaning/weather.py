@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.clock import following_hour, to_utc
-from riskframe.operators.audit import RowCounts
+from riskframe.operators.profiling import row_counts
 from riskframe.operators.selection import greatest_per_key
 from riskframe.plans.cleaning.airports import per_airport_lookup, sites
 from riskframe.plans.cleaning.flights import only_flown
@@ -64,13 +64,12 @@ def reduced_weather(run: Run) -> DataFrame:
 
 def stored_weather(run: Run) -> DataFrame:
     """The stage ``hourly_weather``."""
-    counts = RowCounts()
 
-    def build() -> DataFrame:
-        routine = counts.tap(routine_reports(counts.tap(run.raw("weather_reports"), "raw")), "routine")
-        return counts.tap(latest_per_airport_hour(routine, served_sites(run)), "hourly")
+    def audit(stored: DataFrame) -> dict[str, int]:
+        raw = run.raw("weather_reports")
+        return row_counts(raw=raw, routine=routine_reports(raw), hourly=stored)
 
-    return run.stage("hourly_weather", HOURLY_WEATHER, build, settings=(), audit=lambda _: counts.values())
+    return run.stage("hourly_weather", HOURLY_WEATHER, lambda: reduced_weather(run), settings=(), audit=audit)
 
 
 def hourly_weather(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

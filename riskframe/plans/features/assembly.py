@@ -18,10 +18,12 @@ from riskframe.plans.features.forecasts import stored_forecasts
 from riskframe.plans.features.network import stored_pagerank
 from riskframe.plans.features.recent_delays import stored_carrier_rates, with_carrier_rates
 from riskframe.plans.features.rotations import stored_previous_flights
-from riskframe.plans.run import Run
+from riskframe.plans.run import ALL_SETTINGS, Run
 from riskframe.session import side_by_side
 from riskframe.sources.schemas import CODED_READINGS, DOUBLE, INT, STRING, schema_of, types_of
 
+FEATURE_SETTINGS = tuple(name for name in ALL_SETTINGS if name != "folds")
+
 FORECAST_FEATURES = ("origin_forecast_trend", "origin_forecast_pred", "dest_forecast_trend", "dest_forecast_pred")
 
 FEATURES = schema_of(
@@ -79,7 +81,7 @@ def _assemble(run: Run) -> DataFrame:
 
 def stored_features(run: Run) -> DataFrame:
     """The stage ``features``: train and test flights, in one folder per ``split``."""
-    return run.stage("features", FEATURES, lambda: _assemble(run), partition_by=["split"])
+    return run.stage("features", FEATURES, lambda: _assemble(run), settings=FEATURE_SETTINGS, partition_by=["split"])
 
 
 def features_of(run: Run, split: str) -> DataFrame:

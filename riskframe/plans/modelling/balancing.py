@@ -30,13 +30,14 @@ def _balanced(run: Run, name: str, flights: DataFrame, label: str, how: Balancin
     return drawn, after
 
 
-def training_rows(run: Run, name: str, prepared: DataFrame, balancing: Balancing | None) -> DataFrame:
+def training_rows(
+    run: Run, name: str, prepared: DataFrame, balancing: Balancing | None, fits_at_once: int = 1
+) -> DataFrame:
     """The ``label`` and ``features`` to fit the model ``name`` on, resampled if there is a ``balancing``."""
     if balancing:
         prepared, counts = _balanced(run, name, prepared, "label", balancing)
-    else:
-        counts = class_counts(prepared, "label")
-    return laid_out_for_fitting(prepared.select("label", "features"), sum(counts))
+    rows = sum(counts) if balancing else prepared.count()
+    return laid_out_for_fitting(prepared.select("flight_key", "label", "features"), ["flight_key"], rows, fits_at_once)
 
 
 def _training_labels(run: Run) -> DataFrame:

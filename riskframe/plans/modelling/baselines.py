@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import uniform
+from riskframe.functions.weather_codes import FLAG_NAMES
 from riskframe.ml.classifiers import forest, logistic, predict
 from riskframe.ml.evaluation import scores
 from riskframe.ml.preparation import Inputs
@@ -21,7 +22,7 @@ from riskframe.plans.cleaning.flights import cleaned, only_training, with_split
 from riskframe.plans.cleaning.merge import merged
 from riskframe.plans.features.conditions import with_condition_flags
 from riskframe.plans.modelling.folds import TIME_ORDER, folds_for_fitting, prepare_folds
-from riskframe.plans.modelling.inputs import CARRIER, labelled
+from riskframe.plans.modelling.inputs import CARRIER, MEAN_WHEN_MISSING, NUMERIC_READINGS, labelled
 from riskframe.plans.run import Run
 from riskframe.session import side_by_side
 from riskframe.sources.parquet import keep
@@ -31,6 +32,12 @@ _CALENDAR = ("month", "day_of_month", "day_of_week")
 BASELINE_INPUTS = Inputs((*_CALENDAR, "snow", "thunder", "cloudy"), CARRIER)
 BASELINE_ESTIMATORS = {"logistic": logistic, "forest": functools.partial(forest, max_depth=10, num_trees=64)}
 
+_SCHEDULE = ("quarter", *_CALENDAR, "distance", "distance_group")
+
+WEATHER_BASELINE_INPUTS = Inputs(
+    (*_SCHEDULE, "elevation", *NUMERIC_READINGS, *FLAG_NAMES), {"year": "year", **CARRIER}, MEAN_WHEN_MISSING
+)
+
 COIN_SEED = 50
 
 
@@ -45,7 +52,8 @@ def validation_predictions(
 
     def validate(model: str, fold: Fold) -> DataFrame:
         predictions = predict(estimators[model](fold.width).fit(fold.train), fold.val)
-        return predictions.select(F.lit(model).alias("model"), "flight_key", "fold", "label", "probability", "prediction")
+        named = predictions.withColumn("model", F.lit(model))
+        return named.select("model", "flight_key", "fold", "label", "probability", "prediction")
 
     pairs = itertools.product(estimators, folds_for_fitting(run, name, prepared))
     each = side_by_side(run.spark, (functools.partial(validate, *pair) for pair in pairs))
@@ -61,6 +69,13 @@ def baseline_models(spark: SparkSession, input_dir: str, **options: Any) -> Data
     return validation_predictions(run, "baseline_models", flights, BASELINE_INPUTS, BASELINE_ESTIMATORS)
 
 
+def weather_baseline(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
+    """Cross-validate a logistic regression on the schedule and all weather, but on nothing about earlier flights."""
+    run = Run(spark, input_dir, **options)
+    flights = with_condition_flags(only_training(merged(run, *_SCHEDULE), run.settings.test_year))
+    return validation_predictions(run, "weather_baseline", flights, WEATHER_BASELINE_INPUTS, {"logistic": logistic})
+
+
 def coin_baseline(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Score a fair coin on each fold's validation flights and on the test flights, as a floor for the models."""
     run = Run(spark, input_dir, **options)

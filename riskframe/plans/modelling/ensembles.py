@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.ml.classifiers import THRESHOLDS
 from riskframe.ml.evaluation import scores, scores_of_columns, sweep_thresholds
 from riskframe.ml.voting import VOTING_RULES, vote
 from riskframe.plans.run import Run
@@ -13,8 +14,6 @@ from riskframe.plans.run import Run
 PLAIN_MODELS = ("lr", "rf", "gbt", "mlpc")
 UNDERSAMPLED_MODELS = tuple(f"{model}_under" for model in PLAIN_MODELS)
 
-THRESHOLDS = (0.3, 0.5, 0.8)
-
 
 def _votes(run: Run) -> DataFrame:
     return vote(run.raw("model_predictions"), "row_index", PLAIN_MODELS, UNDERSAMPLED_MODELS)

@@ -13,7 +13,7 @@ from riskframe.ml.preparation import Inputs, Preparation, fit_preparation, with_
 from riskframe.operators.imputation import impute
 from riskframe.plans.cleaning.flights import cleaned, with_split
 from riskframe.plans.cleaning.merge import DECIMAL_READINGS, WHOLE_READINGS, merged
-from riskframe.plans.features.assembly import FORECAST_FEATURES, features_of, stored_features
+from riskframe.plans.features.assembly import FEATURE_SETTINGS, FORECAST_FEATURES, features_of, stored_features
 from riskframe.plans.run import Run
 from riskframe.sources import files
 from riskframe.sources.parquet import keep
@@ -80,7 +80,7 @@ def stored_model_input(run: Run) -> DataFrame:
         files.write_text(run.spark, run.path(_PREPARATION), preparation.to_json())
         return with_features(labelled(stored_features(run)), preparation)
 
-    return run.stage("model_input", MODEL_INPUT, build, partition_by=["split"])
+    return run.stage("model_input", MODEL_INPUT, build, settings=FEATURE_SETTINGS, partition_by=["split"])
 
 
 def model_preparation(run: Run) -> Preparation:

@@ -14,6 +14,7 @@ from riskframe.ml.classifiers import DEFAULT_THRESHOLD, boosted_trees, forest, l
 from riskframe.ml.evaluation import overall_scores
 from riskframe.ml.preparation import feature_names
 from riskframe.operators.resampling import OVERSAMPLE, UNDERSAMPLE, UNDERSAMPLE_WITH_REPLACEMENT, Balancing
+from riskframe.plans.features.assembly import FEATURE_SETTINGS
 from riskframe.plans.modelling.balancing import training_rows
 from riskframe.plans.modelling.inputs import model_input_of
 from riskframe.plans.run import Run
@@ -77,7 +78,7 @@ def stored_predictions(run: Run, recipe: Recipe, replace: bool = True) -> DataFr
     def build() -> DataFrame:
         return predict(fit(run, recipe), model_input_of(run, "test"), recipe.threshold)
 
-    return run.stage(recipe.name, PREDICTIONS, build, replace=replace, audit=overall_scores)
+    return run.stage(recipe.name, PREDICTIONS, build, settings=FEATURE_SETTINGS, replace=replace, audit=overall_scores)
 
 
 def train_and_predict(spark: SparkSession, input_dir: str, recipe: Recipe, **options: Any) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.selection import leaders
+from riskframe.operators.trailing import trailing_sums
 from riskframe.plans.cleaning.flights import cleaned, each_once, is_delayed, only_flown, split_of, training_flights
 from riskframe.plans.features.calendar import travel_days, with_holiday_period
 from riskframe.plans.features.conditions import route
 from riskframe.plans.features.daily_rates import lagged_figures
 from riskframe.plans.features.recent_delays import LAST_DAY
-from riskframe.operators.trailing import trailing_sums
 from riskframe.plans.run import Run
 from riskframe.sources.parquet import keep
 
@@ -96,6 +96,11 @@ def delay_breakdowns(spark: SparkSession, input_dir: str, **options: Any) -> Dat
     )
 
 
+def hourly_arrivals(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
+    """Count the flights due at each airport in each UTC hour, and how many of them left late."""
+    return cleaned(Run(spark, input_dir, **options)).groupBy("dest", "dest_tz", "sched_arr_utc").agg(*_counts())
+
+
 def holiday_delay_effect(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Compare the delays of training flights on listed travel days with those on other days."""
     run = Run(spark, input_dir, **options)

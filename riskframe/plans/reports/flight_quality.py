@@ -1,4 +1,4 @@
-"""Audits of the flights and airports: what the raw data holds and what cleaning does to it."""
+"""Audits of the flights: what the raw data holds and what cleaning does to it."""
 
 from __future__ import annotations
 
@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.profiling import count_each
-from riskframe.plans.cleaning.airports import per_airport_lookup, sites, tidy_airports
-from riskframe.plans.cleaning.flights import IDENTITY, cleaned, each_once, only_flown, split_of
+from riskframe.plans.cleaning.flights import IDENTITY, cleaned, only_flown, split_of
 from riskframe.plans.cleaning.merge import with_origin_weather
 from riskframe.plans.cleaning.weather import routine_reports, served_sites, stored_weather
 from riskframe.plans.run import Run
 from riskframe.session import side_by_side
-from riskframe.sources.airport_file import MISSING_MARKER
 from riskframe.sources.parquet import keep
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
@@ -69,30 +67,6 @@ def cleaning_funnel(spark: SparkSession, input_dir: str, **options: Any) -> Data
     return count_each(before_merge, "step").unionByName(after_merge.unpivot([], None, "step", "row_count"))
 
 
-def airport_coverage(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
-    """List every airport in the flights, and show which lack a lookup entry, a weather station or a time zone."""
-    run = Run(spark, input_dir, **options)
-    traffic = (
-        each_once(only_flown(run.raw("flights")), "dest")
-        .selectExpr("stack(2, origin, true, dest, false) AS (iata, leaving)")
-        .groupBy("iata")
-        .agg(F.expr("count_if(leaving) AS departures"), F.expr("count_if(NOT leaving) AS arrivals"))
-    )
-    listed = tidy_airports(run.raw("airports")).selectExpr("iata", "true AS listed").distinct()
-    return (
-        traffic.join(per_airport_lookup(run, listed), "iata", "left")
-        .join(sites(run), "iata", "left")
-        .selectExpr(
-            "iata AS airport",
-            "departures",
-            "arrivals",
-            "listed IS NOT NULL AS is_listed",
-            "station_id IS NOT NULL AS has_station",
-            "tz_timezone IS NOT NULL AS has_zone",
-        )
-    )
-
-
 def failed_time_conversions(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Show at which airports, and why, scheduled local times could not be converted to UTC."""
     run = Run(spark, input_dir, **options)
@@ -111,18 +85,3 @@ def failed_time_conversions(spark: SparkSession, input_dir: str, **options: Any)
         .groupBy("place.airport", "flight_end", F.expr(reason).alias("reason"))
         .agg(F.count("*").alias("flights"), F.count_if(F.col("year") < run.settings.test_year).alias("train_flights"))
     )
-
-
-def stations_by_country(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
-    """Profile which countries the table of station distances covers."""
-    run = Run(spark, input_dir, **options)
-    coded = run.raw("airports").where(~F.col("icao").isin("", MISSING_MARKER))
-    # Both sides are counted per code before they meet, so codes that repeat on both never multiply rows.
-    airports = coded.groupBy("icao", "country").agg(F.count("*").alias("airports"))
-    stations = run.raw("station_neighbors").groupBy(F.col("neighbor_call").alias("icao"), "station_id").count()
-    pairs = stations.join(per_airport_lookup(run, airports), "icao")
-    by_station = pairs.groupBy("country").agg(
-        F.expr("sum(count * airports) AS pair_rows"), F.count_distinct("station_id").alias("station_count")
-    )
-    paired_codes = pairs.select("country", "icao", "airports").distinct()
-    return by_station.join(paired_codes.groupBy("country").agg(F.sum("airports").alias("airport_count")), "country")

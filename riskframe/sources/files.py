@@ -44,11 +44,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder, creating the target's parent folder."""
+    """Rename a file or folder."""
     system, location = _resolve(spark, source)
     _, destination = _resolve(spark, target)
-    system.mkdirs(destination.getParent())
     if not system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
@@ -85,16 +90,15 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
 
     A single-machine session without the setting gets a temporary folder. A cluster does not, because other
-    machines could not read it and it would vanish with its own.
+    machines could not read it and it would vanish with its own. Either way, checkpoints work afterwards.
     """
     context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not context.master.startswith("local"):
+    folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskframe-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -34,3 +34,8 @@ def with_dependencies(text: str) -> str:
 def statement(name: str) -> str:
     """The self-contained form of the statement in ``<name>.sql``."""
     return with_dependencies(_texts()[name])
+
+
+def statement_names() -> set[str]:
+    """The names of all statements: those of jobs, and of the steps that several of them share."""
+    return set(_texts())

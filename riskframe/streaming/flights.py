@@ -107,13 +107,18 @@ class CarrierTrailingDelay(FlightStream):
         self.seen = self.table("seen", seen, ["flight_key"], date="flight_date")
         counts = dict.fromkeys(("second", "flights", "delayed", "window_flights", "window_delayed"), LONG)
         utc_date = f"date_from_unix_date(int(floor(second / {DAY})))"
-        self.hours = self.table("hours", schema_of(op_carrier=STRING, **counts), ["second", "op_carrier"], date=utc_date)
+        hours = schema_of(op_carrier=STRING, **counts)
+        self.hours = self.table("hours", hours, ["second", "op_carrier"], date=utc_date)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = flight_days(batch)
         flights = self.seen.insert_new(clean(batch, self.sites).where("predict_utc IS NOT NULL"), batch_id, days)
         added = flights.selectExpr(
-            "op_carrier", "unix_seconds(predict_utc) AS second", "1 AS flights", "int(dep_del15) AS delayed", "1 AS added"
+            "op_carrier",
+            "unix_seconds(predict_utc) AS second",
+            "1 AS flights",
+            "int(dep_del15) AS delayed",
+            "1 AS added",
         )
         stored = self.hours.read(batch_id, around(days, self._REACH_DAYS)).withColumn("added", F.lit(0))
         counts = ["flights", "delayed", "added"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import abc
 import functools
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
@@ -57,17 +58,17 @@ class StreamJob(abc.ABC):
         """One of the job's tables."""
         return StreamTable(self.run.spark, self.run.path(f"{self.name}/{name}"), schema, key, **layout)
 
-    def start(self, inbox: str, **trigger: Any) -> StreamingQuery:
-        """Process the Parquet files in ``inbox/<table>/`` that no earlier start has processed.
+    def start(self, inbox: str, batch_bytes: int = MAX_BATCH_BYTES, **trigger: Any) -> StreamingQuery:
+        """Process the files in the folders ``inbox/<table>.parquet/`` that no earlier start has processed.
 
         Stops when it has caught up, unless given another trigger such as ``processingTime="5 minutes"``.
         """
+        # By default Spark skips files that are a week older than the newest one it has seen.
+        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": True}
         streams = {}
         for table, columns in self.reads.items():
-            files.make_folder(self.run.spark, f"{inbox}/{table}")
-            reader = self.run.spark.readStream.schema(RAW_TABLES[table])
-            reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
-            streams[table] = reader.parquet(f"{inbox}/{table}").selectExpr(*columns)
+            reader = self.run.spark.readStream.schema(RAW_TABLES[table]).options(**options)
+            streams[table] = reader.parquet(f"{inbox}/{table}.parquet").selectExpr(*columns)
         writer = self.source(**streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.option("checkpointLocation", self.run.path(f"{self.name}/checkpoint"))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -82,18 +83,26 @@ def _cut_into_deliveries(run: Run, table: str, columns: Sequence[str], folder: s
 
 
 def replay(job: StreamJob, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-    """Backfill a job from the run's stored raw tables, and return its result.
+    """Backfill a job from the run's stored raw tables in several micro-batches, and return its result.
 
-    The tables arrive in several deliveries, in stored order. The job stops after each one and resumes from its
+    Tables that consist of enough files are streamed where they lie. A micro-batch cannot take part of a file,
+    so any others are first cut into deliveries. The job then stops after each one and resumes from its
     checkpoint for the next, as it does when it runs on a schedule.
     """
     run, spark = job.run, job.run.spark
+    paths = [run.raw_path(table) for table in job.reads]
+    if all(files.count_matching(spark, f"{path}/*.parquet") >= deliveries for path in paths):
+        largest = max(files.size_in_bytes(spark, path) for path in paths)
+        job.start(run.input_dir, min(MAX_BATCH_BYTES, largest // max(deliveries - 1, 1))).awaitTermination()
+        return job.result()
+
     waiting, inbox = files.new_folder(spark, "deliveries"), run.path(f"{job.name}/inbox")
     cuts = (functools.partial(_cut_into_deliveries, run, *read, waiting, deliveries) for read in job.reads.items())
     side_by_side(spark, cuts)
     for delivery in range(deliveries):
         for table in job.reads:
+            files.make_folder(spark, f"{inbox}/{table}.parquet")
             if files.exists(spark, part := f"{waiting}/{table}/delivery={delivery}"):
-                files.move(spark, part, f"{inbox}/{table}/{waiting.rpartition('/')[2]}-{delivery}")
+                files.move(spark, part, f"{inbox}/{table}.parquet/{uuid.uuid4().hex}")
         job.start(inbox).awaitTermination()
     return job.result()
