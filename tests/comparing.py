@@ -1,4 +1,4 @@
-"""Comparing a job's result with its SQL statement."""
+"""Building small frames, and comparing results with what SQL or brute force gives."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
+from riskframe.sources.local import local_frame
 from riskframe.sources.schemas import RAW_TABLES
+from riskframe.statements import statement
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -35,6 +39,24 @@ def database(folder: str) -> Any:
     return connection
 
 
+def stated(name: str, folder: str) -> pd.DataFrame:
+    """What the statement of that name gives on the folder's tables."""
+    result = database(folder).sql(statement(name))
+    return pd.DataFrame(result.fetchall(), columns=result.columns)
+
+
+def frame_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of the given rows, with its columns given as DDL."""
+    return local_frame(spark, rows, DataType.fromDDL(columns))
+
+
+def area_under_roc(predictions: pd.DataFrame) -> float:
+    """The chance that a delayed flight has a higher probability than an on-time one."""
+    delayed = predictions.label == 1
+    ranks = predictions.probability.rank()[delayed]
+    return (ranks.mean() - (delayed.sum() + 1) / 2) / (~delayed).sum()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows, with instants as naive UTC whatever the time zone of the session or the machine."""
 
