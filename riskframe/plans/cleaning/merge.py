@@ -104,7 +104,7 @@ def year_folder_counts(spark: SparkSession, input_dir: str, **options: Any) -> D
     """Store the merged flights in one folder per year, and reconcile each folder with the clean flights."""
     run = Run(spark, input_dir, **options)
     flights, weather = _stored_sides(run)
-    folders = run.write("merged_by_year", merge(flights, weather).hint("rebalance", "year"), partition_by=["year"])
+    folders = run.write("merged_by_year", merge(flights, weather), partition_by=["year"])
     stored = folders.groupBy("year").agg(
         F.count("*").alias("stored_rows"), F.count("station_id").alias("rows_with_weather")
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from riskframe.catalog import jobs
+from riskframe.operators.joins import attach
 from riskframe.plans.cleaning.flights import training_flights
 from riskframe.plans.cleaning.weather import reduced_weather
 from riskframe.plans.run import Run
@@ -41,6 +42,16 @@ def test_flight_filters_and_columns_reach_the_scan(spark, awkward):
     assert "tail_num" not in plan and "arr_delay" not in plan
 
 
+def test_a_hot_join_key_is_split_at_run_time(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    frame = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, 7) AS key")
+    joined = attach(frame, spark.range(100).selectExpr("id AS code", "-id AS value"), {"key": "code"}, "id")
+    assert sum(row.value == -7 for row in joined.collect()) == 54_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_weather_is_thinned_before_its_shuffle_and_remarks_are_never_read(spark, awkward):
     plan = plan_of(reduced_weather(Run(spark, awkward)))
     assert "EqualTo(report_type,FM-15)" in plan and "rem#" not in plan
