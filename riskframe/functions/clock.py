@@ -6,6 +6,7 @@ number, it can be shifted by hours without daylight saving or the session's time
 
 from __future__ import annotations
 
+import datetime
 import functools
 import re
 import zoneinfo
@@ -21,6 +22,11 @@ _DATE_PREFIX = r"^\d{4}-\d\d-\d\d"
 _DATE_AND_TIME = _DATE_PREFIX + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
+def date_literal(day: datetime.date | None) -> Column:
+    """A constant date. Passing it as text keeps the time zones of Python and the JVM from shifting it."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def leading_date(text: Column) -> Column:
     """The first ten characters as a ``yyyy-MM-dd`` date, or null if they are not one."""
     return F.when(text.rlike(_DATE_PREFIX), F.substring(text, 1, 10).try_cast("date"))

@@ -10,16 +10,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.ml.trees import BoostedTrees, Forest
 from riskframe.sources.files import shared_folder
 
 SEED = 261
@@ -28,13 +24,14 @@ DEFAULT_THRESHOLD = 0.5
 # The decision thresholds worth comparing.
 THRESHOLDS = (0.3, 0.5, 0.8)
 
-BOOSTED_TREES = 20
+BOOSTING_STEPS = 20
 LEARNING_RATE = 0.1
 HIDDEN_UNITS = 26
 
 # A fit starts a task per partition in each of its many passes. Small partitions cost more to start than to
 # process, and need not fill the cluster when other fits run beside them. Large ones no longer fit in the cache.
 MIN_ROWS_PER_TASK = 1_500
+MIN_ROWS_PER_TASK_AMONG_FITS = 15_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -43,15 +40,15 @@ def logistic(width: int, penalty: float = 0.0, l1_share: float = 0.0, max_iter:
     return LogisticRegression(regParam=penalty, elasticNetParam=l1_share, maxIter=max_iter, standardization=False)
 
 
-def forest(width: int, max_depth: int, num_trees: int) -> RandomForestClassifier:
+def forest(width: int, max_depth: int, num_trees: int) -> Forest:
     """A random forest. Rows remember their node, so the growing trees are not sent to every task at every level."""
-    return RandomForestClassifier(maxDepth=max_depth, numTrees=num_trees, cacheNodeIds=True, seed=SEED)
+    return Forest(maxDepth=max_depth, numTrees=num_trees, cacheNodeIds=True, seed=SEED)
 
 
-def boosted_trees(width: int, max_depth: int, min_info_gain: float, max_bins: int) -> GBTClassifier:
+def boosted_trees(width: int, max_depth: int, min_info_gain: float, max_bins: int) -> BoostedTrees:
     """Gradient-boosted trees on log loss."""
-    return GBTClassifier(
-        maxIter=BOOSTED_TREES,
+    return BoostedTrees(
+        maxIter=BOOSTING_STEPS,
         stepSize=LEARNING_RATE,
         maxDepth=max_depth,
         minInfoGain=min_info_gain,
@@ -70,7 +67,7 @@ def perceptron(
     )
 
 
-def laid_out_for_fitting(frame: DataFrame, key: Sequence[str], rows: int, fits_at_once: int = 1) -> DataFrame:
+def laid_out_for_fitting(frame: DataFrame, key: Sequence[str], rows: int, alone: bool = True) -> DataFrame:
     """Checkpoint about ``rows`` training rows in even partitions, ordered by their unique ``key``, which is dropped.
 
     Bagging draws by a row's position, so a fixed order lets a lost partition be redone exactly. The checkpoint
@@ -79,7 +76,8 @@ def laid_out_for_fitting(frame: DataFrame, key: Sequence[str], rows: int, fits_a
     if not rows:
         raise ValueError("there are no training rows to fit a model on")
     spark = frame.sparkSession
-    worthwhile = min(math.ceil(rows / (MIN_ROWS_PER_TASK * fits_at_once)), spark.sparkContext.defaultParallelism)
+    fewest_rows = MIN_ROWS_PER_TASK if alone else MIN_ROWS_PER_TASK_AMONG_FITS
+    worthwhile = min(math.ceil(rows / fewest_rows), spark.sparkContext.defaultParallelism)
     tasks = max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
     shared_folder(spark)
     ordered = frame.repartition(tasks, *key).sortWithinPartitions(*key)

@@ -12,6 +12,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -63,14 +64,9 @@ class Preparation:
         slots = (f"{name}={category}" for name, categories in self.slots.items() for category in categories)
         return [*self.inputs.numeric, *slots]
 
-    def to_json(self) -> str:
-        """The preparation as one line of text."""
-        return json.dumps(dataclasses.asdict(self))
-
     @classmethod
-    def from_json(cls, text: str) -> Preparation:
-        """The inverse of :meth:`to_json`."""
-        fields = json.loads(text)
+    def from_dict(cls, fields: Mapping[str, Any]) -> Preparation:
+        """The inverse of :func:`dataclasses.asdict`."""
         return cls(**{**fields, "inputs": Inputs(**fields["inputs"])})
 
 
@@ -179,7 +175,7 @@ class PreparationStage(Transformer, DefaultParamsReadable, DefaultParamsWritable
     def __init__(self, preparation: Preparation | None = None) -> None:
         super().__init__()
         if preparation:
-            self.set(self.fitted, preparation.to_json())
+            self.set(self.fitted, json.dumps(dataclasses.asdict(preparation)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_features(dataset, Preparation.from_json(self.getOrDefault(self.fitted)))
+        return with_features(dataset, Preparation.from_dict(json.loads(self.getOrDefault(self.fitted))))

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,16 +51,13 @@ def correlations(frame: DataFrame) -> DataFrame:
     It is null where a column is constant or there are fewer than two rows.
     """
     names = sorted(frame.columns)
-    vectors = keep(frame.dropna(), "complete_rows").select(
-        array_to_vector(F.array(*names).cast("array<double>")).alias("values")
-    )
-    extent = vectors.select(Summarizer.metrics("count", "min", "max").summary(F.col("values")))
-    rows, lowest, highest = (0, None, None) if vectors.isEmpty() else extent.first()[0]
-    matrix = Correlation.corr(vectors, "values").first()[0] if rows > 1 else None
+    complete = keep(frame.dropna(), "complete_rows")
+    rows, *varies = complete.selectExpr("count(*)", *(f"min({name}) < max({name})" for name in names)).first()
+    vectors = complete.select(array_to_vector(F.array(*names).cast("array<double>")).alias("values"))
+    matrix = Correlation.corr(vectors, "values").first()[0] if any(varies) else None
 
     def correlation(a: int, b: int) -> float | None:
-        varying = rows > 1 and lowest[a] < highest[a] and lowest[b] < highest[b]
-        return float(matrix[a, b]) if varying and not math.isnan(matrix[a, b]) else None
+        return float(matrix[a, b]) if varies[a] and varies[b] and not math.isnan(matrix[a, b]) else None
 
     pairs = itertools.combinations(range(len(names)), 2)
     listed = [(names[a], names[b], rows, correlation(a, b)) for a, b in pairs]

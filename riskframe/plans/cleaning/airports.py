@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.clock import known_zone
 from riskframe.operators.selection import least_per_key
 from riskframe.plans.run import Run
-from riskframe.sources.airport_file import MISSING_MARKER, read_airport_file, write_airport_file
+from riskframe.sources.airport_file import AIRPORT_FILE, MISSING_MARKER, read_airport_file, write_airport_file
 from riskframe.sources.parquet import broadcast_if_small
 
 DOMESTIC_COUNTRIES = ("United States", "Puerto Rico", "Virgin Islands")
@@ -60,10 +60,12 @@ def sites(run: Run) -> DataFrame:
 
 
 def load_airports(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
-    """Export the airport lookup to its published CSV form, then load and tidy that file."""
+    """Load and tidy the airport lookup from its published CSV form, exporting it first if it came as Parquet."""
     run = Run(spark, input_dir, **options)
-    write_airport_file(run.raw("airports"), run.path("airports_csv"))
-    return tidy_airports(read_airport_file(spark, run.path("airports_csv")))
+    if run.has_airport_file:
+        return tidy_airports(run.raw("airports"))
+    write_airport_file(run.raw("airports"), run.path(AIRPORT_FILE))
+    return tidy_airports(read_airport_file(spark, run.path(AIRPORT_FILE)))
 
 
 def airport_stations(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from riskframe.functions.numbers import finite_or_null, parse_decimal, parse_int
 from riskframe.operators.joins import attach
 from riskframe.operators.profiling import row_counts
 from riskframe.plans.cleaning.flights import CLEAN_FLIGHTS, cleaned, stored_flights
-from riskframe.plans.cleaning.weather import reduced_weather, stored_weather
+from riskframe.plans.cleaning.weather import REPORT_FIELDS, reduced_weather, stored_weather
 from riskframe.plans.run import Run
 from riskframe.session import side_by_side
 from riskframe.sources.schemas import CODED_READINGS, DOUBLE, INT, STRING, schema_of, types_of
@@ -53,14 +54,9 @@ class ReconciliationError(RuntimeError):
 
 def typed_weather(weather: DataFrame) -> DataFrame:
     """Hourly weather with its readings as numbers. Traces, flagged values and other text become null."""
-    return weather.select(
-        "iata",
-        "hour_utc",
-        "station_id",
-        *(finite_or_null(parse_decimal(F.col(name))).alias(name) for name in DECIMAL_READINGS),
-        *(parse_int(F.col(name)).alias(name) for name in WHOLE_READINGS),
-        *CODED_READINGS,
-    )
+    decimal = {name: finite_or_null(parse_decimal(F.col(name))) for name in weather.columns if name in DECIMAL_READINGS}
+    whole = {name: parse_int(F.col(name)) for name in weather.columns if name in WHOLE_READINGS}
+    return weather.withColumns({**decimal, **whole})
 
 
 def with_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
@@ -74,9 +70,9 @@ def merge(flights: DataFrame, weather: DataFrame) -> DataFrame:
     return with_origin_weather(whole_minutes, weather).selectExpr(*MERGED.names)
 
 
-def merged(run: Run, *columns: str) -> DataFrame:
-    """Cleaned flights with the given raw columns and their origin weather, unstored."""
-    return with_origin_weather(cleaned(run, *columns), reduced_weather(run))
+def merged(run: Run, *columns: str, readings: Sequence[str] = REPORT_FIELDS) -> DataFrame:
+    """Cleaned flights with the given raw columns and ``readings`` of their origin weather, unstored."""
+    return with_origin_weather(cleaned(run, *columns), reduced_weather(run, readings))
 
 
 def _stored_sides(run: Run) -> list[DataFrame]:
@@ -110,6 +106,7 @@ def year_folder_counts(spark: SparkSession, input_dir: str, **options: Any) -> D
     )
     expected = flights.groupBy("year").agg(F.count("*").alias("expected_rows"))
     years = stored.join(expected, "year", "full").fillna(0, ["stored_rows", "rows_with_weather", "expected_rows"])
+    # From here on there is one row per year.
     years = years.withColumn("total_rows", F.sum("stored_rows").over(Window.partitionBy()))
     years = run.write("year_folder_counts", years)
     if mismatch := years.where("stored_rows != expected_rows").first():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,22 +34,27 @@ def routine_reports(raw: DataFrame) -> DataFrame:
     return routine.selectExpr("station AS station_id", "date AS report_time", *REPORT_FIELDS)
 
 
-def latest_per_airport_hour(reports: DataFrame, airport_sites: DataFrame) -> DataFrame:
-    """For each airport and UTC hour, the last report of its station from the hour before.
+def latest_per_airport_hour(
+    reports: DataFrame, airport_sites: DataFrame, fields: Sequence[str] = REPORT_FIELDS
+) -> DataFrame:
+    """For each airport and UTC hour, the given ``fields`` of its station's last report from the hour before.
 
     A station may serve many airports, so its reports are thinned first and handed to the airports afterwards.
     They are thinned in UTC because the two local hours around a clock change can be the same instant.
     """
     station = ["station_id", "tz_timezone"]
     zoned = airport_sites.where("tz_timezone IS NOT NULL")
+    hour = to_utc(following_hour(F.col("report_time")), F.col("tz_timezone"))
     timed = (
-        reports.withColumn("local_hour", following_hour(F.col("report_time")))
-        .where("local_hour IS NOT NULL")
-        .join(zoned.select(*station).distinct(), "station_id")
-        .withColumn("hour_utc", to_utc(F.col("local_hour"), F.col("tz_timezone")))
+        reports.join(zoned.select(*station).distinct(), "station_id")
+        # A filter cannot be pushed through explode, so each time is parsed once rather than twice.
+        .withColumn("hour_utc", F.explode(F.array(hour)))
+        .where("hour_utc IS NOT NULL")
     )
-    latest = greatest_per_key(timed, ["hour_utc", *station], REPORT_PRECEDENCE)
-    return latest.join(zoned, station).selectExpr(*HOURLY_WEATHER.names)
+    # Reports that tie up to the last wanted field agree in all wanted fields, so later ones need not be read.
+    deciding = REPORT_PRECEDENCE[: max(map(REPORT_PRECEDENCE.index, fields), default=0) + 1]
+    latest = greatest_per_key(timed, ["hour_utc", *station], deciding)
+    return latest.join(zoned, station).selectExpr("iata", "hour_utc", "station_id", "report_time", *fields)
 
 
 def served_sites(run: Run) -> DataFrame:
@@ -57,9 +63,9 @@ def served_sites(run: Run) -> DataFrame:
     return per_airport_lookup(run, sites(run).join(served, "iata"))
 
 
-def reduced_weather(run: Run) -> DataFrame:
-    """The hourly weather of the run's raw tables, unstored."""
-    return latest_per_airport_hour(routine_reports(run.raw("weather_reports")), served_sites(run))
+def reduced_weather(run: Run, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
+    """Some ``fields`` of the hourly weather from the run's raw tables, unstored."""
+    return latest_per_airport_hour(routine_reports(run.raw("weather_reports")), served_sites(run), fields)
 
 
 def stored_weather(run: Run) -> DataFrame:

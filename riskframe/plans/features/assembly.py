@@ -13,7 +13,7 @@ from riskframe.plans.cleaning.flights import stored_flights, with_split
 from riskframe.plans.cleaning.merge import MERGED, stored_merge
 from riskframe.plans.features.calendar import travel_days, with_holiday_period
 from riskframe.plans.features.conditions import with_condition_flags
-from riskframe.plans.features.daily_rates import LAGGED_RATES, stored_daily_counts, with_lagged_rates
+from riskframe.plans.features.daily_rates import LAGGED_RATES, with_lagged_rates
 from riskframe.plans.features.forecasts import stored_forecasts
 from riskframe.plans.features.network import stored_pagerank
 from riskframe.plans.features.recent_delays import stored_carrier_rates, with_carrier_rates
@@ -49,18 +49,14 @@ def with_forecasts(flights: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def _assemble(run: Run) -> DataFrame:
-    def daily_counts_then_forecasts() -> DataFrame:
-        stored_daily_counts(run, stored_flights(run))
-        return stored_forecasts(run)
-
     flights, previous, carrier_rates, *_ = side_by_side(
         run.spark,
         [
             lambda: stored_merge(run),
-            lambda: stored_previous_flights(run),
+            lambda: stored_previous_flights(run, stored_flights(run)),
             lambda: stored_carrier_rates(run),
-            lambda: stored_pagerank(run),
-            daily_counts_then_forecasts,
+            lambda: stored_pagerank(run, stored_flights(run)),
+            lambda: stored_forecasts(run, stored_flights(run)),
         ],
     )
     settings = run.settings

@@ -14,7 +14,7 @@ from riskframe.plans.cleaning.flights import cleaned
 from riskframe.plans.cleaning.merge import merged
 from riskframe.plans.cleaning.weather import reduced_weather
 from riskframe.plans.run import Run
-from riskframe.sources.parquet import keep
+from riskframe.sources.parquet import keep_all
 from riskframe.sources.schemas import CODED_READINGS
 
 
@@ -48,12 +48,15 @@ def with_latest_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
 def weather_code_flags(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Decode each flight's weather and sky codes into 0/1 flags, and name its route."""
-    return with_condition_flags(merged(Run(spark, input_dir, **options))).select("flight_key", "route", *FLAG_NAMES)
+    flights = merged(Run(spark, input_dir, **options), readings=CODED_READINGS)
+    return with_condition_flags(flights).select("flight_key", "route", *FLAG_NAMES)
 
 
 def latest_weather_both_ends(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Give each flight the most recent weather known at its prediction time at both ends, bridging missing hours."""
     run = Run(spark, input_dir, **options)
     where_and_when = ("origin", "dest", "predict_utc")
-    flights = keep(cleaned(run).select("flight_key", *where_and_when), "flights")
-    return with_latest_weather(flights, reduced_weather(run)).drop(*where_and_when)
+    flights, weather = keep_all(
+        flights=cleaned(run).select("flight_key", *where_and_when), weather=reduced_weather(run, CODED_READINGS)
+    )
+    return with_latest_weather(flights, weather).drop(*where_and_when)

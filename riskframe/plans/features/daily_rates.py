@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.clock import date_literal
 from riskframe.operators.joins import attach
 from riskframe.plans.cleaning.flights import each_once, only_flown
 from riskframe.plans.run import Run
@@ -58,7 +59,7 @@ def lagged_figures(daily: DataFrame, end: str, lag_days: int, excluded_date: dat
         f"delayed_{measure} AS {end}_delays_per_day",
         f"delayed_{measure} / {measure} AS {end}_percent_delayed",
     )
-    return figures.where(F.col("flight_date") != F.lit(str(excluded_date)).cast("date")) if excluded_date else figures
+    return figures.where(~F.col("flight_date").eqNullSafe(date_literal(excluded_date)))
 
 
 def with_lagged_rates(
@@ -71,18 +72,15 @@ def with_lagged_rates(
     return flights
 
 
-def stored_daily_counts(run: Run, flights: DataFrame | None = None) -> DataFrame:
-    """The stage ``daily_airport_counts``, built from the raw flights unless clean ones are at hand."""
-
-    def build() -> DataFrame:
-        return daily_counts(flights or dated_flights(run.raw("flights")))
-
-    return run.stage("daily_airport_counts", DAILY_COUNTS, build, settings=())
+def stored_daily_counts(run: Run, flights: DataFrame) -> DataFrame:
+    """The stage ``daily_airport_counts``, from all dated or clean flights."""
+    return run.stage("daily_airport_counts", DAILY_COUNTS, lambda: daily_counts(flights), settings=())
 
 
 def daily_airport_counts(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Store each airport's daily departures and inbound flights, and how many of them were delayed."""
-    return stored_daily_counts(Run(spark, input_dir, rebuild={"daily_airport_counts"}, **options))
+    run = Run(spark, input_dir, rebuild={"daily_airport_counts"}, **options)
+    return stored_daily_counts(run, dated_flights(run.raw("flights")))
 
 
 def lagged_airport_rates(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

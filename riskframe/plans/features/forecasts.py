@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.clock import date_literal
 from riskframe.operators.forecast import COMPONENTS, seasonal_forecast
 from riskframe.plans.features.calendar import expand_events
 from riskframe.plans.features.daily_rates import daily_counts, dated_flights, stored_daily_counts
@@ -25,20 +26,14 @@ _NEGLIGIBLE = 1e-12
 _FORECAST_SETTINGS = ("lag_days", "excluded_date", "forecast_cutoff", "forecast_horizon", "forecast_min_points")
 
 
-def _date(day: datetime.date | None) -> Column:
-    return F.lit(day and str(day)).cast("date")
-
-
 def delay_series(daily: DataFrame, settings: Settings) -> DataFrame:
     """One row per ``airport`` and date ``ds`` with departures; ``y`` is the lagged rate that those flights see."""
     lag = -settings.lag_days
     lagged_day = Window.partitionBy("airport").orderBy(F.unix_date("ds")).rangeBetween(lag, lag)
     rate = F.max(F.expr("delayed_departures / departures")).over(lagged_day)
-    return (
-        daily.where("departures > 0")
-        .withColumnRenamed("flight_date", "ds")
-        .select("airport", "ds", F.when(~F.col("ds").eqNullSafe(_date(settings.excluded_date)), rate).alias("y"))
-    )
+    excluded = F.col("ds").eqNullSafe(date_literal(settings.excluded_date))
+    days = daily.where("departures > 0").withColumnRenamed("flight_date", "ds")
+    return days.select("airport", "ds", F.when(~excluded, rate).alias("y"))
 
 
 def _forecast(run: Run, history: DataFrame) -> DataFrame:
@@ -47,33 +42,35 @@ def _forecast(run: Run, history: DataFrame) -> DataFrame:
     return seasonal_forecast(history, events, "airport", settings.forecast_horizon, settings.forecast_min_points)
 
 
-def stored_forecasts(run: Run) -> DataFrame:
-    """The stage ``airport_delay_forecast``. Airports with too few points are listed in a table beside it."""
+def stored_forecasts(run: Run, flights: DataFrame) -> DataFrame:
+    """The stage ``airport_delay_forecast``, from all dated or clean flights.
 
-    def history() -> DataFrame:
-        series = delay_series(stored_daily_counts(run), run.settings)
-        return series.where(F.col("ds") < _date(run.settings.forecast_cutoff))
+    Airports with too few points are listed in a table beside it.
+    """
+    series = delay_series(stored_daily_counts(run, flights), run.settings)
+    history = series.where(F.col("ds") < date_literal(run.settings.forecast_cutoff))
 
     def audit(_: DataFrame) -> dict[str, Any]:
-        points = history().groupBy("airport").agg(F.count("y").alias("points"))
+        points = history.groupBy("airport").agg(F.count("y").alias("points"))
         listing = "airports_without_forecast"
         sparse = run.write(listing, points.where(F.col("points") < run.settings.forecast_min_points))
         return {"airports_with_too_few_points": sparse.count(), "listed_in": run.path(listing)}
 
     return run.stage(
-        "airport_delay_forecast", FORECASTS, lambda: _forecast(run, history()), settings=_FORECAST_SETTINGS, audit=audit
+        "airport_delay_forecast", FORECASTS, lambda: _forecast(run, history), settings=_FORECAST_SETTINGS, audit=audit
     )
 
 
 def airport_delay_forecast(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Store a forecast of each airport's daily delay rate from trend, seasons, travel days and lockdowns."""
-    return stored_forecasts(Run(spark, input_dir, rebuild={"airport_delay_forecast"}, **options))
+    run = Run(spark, input_dir, rebuild={"airport_delay_forecast"}, **options)
+    return stored_forecasts(run, dated_flights(run.raw("flights")))
 
 
 def forecast_backtest(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Check the forecasts out of sample: fit before the test year, and compare with each airport's past mean."""
     run = Run(spark, input_dir, **options)
-    series = delay_series(stored_daily_counts(run), run.settings)
+    series = delay_series(stored_daily_counts(run, dated_flights(run.raw("flights"))), run.settings)
     in_past = F.year("ds") < run.settings.test_year
     history = series.where(in_past)
     past = history.groupBy("airport").agg(F.count("y").alias("train_points"), F.avg("y").alias("past_mean"))
@@ -94,7 +91,7 @@ def airport_delay_trend(spark: SparkSession, input_dir: str, **options: Any) ->
     """Count each airport's usable daily points and fit a straight line to its delay rate."""
     run = Run(spark, input_dir, **options)
     series = delay_series(daily_counts(dated_flights(run.raw("flights"))), run.settings)
-    day = F.datediff("ds", _date(TREND_EPOCH))
+    day = F.datediff("ds", date_literal(TREND_EPOCH))
 
     def denoised(value: Column) -> Column:
         return F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value)

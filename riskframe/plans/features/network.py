@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.pagerank import pagerank, pagerank_history
 from riskframe.operators.selection import leaders
-from riskframe.plans.cleaning.flights import each_once, only_flown, only_training, stored_flights, training_flights
+from riskframe.plans.cleaning.flights import cleaned, each_once, only_flown, only_training, training_flights
 from riskframe.plans.run import Run
 from riskframe.sources.parquet import keep
 from riskframe.sources.schemas import DOUBLE, STRING, schema_of
@@ -39,12 +39,11 @@ def _departures(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("airport")).agg(F.sum("weight").alias("departures"))
 
 
-def stored_pagerank(run: Run, training: DataFrame | None = None) -> DataFrame:
-    """The stage ``airport_pagerank``, built from the stored clean flights unless training flights are at hand."""
+def stored_pagerank(run: Run, flights: DataFrame) -> DataFrame:
+    """The stage ``airport_pagerank``, from the training flights among all clean flights."""
 
     def build() -> DataFrame:
-        flights = training or only_training(stored_flights(run), run.settings.test_year)
-        return _airport_scores(run, route_graph(flights))
+        return _airport_scores(run, route_graph(only_training(flights, run.settings.test_year)))
 
     return run.stage("airport_pagerank", PAGERANK, build, settings=["test_year", "pagerank_iterations"])
 
@@ -52,7 +51,7 @@ def stored_pagerank(run: Run, training: DataFrame | None = None) -> DataFrame:
 def airport_pagerank(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Store each airport's PageRank over the training flights, with routes weighted by their flights."""
     run = Run(spark, input_dir, rebuild={"airport_pagerank"}, **options)
-    return stored_pagerank(run, training_flights(run))
+    return stored_pagerank(run, cleaned(run))
 
 
 def carrier_pagerank(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

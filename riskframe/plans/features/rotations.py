@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.clock import DAY, minutes_between, scheduled_hour, to_utc
 from riskframe.functions.numbers import nan_to_null, toward_zero
 from riskframe.operators.ordering import has_hot_key, with_previous
-from riskframe.plans.cleaning.flights import cleaned, stored_flights
+from riskframe.plans.cleaning.flights import cleaned
 from riskframe.plans.run import Run
 from riskframe.sources.schemas import INT, LONG, STRING, schema_of
 
@@ -65,11 +65,9 @@ def _flagged(run: Run, flights: DataFrame) -> DataFrame:
     return with_previous_flight(_rotation_columns(flights, "sched_arr_utc"), hot=_has_hot_tail(run))
 
 
-def stored_previous_flights(run: Run, flights: DataFrame | None = None) -> DataFrame:
-    """The stage ``previous_flight_delay``, built from the stored clean flights unless others are at hand."""
-    return run.stage(
-        "previous_flight_delay", PREVIOUS_FLIGHT, lambda: _flagged(run, flights or stored_flights(run)), settings=()
-    )
+def stored_previous_flights(run: Run, flights: DataFrame) -> DataFrame:
+    """The stage ``previous_flight_delay``, from all clean flights."""
+    return run.stage("previous_flight_delay", PREVIOUS_FLIGHT, lambda: _flagged(run, flights), settings=())
 
 
 def previous_flight_delay(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

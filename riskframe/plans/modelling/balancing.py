@@ -7,37 +7,27 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.ml.classifiers import laid_out_for_fitting
-from riskframe.operators.resampling import (
-    OVERSAMPLE,
-    UNDERSAMPLE,
-    Balancing,
-    ClassCounts,
-    balance,
-    class_counts,
-    with_class_weight,
-)
+from riskframe.operators.resampling import OVERSAMPLE, UNDERSAMPLE, Balancing, balance, class_counts, with_class_weight
 from riskframe.plans.cleaning.flights import training_flights
 from riskframe.plans.run import Run
 from riskframe.sources.parquet import keep
 
 
-def _balanced(run: Run, name: str, flights: DataFrame, label: str, how: Balancing) -> tuple[DataFrame, ClassCounts]:
-    """Resample stored flights, and report the class counts before and after."""
+def _balanced(run: Run, name: str, flights: DataFrame, label: str, how: Balancing) -> tuple[DataFrame, int]:
+    """Resample stored flights, report the class counts before and after, and return the rows and their number."""
     before = class_counts(flights, label)
     drawn = balance(flights, "flight_key", label, before, how)
     after = class_counts(drawn, label)
     run.report(f"{name}_classes", {"before": before._asdict(), "after": after._asdict()})
-    return drawn, after
+    return drawn, sum(after)
 
 
 def training_rows(
-    run: Run, name: str, prepared: DataFrame, balancing: Balancing | None, fits_at_once: int = 1
+    run: Run, name: str, prepared: DataFrame, balancing: Balancing | None, alone: bool = True
 ) -> DataFrame:
     """The ``label`` and ``features`` to fit the model ``name`` on, resampled if there is a ``balancing``."""
-    if balancing:
-        prepared, counts = _balanced(run, name, prepared, "label", balancing)
-    rows = sum(counts) if balancing else prepared.count()
-    return laid_out_for_fitting(prepared.select("flight_key", "label", "features"), ["flight_key"], rows, fits_at_once)
+    prepared, rows = _balanced(run, name, prepared, "label", balancing) if balancing else (prepared, prepared.count())
+    return laid_out_for_fitting(prepared.select("flight_key", "label", "features"), ["flight_key"], rows, alone)
 
 
 def _training_labels(run: Run) -> DataFrame:

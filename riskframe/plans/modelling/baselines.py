@@ -26,6 +26,7 @@ from riskframe.plans.modelling.inputs import CARRIER, MEAN_WHEN_MISSING, NUMERIC
 from riskframe.plans.run import Run
 from riskframe.session import side_by_side
 from riskframe.sources.parquet import keep
+from riskframe.sources.schemas import CODED_READINGS
 
 _CALENDAR = ("month", "day_of_month", "day_of_week")
 
@@ -65,7 +66,8 @@ def validation_predictions(
 def baseline_models(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Cross-validate a logistic regression and a random forest on the date, three weather flags and the carrier."""
     run = Run(spark, input_dir, **options)
-    flights = with_condition_flags(only_training(merged(run, *_CALENDAR), run.settings.test_year))
+    flights = merged(run, *_CALENDAR, readings=CODED_READINGS)
+    flights = with_condition_flags(only_training(flights, run.settings.test_year))
     return validation_predictions(run, "baseline_models", flights, BASELINE_INPUTS, BASELINE_ESTIMATORS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+import functools
 from typing import Any
 
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +17,6 @@ from riskframe.plans.cleaning.flights import cleaned, with_split
 from riskframe.plans.cleaning.merge import DECIMAL_READINGS, WHOLE_READINGS, merged
 from riskframe.plans.features.assembly import FEATURE_SETTINGS, FORECAST_FEATURES, features_of, stored_features
 from riskframe.plans.run import Run
-from riskframe.sources import files
 from riskframe.sources.parquet import keep
 from riskframe.sources.schemas import DOUBLE, STRING, schema_of
 
@@ -47,8 +48,6 @@ MODEL_INPUTS = Inputs((*_SCHEDULE_AND_WEATHER, *_DERIVED), CARRIER, ("mean_carri
 
 MODEL_INPUT = schema_of(flight_key=STRING, label=DOUBLE, features=VectorUDT(), split=STRING)
 
-_PREPARATION = "model_preparation.json"
-
 NUMERIC_READINGS = tuple(name for name in (*DECIMAL_READINGS, *WHOLE_READINGS) if name != "elevation")
 
 # For these readings, no value means that there was no rain, wind or gust to report.
@@ -73,20 +72,22 @@ def unpacked(prepared: DataFrame, *leading: str) -> DataFrame:
 
 
 def stored_model_input(run: Run) -> DataFrame:
-    """The stage ``model_input``: key, label and feature vector, in one folder per ``split``."""
-
-    def build() -> DataFrame:
-        preparation = fit_preparation(features_of(run, "train"), MODEL_INPUTS)
-        files.write_text(run.spark, run.path(_PREPARATION), preparation.to_json())
-        return with_features(labelled(stored_features(run)), preparation)
-
-    return run.stage("model_input", MODEL_INPUT, build, settings=FEATURE_SETTINGS, partition_by=["split"])
+    """The stage ``model_input``, in one folder per ``split``. The fitted preparation is its report."""
+    preparation = functools.cache(lambda: fit_preparation(features_of(run, "train"), MODEL_INPUTS))
+    return run.stage(
+        "model_input",
+        MODEL_INPUT,
+        lambda: with_features(labelled(stored_features(run)), preparation()),
+        settings=FEATURE_SETTINGS,
+        partition_by=["split"],
+        audit=lambda _: dataclasses.asdict(preparation()),
+    )
 
 
 def model_preparation(run: Run) -> Preparation:
     """The preparation that the stored model input was made with."""
     stored_model_input(run)
-    return Preparation.from_json(files.read_text(run.spark, run.path(_PREPARATION)))
+    return Preparation.from_dict(run.reported("model_input"))
 
 
 def model_input_of(run: Run, split: str) -> DataFrame:

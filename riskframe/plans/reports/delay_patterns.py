@@ -70,8 +70,8 @@ def _pressure(cells: DataFrame, key: str, rate: Column) -> DataFrame:
 def delay_share_by_year(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Show the imbalance of the delay label, overall and per year."""
     counts = _flown_once(Run(spark, input_dir, **options), "year").groupBy("year", "dep_del15").count()
-    all_years = Window.partitionBy()
-    total = F.sum("count").over(all_years)
+    # These windows see two rows per year.
+    total = F.sum("count").over(Window.partitionBy())
     with_label = F.sum("count").over(Window.partitionBy("dep_del15"))
     return counts.select(
         "year",
@@ -111,6 +111,7 @@ def carrier_delay_rates(spark: SparkSession, input_dir: str, **options: Any) ->
     """Rank the carriers that have both delayed and on-time flights by their share of delayed ones."""
     carrier = "op_carrier_airline_id"
     rates = delay_rates(_flown_once(Run(spark, input_dir, **options), carrier), carrier).where(_HAS_BOTH_CLASSES)
+    # This window sees one row per carrier.
     return rates.withColumn("place", F.row_number().over(Window.orderBy(F.desc("delay_percent"), carrier)))
 
 

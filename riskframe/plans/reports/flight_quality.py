@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from riskframe.operators.profiling import count_each
 from riskframe.plans.cleaning.flights import IDENTITY, cleaned, only_flown, split_of
 from riskframe.plans.cleaning.merge import with_origin_weather
-from riskframe.plans.cleaning.weather import routine_reports, served_sites, stored_weather
+from riskframe.plans.cleaning.weather import reduced_weather, routine_reports, served_sites
 from riskframe.plans.run import Run
-from riskframe.session import side_by_side
-from riskframe.sources.parquet import keep
+from riskframe.sources.parquet import keep_all
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -45,9 +44,7 @@ def cleaning_funnel(spark: SparkSession, input_dir: str, **options: Any) -> Data
     """Count the rows that survive each step of cleaning, merging and splitting."""
     run = Run(spark, input_dir, **options)
     timing = ("flight_key", "year", "origin", "sched_dep_utc", "sched_arr_utc", "predict_utc")
-    flights, weather = side_by_side(
-        spark, [lambda: keep(cleaned(run).select(*timing), "flights"), lambda: stored_weather(run)]
-    )
+    flights, weather = keep_all(flights=cleaned(run).select(*timing), weather=reduced_weather(run, fields=()))
     raw_flights, raw_weather = run.raw("flights"), run.raw("weather_reports")
     before_merge = {
         "flights_raw": raw_flights,

@@ -50,13 +50,14 @@ def weather_reading_profile(spark: SparkSession, input_dir: str, **options: Any)
 
 def weather_time_coverage(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Show the time span and the missing hours of the hourly weather, per airport and overall."""
-    weather = reduced_weather(Run(spark, input_dir, **options))
+    weather = reduced_weather(Run(spark, input_dir, **options), fields=())
     airports = weather.groupBy("iata").agg(
         F.min("hour_utc").alias("first_hour"),
         F.max("hour_utc").alias("last_hour"),
         F.count("*").alias("reported_hours"),
     )
     spanned_hours = F.expr(f"(unix_seconds(last_hour) - unix_seconds(first_hour)) div {HOUR} + 1")
+    # This window sees at most one row per row of the airport lookup.
     all_airports = Window.partitionBy()
     return airports.withColumns(
         {

@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.sources import files
+from riskframe.sources.airport_file import AIRPORT_FILE, read_airport_file
 from riskframe.sources.parquet import broadcast_if_small, read_checked, read_table, write_table
 from riskframe.sources.schemas import RAW_TABLES, check_schema
 
 log = logging.getLogger("riskframe")
 
-# Written into a stage's folder last. Parquet readers skip names that start with an underscore.
-COMPLETE_MARKER = "_COMPLETE"
-
 _STAGE_INPUTS = ("flights", "weather_reports", "airports", "station_neighbors", "calendar_events")
 
 
@@ -87,18 +85,29 @@ class Run:
         self._stage_locks: dict[str, threading.Lock] = {}
         self._folder_lock = threading.Lock()
 
+    @functools.cached_property
+    def has_airport_file(self) -> bool:
+        """Whether the airports are given in their published CSV form rather than as Parquet."""
+        return files.exists(self.spark, f"{self.input_dir}/{AIRPORT_FILE}")
+
+    def _is_csv(self, table: str) -> bool:
+        return table == "airports" and self.has_airport_file
+
     def raw_path(self, table: str) -> str:
         """Where a raw table lies, as a single file or a folder of them."""
-        return f"{self.input_dir}/{table}.parquet"
+        return f"{self.input_dir}/{AIRPORT_FILE if self._is_csv(table) else table + '.parquet'}"
 
     def raw(self, table: str) -> DataFrame:
         """A raw table, read with its declared schema."""
+        if self._is_csv(table):
+            return read_airport_file(self.spark, self.raw_path(table))
         return read_table(self.spark, self.raw_path(table), RAW_TABLES[table])
 
     def check_inputs(self, *tables: str) -> None:
-        """Fail before any work is done if a raw table is missing or does not have its declared schema."""
+        """Fail before any work is done if a raw Parquet table is missing or does not have its declared schema."""
         for table in tables:
-            read_checked(self.spark, self.raw_path(table), RAW_TABLES[table])
+            if not self._is_csv(table):
+                read_checked(self.spark, self.raw_path(table), RAW_TABLES[table])
 
     @property
     def output_dir(self) -> str:
@@ -121,6 +130,10 @@ class Run:
         log.info("%s: %s", name, text)
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")
 
+    def reported(self, name: str) -> Any:
+        """The figures that this run, or an earlier one into the same folder, reported as ``name``."""
+        return json.loads(files.read_text(self.spark, self.path(f"reports/{name}.json")))
+
     def stage(
         self,
         name: str,
@@ -135,19 +148,18 @@ class Run:
         """A stored table that later steps read, built only if there is no complete one.
 
         A stage is complete once its marker is written, which happens after its rows are stored and ``audit``
-        has accepted them. The marker records the state of the raw tables and the ``settings`` that the stage
-        depends on, so a stage that is partly written or out of date is replaced. What ``audit`` returns is
-        reported. Threads that ask for the same stage share one build.
+        has accepted them. The marker records the stage's size, the state of the raw tables and the ``settings``
+        that the stage depends on, so a stage that is partly written, damaged or out of date is replaced. What
+        ``audit`` returns is reported. Threads that ask for the same stage share one build.
         """
         with self._stage_locks.setdefault(name, threading.Lock()):
             if name in self._stages:
                 return self._stages[name]
             path = self.path(name)
-            marker = f"{path}/{COMPLETE_MARKER}"
-            chosen = {setting: getattr(self.settings, setting) for setting in settings}
-            provenance = json.dumps({"inputs": self._input_versions, "settings": chosen}, default=str)
+            chosen = {setting: str(getattr(self.settings, setting)) for setting in settings}
+            provenance = {"inputs": self._input_versions, "settings": chosen}
 
-            if name not in self._rebuild and files.read_text(self.spark, marker) == provenance:
+            if name not in self._rebuild and files.is_complete(self.spark, path, provenance):
                 log.info("reusing %s", path)
                 stored = read_checked(self.spark, path, schema)
                 self.reused.add(name)
@@ -160,7 +172,7 @@ class Run:
                 stored = write_table(frame, path, partition_by, replace)
                 if audit:
                     self.report(name, audit(stored))
-                files.write_text(self.spark, marker, provenance)
+                files.mark_complete(self.spark, path, provenance)
             self._stages[name] = stored
             return stored
 

@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on any of these; they make output readable and let Spark split hot join keys.
+# Results do not depend on any of these. They let Spark split hot join keys, drop checkpoints that are no longer
+# used, and keep the generated code of the many small plans in a run.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.schemas import AIRPORTS
 
+AIRPORT_FILE = "airports.csv"
+
 MISSING_MARKER = "\\N"
 
 # Quotes are doubled rather than escaped, so a backslash is ordinary text, and white space is significant.

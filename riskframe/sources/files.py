@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from typing import Any
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# Written into a folder last. Parquet readers skip names that start with an underscore.
+COMPLETE_MARKER = "_COMPLETE"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
@@ -64,11 +68,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file; None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -86,6 +88,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _marker_text(size: int, provenance: Any) -> str:
+    return json.dumps({"bytes": size, "provenance": provenance})
+
+
+def mark_complete(spark: SparkSession, folder: str, provenance: Any = None) -> None:
+    """Record that a folder is fully written, with its size and a description of what it was made from."""
+    write_text(spark, f"{folder}/{COMPLETE_MARKER}", _marker_text(size_in_bytes(spark, folder), provenance))
+
+
+def is_complete(spark: SparkSession, folder: str, provenance: Any = None) -> bool:
+    """Whether a folder has content, was marked complete with this provenance, and still has the same size."""
+    marker = f"{folder}/{COMPLETE_MARKER}"
+    if not exists(spark, marker):
+        return False
+    size = size_in_bytes(spark, folder) - size_in_bytes(spark, marker)
+    return size > 0 and read_text(spark, marker) == _marker_text(size, provenance)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, which the cluster names in ``spark.checkpoint.dir``.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.session import side_by_side
 from riskframe.sources import files
 from riskframe.sources.schemas import check_schema
 
@@ -42,6 +44,12 @@ def keep(frame: DataFrame, label: str) -> DataFrame:
     return write_table(frame, files.new_folder(frame.sparkSession, label))
 
 
+def keep_all(**frames: DataFrame) -> list[DataFrame]:
+    """:func:`keep` for several independent frames at the same time, labelled by their keywords."""
+    spark = next(iter(frames.values())).sparkSession
+    return side_by_side(spark, (functools.partial(keep, frame, label) for label, frame in frames.items()))
+
+
 def broadcast_if_small(frame: DataFrame, bounded_by: str) -> DataFrame:
     """Mark a join side for broadcast if the stored table at ``bounded_by`` is small.
 

@@ -14,7 +14,7 @@ from riskframe.plans.cleaning.flights import each_once
 from riskframe.plans.features.assembly import features_of
 from riskframe.plans.modelling.inputs import labelled, model_preparation
 from riskframe.plans.modelling.models import LOGISTIC, PREDICTIONS, Recipe, fit
-from riskframe.plans.run import COMPLETE_MARKER, Run
+from riskframe.plans.run import Run
 from riskframe.sources import files
 from riskframe.sources.schemas import DATE, schema_of, types_of
 from riskframe.streaming.flights import FlightStream, flight_days
@@ -23,10 +23,9 @@ from riskframe.streaming.job import replay
 
 def saved_model(run: Run, recipe: Recipe, path: str) -> PipelineModel:
     """The preparation and model saved at ``path``. They are fitted and saved first if they are not there yet."""
-    marker = f"{path}/{COMPLETE_MARKER}"
-    if not files.exists(run.spark, marker):
+    if not files.is_complete(run.spark, path, recipe.name):
         PipelineModel([PreparationStage(model_preparation(run)), fit(run, recipe)]).write().overwrite().save(path)
-        files.write_text(run.spark, marker, recipe.name)
+        files.mark_complete(run.spark, path, recipe.name)
     return PipelineModel.load(path)
 
 

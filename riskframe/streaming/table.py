@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.operators.selection import greatest_per_key
-from riskframe.plans.run import COMPLETE_MARKER
 from riskframe.sources import files
+from riskframe.sources.files import COMPLETE_MARKER
 from riskframe.sources.local import local_frame
 from riskframe.sources.parquet import write_table
 from riskframe.sources.schemas import INT, LONG, schema_of, types_of

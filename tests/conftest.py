@@ -19,7 +19,6 @@ def spark() -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
     }
     session = get_spark("local[*]", config)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskframe.plans.features.assembly import FORECAST_FEATURES, held_out_features, stored_features, training_features
 from riskframe.plans.features.daily_rates import lagged_airport_rates
-from riskframe.plans.features.forecasts import stored_forecasts
 from riskframe.plans.features.rotations import previous_flight_delay
 from riskframe.plans.modelling.folds import fold_model_input
 from riskframe.plans.modelling.inputs import MODEL_INPUTS, model_input
@@ -55,7 +54,7 @@ def test_features_match_their_statement(spark, folders):
 
 @pytest.mark.parametrize("end", ["origin", "dest"])
 def test_each_end_gets_its_own_airports_forecast(spark, folders, features, end):
-    forecasts = stored_forecasts(Run(spark, *folders)).toPandas()
+    forecasts = spark.read.parquet(f"{folders[1]}/airport_delay_forecast").toPandas()
     expected = features.merge(forecasts, "left", left_on=[end, "flight_date"], right_on=["airport", "ds"])
     found = features[[f"{end}_forecast_trend", f"{end}_forecast_pred"]]
     assert np.allclose(found, expected[["trend", "yhat"]], equal_nan=True)

@@ -11,7 +11,8 @@ import pytest
 from riskframe.plans.modelling import balancing, baselines, explanations, models
 from riskframe.plans.modelling.experiment import PLAIN_MEMBERS, UNDERSAMPLED_MEMBERS, full_experiment
 from riskframe.plans.modelling.inputs import model_preparation, stored_model_input
-from riskframe.plans.run import COMPLETE_MARKER, Run
+from riskframe.plans.run import Run
+from riskframe.sources.files import COMPLETE_MARKER
 from riskframe.streaming.scoring import stream_score_flights
 from tests.comparing import area_under_roc, stated
 

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskframe.plans.cleaning import merge
+from riskframe.plans.cleaning.airports import airport_stations, load_airports
 from riskframe.plans.cleaning.flights import clean_flights
 from riskframe.plans.cleaning.split import prepare_sets
-from riskframe.plans.run import COMPLETE_MARKER, Run
+from riskframe.plans.run import Run
 from riskframe.session import side_by_side
 from riskframe.sources import files
 from riskframe.sources.parquet import read_checked
@@ -60,10 +61,10 @@ def test_a_merge_that_multiplies_flights_never_completes(spark, awkward, tmp_pat
 
     with mock.patch.object(merge, "typed_weather", doubled), pytest.raises(merge.ReconciliationError):
         merge.flight_weather_merge(spark, awkward, output_dir=tmp_path)
-    assert not (tmp_path / "flight_weather_merge" / COMPLETE_MARKER).exists()
+    assert not (tmp_path / "flight_weather_merge" / files.COMPLETE_MARKER).exists()
 
 
-def test_a_stage_is_rebuilt_when_what_it_depends_on_changes(spark, tmp_path):
+def test_a_stage_is_rebuilt_when_it_is_damaged_or_what_it_depends_on_changes(spark, tmp_path):
     folder = write_tables(tmp_path / "in", {"flights": [flight("2019-01-01", 1, "A", "B")]})
 
     def built(**options):
@@ -74,6 +75,8 @@ def test_a_stage_is_rebuilt_when_what_it_depends_on_changes(spark, tmp_path):
     assert [built(), built(), built(lag_days=5), built(rebuild={"ids"})] == [True, False, False, True]
     assert [built(test_year=2020), built(test_year=2020)] == [True, False]
     write_tables(tmp_path / "in", {"flights": []})
+    assert [built(test_year=2020), built(test_year=2020)] == [True, False]
+    next((tmp_path / "out/ids").glob("*.parquet")).write_bytes(b"")
     assert built(test_year=2020)
 
 
@@ -107,6 +110,15 @@ def test_raw_flights_may_lie_in_one_folder_per_year(spark, awkward, tmp_path):
     assert_matches_sql(clean_flights(spark, write_tables(tmp_path, lookups)), statement("clean_flights"), awkward)
 
 
+def test_airports_may_come_in_their_published_form(spark, tmp_path):
+    (tmp_path / "airports.csv").write_text(
+        '1,"The ""Big"", Field",\\N,"United States","BIH","KBIH",37.5,-118.25,4124,-8,"A",\\N,"airport","User"\n'
+    )
+    folder = write_tables(tmp_path, {"station_neighbors": awkward_tables()["station_neighbors"]})
+    assert load_airports(spark, folder).select("name", "city", "timezone").first() == ('The "Big", Field', None, "-8")
+    assert airport_stations(spark, folder).select("station_id", "tz_timezone").first() == ("010", "America/Los_Angeles")
+
+
 def test_bad_settings_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="lag_days"):
         Run(spark, tmp_path, lag_days=0)
