@@ -10,18 +10,22 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from riskframe import catalog
-from riskframe.plans.run import ALL_SETTINGS, Run, Settings
+from riskframe.plans.run import ALL_SETTINGS, Run, SettingError, Settings
 from riskframe.session import get_spark
 from riskframe.sources import files
 from riskframe.sources.parquet import write_table
-from riskframe.sources.schemas import RAW_TABLES
+from riskframe.sources.schemas import RAW_TABLES, SchemaError
 
 
 def _add_run_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder that holds the raw tables as <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for stages and reports; complete stages are reused")
     parser.add_argument("--master", help="Spark master, unless given to spark-submit")
+    parser.add_argument("--save-to", help="also write the whole result to this new folder, as Parquet")
+    parser.add_argument("--show", type=int, default=20, help="rows of the result to print (default: %(default)s)")
     for field in dataclasses.fields(Settings):
         if isinstance(field.default, bool):
             parsing: dict[str, Any] = {"action": "store_true"}
@@ -39,8 +43,6 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job and show the first rows of its result")
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     _add_run_arguments(run)
-    run.add_argument("--save-to", help="also write the whole result to this new folder, as Parquet")
-    run.add_argument("--show", type=int, default=20, help="rows to print (default: %(default)s)")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", help="process newly arrived files")
@@ -55,10 +57,19 @@ def _parser() -> argparse.ArgumentParser:
 def _checked_run(arguments: argparse.Namespace) -> Run:
     spark = get_spark(arguments.master)
     run = Run(spark, arguments.input, arguments.output, **{name: getattr(arguments, name) for name in ALL_SETTINGS})
-    run.check_inputs(*(table for table in RAW_TABLES if files.exists(spark, run.raw_path(table))))
+    present = [table for table in RAW_TABLES if files.exists(spark, run.raw_path(table))]
+    if not present:
+        raise FileNotFoundError(f"{run.input_dir} holds none of the tables {', '.join(RAW_TABLES)}")
+    run.check_inputs(*present)
     return run
 
 
+def _present(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.save_to:
+        result = write_table(result, arguments.save_to, replace=False)
+    result.show(arguments.show, truncate=False)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in catalog.jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
@@ -67,16 +78,14 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     run = _checked_run(arguments)
     job = catalog.jobs()[arguments.job]
-    result = job(run.spark, run.input_dir, output_dir=run.output_dir, **dataclasses.asdict(run.settings))
-    if arguments.save_to:
-        result = write_table(result, arguments.save_to, replace=False)
-    result.show(arguments.show, truncate=False)
+    _present(job(run.spark, run.input_dir, output_dir=run.output_dir, **dataclasses.asdict(run.settings)), arguments)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     job = catalog.stream_jobs()[arguments.job](_checked_run(arguments))
     trigger = {"processingTime": arguments.every} if arguments.every else {}
     job.start(arguments.inbox, **trigger).awaitTermination()
+    _present(job.result(), arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -84,4 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (SchemaError, SettingError, FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"riskframe: error: {error}") from error

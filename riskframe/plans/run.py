@@ -24,6 +24,10 @@ log = logging.getLogger("riskframe")
 _STAGE_INPUTS = ("flights", "weather_reports", "airports", "station_neighbors", "calendar_events")
 
 
+class SettingError(ValueError):
+    """A setting has a value that no job can work with."""
+
+
 @dataclasses.dataclass(frozen=True)
 class Settings:
     """The parameters of the jobs.
@@ -53,7 +57,7 @@ class Settings:
     def __post_init__(self) -> None:
         for name in ("lag_days", "forecast_horizon", "forecast_min_points", "pagerank_iterations", "folds"):
             if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1")
+                raise SettingError(f"{name} must be at least 1")
 
 
 ALL_SETTINGS = tuple(field.name for field in dataclasses.fields(Settings))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskframe.plans.run import Run
+from riskframe.plans.run import Run, log
 from riskframe.session import side_by_side
 from riskframe.sources import files
 from riskframe.sources.parquet import write_table
@@ -69,10 +69,14 @@ class StreamJob(abc.ABC):
         for table, columns in self.reads.items():
             reader = self.run.spark.readStream.schema(RAW_TABLES[table]).options(**options)
             streams[table] = reader.parquet(f"{inbox}/{table}.parquet").selectExpr(*columns)
-        writer = self.source(**streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.source(**streams).writeStream.outputMode(self.output_mode).foreachBatch(self._logged_process)
         writer = writer.option("checkpointLocation", self.run.path(f"{self.name}/checkpoint"))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def _logged_process(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        log.info("%s: stored batch %d", self.name, batch_id)
+
 
 def _cut_into_deliveries(run: Run, table: str, columns: Sequence[str], folder: str, deliveries: int) -> None:
     """Copy a raw table into one folder per delivery, each taking the next stretch of rows from every file."""

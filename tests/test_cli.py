@@ -31,8 +31,15 @@ def test_settings_reach_the_job(spark, awkward, tmp_path):
     assert {row.year for row in spark.read.parquet(f"{tmp_path}/train").collect()} == {2018}
 
 
-def test_a_stream_catches_up_and_stops(awkward, tmp_path):
+def test_mistakes_end_in_a_one_line_message(awkward, tmp_path):
+    with pytest.raises(SystemExit, match="holds none of the tables"):
+        cli.main(["run", "event_days", "--input", str(tmp_path), "--output", str(tmp_path)])
+    with pytest.raises(SystemExit, match="folds must be at least 1"):
+        cli.main(["run", "event_days", "--input", awkward, "--output", str(tmp_path), "--folds", "0"])
+
+
+def test_a_stream_catches_up_and_stops(spark, awkward, tmp_path):
     write_rows(tmp_path / "inbox/flights.parquet/0.parquet", "flights", awkward_tables()["flights"])
     folders = ["--input", awkward, "--output", str(tmp_path), "--inbox", f"{tmp_path}/inbox"]
-    cli.main(["stream", "stream_clean_flights", *folders])
-    assert list(tmp_path.glob("stream_clean_flights/flights/batch=0/period=*/*.parquet"))
+    cli.main(["stream", "stream_clean_flights", *folders, "--save-to", f"{tmp_path}/flights"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/flights"), statement("stream_clean_flights"), awkward)
