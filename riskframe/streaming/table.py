@@ -16,6 +16,7 @@ from riskframe.sources.local import local_frame
 from riskframe.sources.parquet import write_table
 from riskframe.sources.schemas import INT, LONG, schema_of, types_of
 
+# Within a batch, rows lie in one folder per period of this many days, sorted by day.
 DAYS_PER_FOLDER = 128
 
 # The day number of rows without a date. It lies before any date that four digits can spell.

@@ -111,6 +111,7 @@ def test_raw_flights_may_lie_in_one_folder_per_year(spark, awkward, tmp_path):
 
 
 def test_airports_may_come_in_their_published_form(spark, tmp_path):
+    # This airport is made up for the test.
     (tmp_path / "airports.csv").write_text(
         '1,"The ""Big"", Field",\\N,"United States","BIH","KBIH",37.5,-118.25,4124,-8,"A",\\N,"airport","User"\n'
     )
