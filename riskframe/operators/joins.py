@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.clock import DAY
+
 
 def attach(frame: DataFrame, lookup: DataFrame, on: Mapping[str, str], row_key: str) -> DataFrame:
     """Add the non-key columns of ``lookup``; ``on`` maps columns of the frame to the lookup's key columns.
@@ -24,23 +26,28 @@ def attach(frame: DataFrame, lookup: DataFrame, on: Mapping[str, str], row_key:
     return salted.join(lookup, [*on, "_salt"], "left").drop("_salt")
 
 
-def latest_as_of(history: DataFrame, asked: DataFrame, key: str, time: str) -> DataFrame:
+def latest_as_of(history: DataFrame, asked: DataFrame, key: str, time: str, block: int = 32 * DAY) -> DataFrame:
     """For each distinct ``key`` and ``time`` in ``asked``, the history row with the latest time not after it.
 
     The row comes as the struct ``latest``, which is null if there is none. History must be unique by key and
-    time. Questions are reduced to distinct instants and merged into the history's timeline, so a key's window
-    grows with the time span and not with the number of rows asking.
+    time. Questions are reduced to distinct instants and merged into the history's timeline. That is cut into
+    blocks of ``block`` seconds, each opened by the last row before it, so no window holds a whole key.
     """
-    rows = history.select(key, time, F.struct(*(name for name in history.columns if name != key)).alias("latest"))
+    values = (name for name in history.columns if name not in (key, time))
+    rows = history.select(key, time, F.struct(time, *values).alias("latest"))
     questions = asked.select(key, time).dropna().distinct().withColumn("_asked", F.lit(True))
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(time, F.col("_asked").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    timeline = rows.unionByName(questions, allowMissingColumns=True)
+    timeline = timeline.withColumn("_block", F.floor(F.col(time).cast("long") / block))
+
+    earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    closing = timeline.groupBy(key, "_block").agg(F.max("latest").alias("latest"))
+    opening = closing.withColumn("latest", F.max("latest").over(earlier_blocks))
+
+    # Nulls sort first: an opening row before its whole block, and a history row before a question at its instant.
+    so_far = Window.partitionBy(key, "_block").orderBy(time, "_asked").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.unionByName(questions, allowMissingColumns=True)
+        timeline.unionByName(opening, allowMissingColumns=True)
         .withColumn("latest", F.last("latest", ignorenulls=True).over(so_far))
         .where("_asked")
-        .drop("_asked")
+        .drop("_asked", "_block")
     )

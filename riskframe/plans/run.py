@@ -185,5 +185,5 @@ class Run:
         return broadcast_if_small(self._stages[name], self.path(name))
 
     @functools.cached_property
-    def _input_versions(self) -> dict[str, list[int] | None]:
+    def _input_versions(self) -> dict[str, files.Version | None]:
         return {path: files.version_of(self.spark, path) for path in map(self.raw_path, _STAGE_INPUTS)}

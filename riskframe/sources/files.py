@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,14 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 
 
+class Version(NamedTuple):
+    """What changes about a file or folder when its content does."""
+
+    size: int
+    files: int
+    modified: int
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -33,13 +41,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def version_of(spark: SparkSession, path: str) -> list[int] | None:
-    """Size, number of files and modification time of a file or folder; None if there is none."""
+def version_of(spark: SparkSession, path: str) -> Version | None:
+    """The version of a file or folder; None if there is none."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return None
     summary = system.getContentSummary(location)
-    return [summary.getLength(), summary.getFileCount(), system.getFileStatus(location).getModificationTime()]
+    return Version(summary.getLength(), summary.getFileCount(), system.getFileStatus(location).getModificationTime())
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -48,12 +56,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    return len(system.globStatus(location) or ())
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     system, location = _resolve(spark, source)

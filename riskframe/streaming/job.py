@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import abc
 import functools
-import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
@@ -64,7 +63,7 @@ class StreamJob(abc.ABC):
         Stops when it has caught up, unless given another trigger such as ``processingTime="5 minutes"``.
         """
         # By default Spark skips files that are a week older than the newest one it has seen.
-        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": True}
+        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
         streams = {}
         for table, columns in self.reads.items():
             reader = self.run.spark.readStream.schema(RAW_TABLES[table]).options(**options)
@@ -94,9 +93,9 @@ def replay(job: StreamJob, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
     checkpoint for the next, as it does when it runs on a schedule.
     """
     run, spark = job.run, job.run.spark
-    paths = [run.raw_path(table) for table in job.reads]
-    if all(files.count_matching(spark, f"{path}/*.parquet") >= deliveries for path in paths):
-        largest = max(files.size_in_bytes(spark, path) for path in paths)
+    versions = [files.version_of(spark, run.raw_path(table)) for table in job.reads]
+    if all(version and version.files > deliveries for version in versions):
+        largest = max(version.size for version in versions)
         job.start(run.input_dir, min(MAX_BATCH_BYTES, largest // max(deliveries - 1, 1))).awaitTermination()
         return job.result()
 
@@ -106,7 +105,7 @@ def replay(job: StreamJob, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
     for delivery in range(deliveries):
         for table in job.reads:
             files.make_folder(spark, f"{inbox}/{table}.parquet")
-            if files.exists(spark, part := f"{waiting}/{table}/delivery={delivery}"):
-                files.move(spark, part, f"{inbox}/{table}.parquet/{uuid.uuid4().hex}")
+            for part in files.matching(spark, f"{waiting}/{table}/delivery={delivery}/*.parquet"):
+                files.move(spark, part, f"{inbox}/{table}.parquet/{delivery}-{part.rpartition('/')[2]}")
         job.start(inbox).awaitTermination()
     return job.result()

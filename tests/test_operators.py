@@ -80,6 +80,16 @@ def test_as_of_takes_the_same_instant_but_nothing_later_and_fills_no_nulls(spark
     assert_same_rows(rows_of(known), expected)
 
 
+def test_as_of_reaches_back_across_empty_blocks(spark):
+    draw = random.Random(5)
+    history = [(key, time) for key in "ab" for time in draw.sample(range(-300, 300), 25)]
+    asked = [(draw.choice("aaabc"), draw.randrange(-350, 350)) for _ in range(900)]
+    expected = {(key, at, max((t for k, t in history if k == key and t <= at), default=None)) for key, at in asked}
+    frames = (frame_of(spark, "key string, time int", rows) for rows in (history, asked))
+    known = latest_as_of(*frames, "key", "time", block=10).selectExpr("key", "time", "latest.time AS at")
+    assert_same_rows(rows_of(known), expected)
+
+
 def test_null_join_keys_are_spread_and_match_nothing(spark, configure, many_partitions):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     frame = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS key")

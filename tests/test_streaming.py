@@ -10,11 +10,17 @@ from riskframe.plans.run import Run
 from riskframe.sources import files
 from riskframe.sources.schemas import DATE, INT, STRING, schema_of
 from riskframe.statements import statement
-from riskframe.streaming.flights import AircraftStatus, CarrierTrailingDelay, DailyAirportDelays, stream_clean_flights
+from riskframe.streaming.flights import (
+    AircraftStatus,
+    CarrierTrailingDelay,
+    CleanFlights,
+    DailyAirportDelays,
+    stream_clean_flights,
+)
 from riskframe.streaming.table import StreamTable
 from riskframe.streaming.weather import FlightWeatherMerge
 from tests.awkward import awkward_tables, flight, report, write_rows, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, frame_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, frame_of, rows_of, stated
 
 
 def deliver(job, inbox, number, **rows):
@@ -100,6 +106,18 @@ def test_a_late_flight_corrects_the_windows_it_falls_in(spark, awkward, tmp_path
     assert job.hours.versions().where("batch = 1").count() == 2
 
 
+def test_an_inbox_with_one_folder_per_year_keeps_that_column(spark, awkward, tmp_path):
+    class LastYearOnly(CleanFlights):
+        def source(self, **streams):
+            return super().source(**streams).where("year = 2021")
+
+    spark.read.parquet(f"{awkward}/flights.parquet").write.partitionBy("year").parquet(f"{tmp_path}/flights.parquet")
+    job = LastYearOnly(Run(spark, awkward, tmp_path / "out"))
+    job.start(str(tmp_path)).awaitTermination()
+    expected = stated("clean_flights", awkward).query("year == 2021").flight_key
+    assert sorted(row.flight_key for row in job.result().collect()) == sorted(expected)
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward, tmp_path):
     tables = awkward_tables()
     flights = tables.pop("flights")
