@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -43,7 +44,8 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     """
     pool = ThreadPoolExecutor(max_workers=at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ from riskframe.sources.schemas import check_schema
 BROADCAST_LIMIT_SETTING = "spark.riskframe.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+Keep = Callable[[DataFrame, str], DataFrame]
+
+# The folders made in the innermost open `scratch_tables` block.
+_scratch: contextvars.ContextVar[list[str]] = contextvars.ContextVar("scratch")
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file, folder or glob pattern with a declared schema. Stored names may be in any case."""
@@ -39,9 +46,31 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), r
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> str:
+    path = files.new_folder(spark, label)
+    _scratch.get([]).append(path)
+    return path
+
+
 def keep(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared folder, cutting its lineage."""
-    return write_table(frame, files.new_folder(frame.sparkSession, label))
+    return write_table(frame, _scratch_folder(frame.sparkSession, label))
+
+
+@contextlib.contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A block at whose end the tables that were kept inside it are removed.
+
+    It yields a form of :func:`keep` for the block's results, which live as long as a table kept outside it.
+    """
+    outside, made = contextvars.copy_context(), []
+    token = _scratch.set(made)
+    try:
+        yield functools.partial(outside.run, keep)
+    finally:
+        _scratch.reset(token)
+        for path in made:
+            files.remove(spark, path)
 
 
 def keep_all(**frames: DataFrame) -> list[DataFrame]:
@@ -63,5 +92,5 @@ def broadcast_if_small(frame: DataFrame, bounded_by: str) -> DataFrame:
 
 def keep_lookup(frame: DataFrame, label: str) -> DataFrame:
     """Compute a join side once into the shared folder, and broadcast it if it turns out small."""
-    path = files.new_folder(frame.sparkSession, label)
+    path = _scratch_folder(frame.sparkSession, label)
     return broadcast_if_small(write_table(frame, path), path)
