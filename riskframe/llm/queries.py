@@ -11,14 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.decontamination import find_contamination
+from riskframe.llm.embedding_dedup import near_duplicate_vectors
+from riskframe.llm.language_model import fit_language_model
+from riskframe.llm.line_dedup import remove_repeated_lines
 from riskframe.llm.packing import HarmonicPacker, pack_documents
 from riskframe.llm.quality import QualityModel, fit_quality_model
 from riskframe.llm.sharding import assign_shards, equal_shards, shard_of
 from riskframe.llm.simhash import near_copy_groups
+from riskframe.llm.tables import scratch_space
 from riskframe.llm.toxicity import fit_toxicity_model
 from riskframe.llm.training import sample_examples
 
 SCORE_THRESHOLD = 0.3
+MIN_COSINE = 0.98
+LINE_SIMILARITY = 0.8
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SEQUENCE_TOKENS = 2048
@@ -61,6 +68,33 @@ def document_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return _predictions(documents, is_held_out, fit_toxicity_model(examples).score("text"))
 
 
+def document_log_probabilities(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score every document with a class-based language model, with a tenth of the documents held out."""
+    documents, is_held_out = corpus_table(spark, corpus_dir, "documents"), held_out(10, 0)
+    with scratch_space(spark) as keep_result:
+        model = fit_language_model(documents.where(~is_held_out))
+        scores = keep_result(model.score(documents), "log_probabilities")
+    counts = ("n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"))
+    return scores.select("doc_id", is_held_out.alias("held_out"), *counts, "base_score", "score", "perplexity")
+
+
+def embedding_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the near-duplicate embeddings of each label."""
+    return near_duplicate_vectors(corpus_table(spark, corpus_dir, "embeddings"), MIN_COSINE, group_column="label")
+
+
+def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Give every document's text without the lines that nearly repeat an earlier one, and count its lines."""
+    documents = corpus_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(documents, LINE_SIMILARITY).select("row.*", "lines_kept", "lines_removed")
+
+
+def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Say for every document whether it holds passages of the benchmark, and of which items."""
+    documents, benchmark = (corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark).select("row.doc_id", "contaminated", "item_ids", "edits")
+
+
 def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the training sequences. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
