@@ -181,7 +181,7 @@ def fit_quality_model(
     if not examples.has_both_labels:
         return QualityModel(passage_words, weights)
 
-    chunks = portions(pc.binary_length(examples.texts).to_numpy(), CHUNK_BYTES // 4)
+    chunks = portions(pc.binary_length(examples.texts).to_numpy(), CHUNK_BYTES)
     parts = [passage_features(examples.texts[rows], passage_words) for rows in chunks]
     features, counts = map(np.concatenate, zip(*parts, strict=True))
     centre, spread = features.mean(axis=0), features.std(axis=0) + _LEAST_SPREAD

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from riskframe.llm.batches import offsets, portions, ranges
 from riskframe.llm.text import SPACE
 
-_BYTES_PER_CALL = 1 << 12
+_BYTES_PER_RUN = 1 << 10
+_TEXTS_PER_CALL = 256
 _WORDS_AT_ONCE = 1 << 18
 
 
@@ -57,10 +59,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each of the non-null texts, as little-endian unsigned 32-bit integers."""
-        return self._encode_words(texts) if self._by_word else [self._ids(text) for text in texts.to_pylist()]
+        return self._encode_words(texts) if self._by_word else self._encode_each(texts.to_pylist())
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _encode_each(self, texts: Iterable[str]) -> list[np.ndarray]:
+        return [
+            np.array(encoding.ids, "<u4")
+            for some in itertools.batched(texts, _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
     def _encode_words(self, texts: pa.Array) -> list[np.ndarray]:
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
@@ -94,6 +100,6 @@ class Encoder:
         regular = np.searchsorted(sizes, np.arange(0, sizes[-1], _BYTES_PER_CALL))
         breaks = np.unique(np.concatenate([regular, at_edges, at_edges + 1, [len(words)]]))
         spelled = words.to_numpy(zero_copy_only=False)
-        runs = [self._ids("".join(spelled[start:stop])) for start, stop in itertools.pairwise(breaks)]
+        runs = self._encode_each("".join(spelled[start:stop]) for start, stop in itertools.pairwise(breaks))
         ids = np.concatenate([np.empty(0, "<u4"), *runs])
         return ids, np.searchsorted(offsets(self._token_bytes[ids]), sizes)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,19 @@ BUCKETS = 1 << BUCKET_BITS
 # Hashing is fastest while its arrays stay in the processor's cache.
 _HASHING_BYTES = 1 << 17
 
+# A telling subword is this many times as frequent under one label, not counting one text's uses beyond a limit.
+_TELLING_RATIO = 3
+_USES_PER_TEXT = 12
+
+
+class _Bags(NamedTuple):
+    """For each text and bucket that occur together, how often they do, and what share of the text's n-grams that is."""
+
+    text: np.ndarray
+    bucket: np.ndarray
+    uses: np.ndarray
+    share: np.ndarray
+
 
 def _subwords(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n, the bucket of the n-gram at every position, and whether that lies within a word and its two spaces."""
@@ -37,8 +51,8 @@ def _subwords(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[: len(codes)] >> (32 - BUCKET_BITS), inside
 
 
-def _bags(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Chunks of text number, bucket, and that bucket's share of all the text's n-grams, for the ``wanted`` buckets."""
+def _bags(texts: pa.Array, wanted: np.ndarray) -> Iterator[_Bags]:
+    """The texts' subwords in the ``wanted`` buckets, a chunk of texts at a time."""
     for rows in portions(pc.binary_length(texts).to_numpy(), _HASHING_BYTES):
         codes, counts = fold_characters(texts[rows])
         starts, totals, found = offsets(counts)[:-1], 0, []
@@ -49,7 +63,7 @@ def _bags(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.
         found = np.sort(np.concatenate(found))
         uses = run_lengths(found)
         text, bucket = np.divmod(found[offsets(uses)[:-1]], BUCKETS)
-        yield rows.start + text, bucket, uses / totals[text]
+        yield _Bags(rows.start + text, bucket, uses, uses / totals[text])
 
 
 @dataclasses.dataclass(frozen=True)
@@ -68,7 +82,7 @@ class ToxicityModel:
         has_vector = np.zeros(BUCKETS, bool)
         has_vector[self.buckets] = True
         log_odds = np.full(len(texts), self.bias[1] - self.bias[0])
-        for text, bucket, share in _bags(texts, has_vector):
+        for text, bucket, _, share in _bags(texts, has_vector):
             np.add.at(log_odds, text, share * effects[np.searchsorted(self.buckets, bucket)])
         return sigmoid(log_odds)
 
@@ -82,14 +96,16 @@ class ToxicityModel:
 
 
 def _telling_buckets(examples: Examples, min_evidence: float, max_vectors: int) -> np.ndarray:
-    """The buckets whose occurrence in a text depends most on its label, by the likelihood-ratio statistic G."""
-    seen = np.zeros((2, BUCKETS), np.int32)
-    for text, bucket, _ in _bags(examples.texts, np.ones(BUCKETS, bool)):
-        np.add.at(seen.reshape(-1), examples.labels[text] * BUCKETS + bucket, np.int32(1))
+    """The buckets that are most surely telling for either label, by the likelihood-ratio statistic G."""
+    seen = np.zeros((2, BUCKETS))
+    for text, bucket, uses, _ in _bags(examples.texts, np.ones(BUCKETS, bool)):
+        np.add.at(seen.reshape(-1), examples.labels[text] * BUCKETS + bucket, np.minimum(uses, float(_USES_PER_TEXT)))
     used = np.flatnonzero(seen.any(axis=0))
-    seen = seen[:, used]
-    expected = np.outer((seen.sum(axis=1) + 1) / (seen.sum() + 2), seen.sum(axis=0))
-    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+    seen, evidence = seen[:, used], np.zeros(len(used))
+    for label, rates in enumerate([(_TELLING_RATIO, 1), (1, _TELLING_RATIO)]):
+        exposure = (seen.sum(axis=1) + 1) * rates
+        expected = np.outer(exposure / exposure.sum(), seen.sum(axis=0))
+        evidence += (seen[label] > expected[label]) * 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     best = np.argsort(-evidence, kind="stable")[:max_vectors]
     return np.sort(used[best[evidence[best] >= min_evidence]])
 
@@ -97,17 +113,18 @@ def _telling_buckets(examples: Examples, min_evidence: float, max_vectors: int)
 def fit_toxicity_model(
     examples: Examples,
     dimension: int = 16,
-    min_evidence: float = 12.0,
+    min_evidence: float = 10.0,
     max_vectors: int = 1 << 15,
     steps: int = 200,
-    penalty: float = 1e-6,
+    penalty: float = 1e-7,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn the subword vectors and the softmax together; ``penalty`` weighs their squares.
 
     Few words of a toxic text are toxic, so a model could learn its examples by their harmless words instead. To prevent
-    that, only subwords whose statistic G reaches ``min_evidence`` get a vector other than zero, at most ``max_vectors``
-    of them. Without examples of both labels, every text scores their smoothed share of label 1, or 0.5 if there are none.
+    that, only subwords that are much more frequent under one label, with a statistic G of at least ``min_evidence``,
+    get a vector other than zero, at most ``max_vectors`` of them. Without examples of both labels, every text scores
+    their smoothed share of label 1, or 0.5 if there are none.
     """
     buckets = _telling_buckets(examples, min_evidence, max_vectors) if examples.has_both_labels else np.zeros(0, int)
     weights = {
@@ -120,7 +137,7 @@ def fit_toxicity_model(
 
     has_vector = np.zeros(BUCKETS, bool)
     has_vector[buckets] = True
-    text, bucket, share = map(np.concatenate, zip(*_bags(examples.texts, has_vector), strict=True))
+    text, bucket, _, share = map(np.concatenate, zip(*_bags(examples.texts, has_vector), strict=True))
     row, count, contrast = np.searchsorted(buckets, bucket), len(examples.labels), np.array([-1.0, 1.0])
 
     def gradients() -> Parameters:
