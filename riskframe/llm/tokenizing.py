@@ -97,7 +97,7 @@ class Encoder:
         either end of a text are encoded alone.
         """
         sizes = offsets(pc.binary_length(words).to_numpy())
-        regular = np.searchsorted(sizes, np.arange(0, sizes[-1], _BYTES_PER_CALL))
+        regular = np.searchsorted(sizes, np.arange(0, sizes[-1], _BYTES_PER_RUN))
         breaks = np.unique(np.concatenate([regular, at_edges, at_edges + 1, [len(words)]]))
         spelled = words.to_numpy(zero_copy_only=False)
         runs = self._encode_each("".join(spelled[start:stop]) for start, stop in itertools.pairwise(breaks))

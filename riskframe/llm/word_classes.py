@@ -46,8 +46,8 @@ def exchange_classes(bigrams: np.ndarray, classes: int, max_sweeps: int = 12) ->
             changes = _n_log_n(transitions + after) - present + (_n_log_n(transitions + ahead[:, None]) - present).T
             np.fill_diagonal(changes, _n_log_n(diagonal + after + ahead + doubled) - present.diagonal())
             gains = changes.sum(axis=1)
-            for totals, own in ((transitions.sum(axis=1), as_first[word]), (transitions.sum(axis=0), as_second[word])):
-                gains -= _n_log_n(totals + own) - _n_log_n(totals)
+            others = np.stack([transitions.sum(axis=1) + ahead, transitions.sum(axis=0) + after])
+            gains -= (_n_log_n(others + [[as_first[word]], [as_second[word]]]) - _n_log_n(others)).sum(axis=0)
 
             new = membership[word] = gains.argmax() if gains.max() > gains[old] + 1e-6 else old
             transitions[new] += after
