@@ -45,7 +45,7 @@ class Forest:
 
     trees: int = 8
     leaf_rows: int = 512
-    spill: float = 0.3
+    spill: float = 0.5
     sample_rows: int = 1024
     slice_rows: int = 512
     seed: int = 0
