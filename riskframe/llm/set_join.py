@@ -108,7 +108,7 @@ def _candidates(rows: pa.RecordBatch, threshold: Fraction, reach: int) -> Iterat
 
     found, counts = [np.zeros((3, 0), np.int64)], np.zeros(len(rows), np.int64)
     active, tried, stride = np.flatnonzero(rows["asks"].to_numpy(zero_copy_only=False)), 0, 16
-    while len(active := active[(in_range[active] > tried) & (counts[active] < reach)]):
+    while len(active := active[(in_range[active] > tried) & (counts[active] <= reach)]):
         steps = np.minimum(in_range[active] - tried, stride)
         for part in portions(steps * (1 + size[active] // 256), _PAIRS_AT_ONCE):
             found.append(surviving(np.repeat(active[part], steps[part]), ranges(tried, steps[part])))
@@ -117,18 +117,22 @@ def _candidates(rows: pa.RecordBatch, threshold: Fraction, reach: int) -> Iterat
 
     found = np.concatenate(found, axis=1)
     asking, distance, other = found[:, np.lexsort(found[::-1])[ranges(0, counts) < reach]]
-    yield doc[asking], spot[asking], distance, doc[other], spot[other], counts[asking] >= reach
+    yield doc[asking], spot[asking], distance, doc[other], spot[other], counts[asking] > reach
 
 
-def _wider_tiles(entries: DataFrame, asking: DataFrame, reach: int, slice_rows: int) -> DataFrame:
+def _wider_tiles(entries: DataFrame, asking: DataFrame, threshold: Fraction, reach: int, slice_rows: int) -> DataFrame:
     """Tiles in which each ``asking`` entry meets ``reach`` slices of its token, in lanes of bounded size."""
     step = F.explode(F.sequence(F.lit(0), F.least("slices", F.lit(reach)).cast("int") - 1))
     visits = asking.withColumn("step", step).withColumn("slice", (F.col("slice") + F.col("step")) % F.col("slices"))
     visits = keep(visits.withColumn("bucket", F.xxhash64("token", "slice")).drop("slices"), "visits")
     visits = with_slice_count(visits, "bucket", slice_rows)
     visits = visits.withColumns({"tile": F.hash("bucket", F.pmod(F.hash(*PLACE), "slices")), "asks": F.lit(True)})
-    visited = keep_counted(visits.select("bucket", "tile").distinct(), "visited")
-    hosts = entries.withColumn("bucket", F.xxhash64("token", "slice")).join(visited, "bucket")
+    sizes = visits.groupBy("bucket", "tile").agg(F.min("size").alias("smallest"))
+    hosts = entries.withColumn("bucket", F.xxhash64("token", "slice")).join(keep_counted(sizes, "visited"), "bucket")
+    # Entries that the length or the positional filter rules out for every visitor need not travel.
+    part, whole = threshold.as_integer_ratio()
+    hosts = hosts.where(f"size * {whole}L >= smallest * {part}L")
+    hosts = hosts.where(f"(size - position) * {part + whole}L >= (size + smallest) * {part}L")
     return visits.unionByName(hosts.withColumn("asks", F.lit(False)), allowMissingColumns=True)
 
 
@@ -164,4 +168,4 @@ def later_matches(
             return functools.reduce(DataFrame.union, matches)
         asking = keep(entries.join(broadcast_if_few(unsettled, left), PLACE, "left_semi"), "asking")
         reach *= _REACH_GROWTH
-        tiles = _wider_tiles(entries, asking, reach, slice_rows)
+        tiles = _wider_tiles(entries, asking, threshold, reach, slice_rows)
