@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,70 +12,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import Batches, Columns, map_batches, offsets, owners, ranges, run_lengths, text_chunks
+from riskframe.llm.batches import Batches, Columns, map_batches, owners, ranges, run_lengths, text_chunks
 from riskframe.llm.set_join import PLACE, SET_COLUMNS, describe_sets, later_matches
 from riskframe.llm.tables import KEY, broadcast_if_few, document_key, scratch_space, with_key
-from riskframe.llm.text import Words, split_words, text_of, word_hashes
+from riskframe.llm.text import hash_words, text_of
 from riskframe.sources.parquet import keep
 
 # Words are counted in this many hashed counters, which bounds the table that gives their order. Any order that all
 # tasks agree on gives the same result; the closer it is to the true rarity, the fewer candidates there are.
 RARITY_COUNTERS = 1 << 20
 
+_LEVELS_PER_DOUBLING = 4
+_CHUNK_BYTES = 1 << 18
+
 # A line's `spot` is its document's digest in the high half and its line number in the low half.
 _DIGEST = "CAST(shiftright(spot, 32) AS int) AS digest"
 _NUMBER = "CAST(spot & 4294967295 AS int) AS number"
 
 
-class _Lines(NamedTuple):
-    docs: np.ndarray
-    spots: np.ndarray
-    words: Words
-
-
-def _lines(batches: Batches) -> Iterator[_Lines]:
-    for chunk in text_chunks(batches):
-        lines = pc.split_pattern(pc.ascii_lower(chunk["text"]), "\n")
-        counts = pc.list_value_length(lines).to_numpy()
-        spots = ranges(chunk["digest"].to_numpy().astype(np.int64) << 32, counts)
-        yield _Lines(np.repeat(chunk["doc"].to_numpy(), counts), spots, split_words(lines.flatten()))
+def _counter_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 12).view(np.int64) & (RARITY_COUNTERS - 1)
 
 
-def _word_frequencies(texts: DataFrame) -> np.ndarray:
-    """For each counter, a number that rises with how often its words occur in the whole corpus."""
+def _frequency_levels(texts: DataFrame) -> np.ndarray:
+    """For each counter, how often its words occur in the whole corpus, on a logarithmic scale and rounded up."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         counters = np.zeros(RARITY_COUNTERS, np.int64)
-        for _, _, words in _lines(batches):
-            np.add.at(counters, word_hashes(words.distinct) % RARITY_COUNTERS, np.bincount(words.codes))
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            hashes, _ = hash_words(pc.ascii_lower(chunk["text"]))
+            np.add.at(counters, _counter_of(hashes), 1)
         used = np.flatnonzero(counters)
         yield used, counters[used]
 
-    counts = map_batches(texts, count, "counter int, uses long").groupBy("counter")
-    levels = counts.agg((512 * F.log2(F.sum("uses"))).cast("short").alias("level")).toArrow()
-    frequencies = np.zeros(RARITY_COUNTERS, np.int16)
-    frequencies[levels["counter"].to_numpy()] = levels["level"].to_numpy()
-    return frequencies
+    counts = map_batches(texts.select("text"), count, "counter int, uses long").groupBy("counter")
+    found = counts.agg(F.ceil(_LEVELS_PER_DOUBLING * F.log2(F.sum("uses"))).cast("short").alias("level")).toArrow()
+    levels = np.zeros(RARITY_COUNTERS, np.uint8)
+    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
+    return levels
+
+
+def _rarest_first(hashes: np.ndarray, levels: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The positions of each line's distinct words, ordered by level and hash."""
+    line_bits = int(line[-1]).bit_length() + 1
+    abridged = (line << 8 | levels) << (56 - line_bits) | (hashes >> (8 + line_bits)).view(np.int64)
+    order = np.argsort(abridged)
+    # One sort key is much faster than three, and is enough unless two words of a line agree in all of its bits.
+    if ((np.diff(abridged[order]) == 0) & (np.diff(hashes[order]) != 0)).any():
+        order = np.lexsort([hashes, levels, line])
+    return order[np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(line) != 0))]
 
 
-def _distinct_sets(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _distinct_sets(texts: DataFrame, threshold: Fraction, slice_rows: int) -> DataFrame:
     """Each distinct word set of a line, at the place where it first occurs."""
-    frequencies = _word_frequencies(texts)
+    level_of_counter = _frequency_levels(texts)
 
     def describe(batches: Batches) -> Iterator[Columns]:
-        for docs, spots, words in _lines(batches):
-            if not len(words.codes):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            lines = pc.split_pattern(pc.ascii_lower(chunk["text"]), "\n")
+            hashes, words = hash_words(lines.flatten())
+            if not len(hashes):
                 continue
-            hashes = word_hashes(words.distinct)
-            by_rarity = np.lexsort([hashes, frequencies[hashes % RARITY_COUNTERS]])
-            ranked = np.sort(owners(words.counts) << 32 | np.argsort(by_rarity)[words.codes])
-            ranked = ranked[offsets(run_lengths(ranked))[:-1]]
-            sizes, filled = run_lengths(ranked >> 32), words.counts > 0
-            yield docs[filled], spots[filled], *describe_sets(hashes[by_rarity][ranked & 0xFFFFFFFF], sizes, threshold)
+            levels, line, filled = level_of_counter.take(_counter_of(hashes)), owners(words), words > 0
+            order, counts = _rarest_first(hashes, levels, line), pc.list_value_length(lines).to_numpy()
+            is_rare = levels[order] <= int(_LEVELS_PER_DOUBLING * np.log2(slice_rows))
+            yield (
+                np.repeat(chunk["doc"].to_numpy(), counts)[filled],
+                ranges(chunk["digest"].to_numpy().astype(np.int64) << 32, counts)[filled],
+                *describe_sets(hashes[order], is_rare, run_lengths(line[order]), threshold),
+            )
 
     lines = map_batches(texts, describe, f"doc long, spot long, {SET_COLUMNS}")
-    firsts = lines.groupBy("set_hash", "size", "bitmap").agg(F.min(F.struct(*PLACE, "prefix")).alias("first"))
-    return firsts.select("size", "bitmap", "first.*")
+    first = F.min(F.struct(*PLACE, "prefix", "rare_tokens")).alias("first")
+    return lines.groupBy("set_hash", "size", "bitmap").agg(first).select("size", "bitmap", "first.*")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -124,7 +132,7 @@ def remove_repeated_lines(
         raise ValueError("threshold must be above 0 and at most 1")
     texts = documents.select(*document_key(id_column, text_column), text_of(text_column).alias("text"))
     with scratch_space(documents.sparkSession) as keep_result:
-        sets = keep(_distinct_sets(texts, exact), "line_sets")
+        sets = keep(_distinct_sets(texts, exact, slice_rows), "line_sets")
         matches = later_matches(sets, exact, functools.partial(_verified, texts=texts, threshold=exact), slice_rows)
         originals = sets.join(matches, PLACE, "left_anti").selectExpr("doc", _DIGEST, _NUMBER)
         kept = keep_result(originals.groupBy(*KEY).agg(F.collect_list("number").alias("kept")), "kept_lines")

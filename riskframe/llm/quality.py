@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from riskframe.llm.batches import CHUNK_BYTES, map_texts, offsets, owners, portions, ranges, run_lengths
-from riskframe.llm.text import Words, split_words, text_of, word_hashes
+from riskframe.llm.text import Words, hash_words, split_words, text_of
 from riskframe.llm.training import Examples, Parameters, minimize, sigmoid
 
 # The kinds of bytes that are counted: each small letter and punctuation mark, capitals, digits, and the first and
@@ -71,7 +71,7 @@ def passage_features(texts: pa.Array, passage_words: int) -> Bags:
 
     lengths = pc.binary_length(words.distinct).to_numpy()[words.codes]
     spelled = b"".join(texts.cast(pa.large_binary()).to_pylist()).translate(None, string.whitespace.encode())
-    buckets = (word_hashes(words.distinct) % _WORD_BUCKETS).astype(np.int64)
+    buckets = (hash_words(words.distinct)[0] % _WORD_BUCKETS).astype(np.int64)
     # Sorting keeps each word within its passage, so `passage` also applies to the sorted words.
     uses = run_lengths(np.sort(passage * len(words.distinct) + words.codes))
     stutters = (words.codes == np.roll(words.codes, 1)) & (ranges(0, sizes) > 0)

@@ -27,7 +27,7 @@ from riskframe.sources.parquet import keep
 
 # Two longs that name a set and say which of two sets is the earlier.
 PLACE = ["doc", "spot"]
-SET_COLUMNS = "set_hash long, size int, prefix array<int>, bitmap binary"
+SET_COLUMNS = "set_hash long, size int, prefix array<int>, rare_tokens int, bitmap binary"
 
 _CANDIDATES = "doc long, spot long, distance long, earlier_doc long, earlier_spot long, unfinished boolean"
 _REACH_GROWTH = 64
@@ -38,11 +38,11 @@ def _ceil_times(values: np.ndarray, factor: Fraction) -> np.ndarray:
     return -(-values * factor.numerator // factor.denominator)
 
 
-def describe_sets(tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Columns:
+def describe_sets(tokens: np.ndarray, is_rare: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Columns:
     """The ``SET_COLUMNS`` of non-empty sets, given as adjoining runs of 64-bit token hashes, rarest first.
 
     Two sets that reach the threshold share a token of their prefixes. A bitmap has a power of two of 64-bit words,
-    and at least one bit per token.
+    and at least one bit per token. ``is_rare`` marks the tokens that are known to be in no more than a slice of sets.
     """
     starts, prefix_sizes = offsets(sizes)[:-1], sizes - _ceil_times(sizes, threshold) + 1
     prefixes = as_lists((tokens[ranges(starts, prefix_sizes)] >> 32).astype(np.int32), prefix_sizes)
@@ -53,7 +53,8 @@ def describe_sets(tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction) ->
     words = np.zeros(borders[-1], np.int64)
     np.bitwise_xor.at(words, bits >> 6, 1 << (bits & 63))
     bitmaps = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *map(pa.py_buffer, (8 * borders, words))])
-    return np.add.reduceat(tokens, starts).view(np.int64), sizes, prefixes, bitmaps
+    rare_tokens = np.add.reduceat(is_rare, starts, dtype=np.int32)
+    return np.add.reduceat(tokens, starts).view(np.int64), sizes, prefixes, rare_tokens, bitmaps
 
 
 class _Bitmaps:
@@ -146,7 +147,8 @@ def later_matches(
     the result belong to the caller's scratch space.
     """
     entries = sets.select(*PLACE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
-    entries = with_slice_count(entries, "token", slice_rows)
+    common = sets.select(F.explode(F.slice("prefix", F.col("rare_tokens") + 1, F.size("prefix"))).alias("token"))
+    entries = with_slice_count(entries, "token", slice_rows, counted=common)
     entries = entries.withColumn("slice", F.pmod(F.hash("token", *PLACE), "slices"))
     asking, reach, matches = entries, 1, []
     tiles = entries.withColumns({"tile": F.hash("token", "slice"), "asks": F.lit(True)})

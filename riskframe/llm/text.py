@@ -7,14 +7,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import offsets
+from riskframe.llm.batches import offsets, owners, ranges
 
 SPACE = ord(" ")
 
+_LANE_BYTES = 8
+_LANE_MASKS = np.array([(1 << 8 * length) - 1 for length in range(_LANE_BYTES + 1)], np.uint64)
+
 
 def text_of(column: str | Column) -> Column:
     """A text column that is never null and always valid UTF-8."""
@@ -39,10 +41,35 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each word."""
-    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, applied in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An unsigned 64-bit hash of every word that :func:`split_words` would give, and how many each text has.
+
+    Words are read straight from the texts' bytes, eight at a time, which is several times faster than splitting.
+    """
+    joined = b" ".join([b"", *texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b" " * _LANE_BYTES])
+    data = np.frombuffer(joined, np.uint8)
+    is_blank = (data == SPACE) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    starts, stops = (np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1).reshape(-1, 2).T
+    lengths, lane_at = stops - starts, np.ndarray(len(data) - _LANE_BYTES + 1, "<u8", joined, strides=1)
+
+    def lanes(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        content = lane_at[places] & _LANE_MASKS.take(bytes_left, mode="clip")
+        return _scrambled(_scrambled(content) + bytes_left.view(np.uint64))
+
+    hashes, long_words = lanes(starts, lengths), np.flatnonzero(lengths > _LANE_BYTES)
+    more_lanes = (lengths[long_words] - 1) // _LANE_BYTES
+    word, skipped = long_words[owners(more_lanes)], _LANE_BYTES * ranges(1, more_lanes)
+    np.add.at(hashes, word, lanes(starts[word] + skipped, lengths[word] - skipped))
+    return hashes, np.diff(np.searchsorted(starts, offsets(pc.binary_length(texts).to_numpy() + 1)))
 
 
 class Characters(NamedTuple):
