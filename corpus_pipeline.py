@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences, in five stored stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that holds ``labels`` and ``benchmark``.
-All but the last return the columns they were given, whatever these are called. In every stage a null text counts as
-empty, texts are used whole, and no rows give no rows.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that holds ``labels`` and
+``benchmark``. All but the last return the columns they were given, whatever these are called. In every stage a null
+text counts as empty, texts are used whole, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.decontamination import drop_contaminated
@@ -23,10 +25,12 @@ from riskframe.llm.queries import (
 )
 from riskframe.llm.simhash import drop_near_copies
 from riskframe.llm.tables import scratch_space
+from riskframe.session import get_spark
+from riskframe.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the quality classifier and drop what it rejects. Each row is judged by its text; without labels all stay."""
+    """Learn the quality classifier and drop each row whose text it rejects. Without labels, all rows stay."""
     return drop_low_quality(docs, learn_quality(docs, corpus_table(spark, sf_dir, "labels")), SCORE_THRESHOLD)
 
 
@@ -59,12 +63,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written to the shared folder and read back; only the last stays."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
+def _after(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored output of the first few stages. That of the one before is removed as soon as it is written."""
+    if not stages:
+        return corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[stages - 1]
     with scratch_space(spark) as keep_result:
-        for name, stage in filters:
-            with scratch_space(spark) as keep_stage:
-                docs = keep_stage(stage(spark, docs, sf_dir), name)
-        return keep_result(last_stage(spark, docs, sf_dir), last_name)
+        return keep_result(stage(spark, _after(stages - 1, spark, sf_dir), sf_dir), name)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each is written as Parquet to the shared folder, and read back by the next."""
+    return _after(len(STAGES), spark, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and pack a corpus for training.")
+    parser.add_argument("--input", required=True, help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    spark = get_spark()
+    if files.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} already exists")
+    with scratch_space(spark):
+        run(spark, arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -17,7 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import Batches, Columns, map_batches, offsets, owners, portions, ranges, run_lengths, text_chunks
+from riskframe.llm.batches import (
+    Batches,
+    Columns,
+    map_batches,
+    offsets,
+    owners,
+    portions,
+    ranges,
+    run_lengths,
+    text_chunks,
+)
 from riskframe.llm.tables import KEY, broadcast_if_few, document_key, scratch_space, with_key
 from riskframe.llm.text import Characters, extend_hashes, fold_characters, text_of
 from riskframe.sources.parquet import keep
@@ -199,7 +209,8 @@ def find_contamination(
         per_item = keep_result(per_item, "contamination")
 
     item_ids = F.sort_array(F.collect_list("item_id")).alias("item_ids")
-    per_document = broadcast_if_few(per_item.groupBy(*KEY).agg(item_ids, F.min("edits").alias("edits")), per_item.count())
+    per_document = per_item.groupBy(*KEY).agg(item_ids, F.min("edits").alias("edits"))
+    per_document = broadcast_if_few(per_document, per_item.count())
     listed = F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids")
     judged = with_key(documents, id_column, text_column).join(per_document, KEY, "left")
     return judged.select("row", F.col("edits").isNotNull().alias("contaminated"), listed, "edits")
@@ -213,4 +224,5 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, unchanged."""
-    return find_contamination(documents, benchmark, rule, id_column, text_column).where("NOT contaminated").select("row.*")
+    judged = find_contamination(documents, benchmark, rule, id_column, text_column)
+    return judged.where("NOT contaminated").select("row.*")

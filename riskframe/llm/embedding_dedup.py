@@ -24,7 +24,9 @@ from riskframe.llm.tables import broadcast_if_few, scratch_space
 from riskframe.llm.tiles import in_tiles
 from riskframe.sources.parquet import keep
 
+_HEIGHTS = "id long, tree int, node long, size long, heights array<float>"
 _LEVELS_PER_ROUND = 6
+
 # A cut must leave at most this share of a node's comparisons, and a round this share of a node's vectors.
 _WORTHWHILE = 0.9
 
@@ -128,9 +130,9 @@ def _leaves(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
 
         splitting = members.join(large, "node").join(points.select("id", "vector"), "id")
         project = functools.partial(_project, seed=forest.seed, depth=len(leaves))
-        heights = keep(map_batches(splitting, project, "id long, tree int, node long, size long, heights array<float>"), "heights")
-        sample = heights.where(F.pmod(F.xxhash64("id", "node"), "size") < forest.sample_rows)
-        cuts = map_groups(sample.select("node", "size", "heights"), "node", choose_cuts, "node long, cuts array<double>")
+        heights = keep(map_batches(splitting, project, _HEIGHTS), "heights")
+        sample = heights.where(F.pmod(F.xxhash64("id", "node"), "size") < forest.sample_rows).drop("id", "tree")
+        cuts = map_groups(sample, "node", choose_cuts, "node long, cuts array<double>")
         routed = heights.join(broadcast_if_few(cuts, count * 2**_LEVELS_PER_ROUND), "node", "left")
         uncut = F.array_repeat(F.lit(np.inf), 2**_LEVELS_PER_ROUND)
         members = keep(_descend(routed.withColumn("cuts", F.coalesce("cuts", uncut)), margin), "members")
@@ -178,7 +180,7 @@ def near_duplicate_vectors(
     """Link the vectors of a group that share a leaf and whose cosine, in double precision, is at least ``threshold``.
 
     Returns for each id ``n_links``, the number of other vectors it links with directly, ``component_id``, the smallest
-    id that links lead to, and ``kept``, which holds for that smallest id. Equal vectors are indexed once and always link.
+    id that links lead to, and ``kept``, which holds for that id. Equal vectors are indexed once and always link.
 
     A vector links with nothing if its group is null, or if it is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths never link. Rows without an id are left out, and of rows that share an id,
@@ -190,12 +192,14 @@ def near_duplicate_vectors(
     content = F.struct(group.alias("group"), F.col(vector_column).alias("vector"))
     named = vectors.select(F.col(id_column).cast("long").alias("id"), content.alias("content")).where("id IS NOT NULL")
     finite = F.forall("vector", lambda value: F.abs(value) < np.inf)
-    usable = F.coalesce(F.col("group").isNotNull() & finite & F.exists("vector", lambda value: value != 0), F.lit(False))
+    not_zero = F.exists("vector", lambda value: value != 0)
+    usable = F.coalesce(F.col("group").isNotNull() & finite & not_zero, F.lit(False))
 
     with scratch_space(vectors.sparkSession) as keep_result:
         rows = named.groupBy("id").agg(F.max("content").alias("content")).select("id", "content.*")
         rows = keep(rows.withColumn("usable", usable), "vectors")
-        points = rows.where("usable").groupBy("group", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        equal_vectors = rows.where("usable").groupBy("group", "vector")
+        points = equal_vectors.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         points = keep(points.withColumn("space", F.xxhash64("group", F.size("vector"))), "points")
 
         held = _leaves(points, threshold, forest).groupBy("id").agg(F.collect_list("node").alias("leaves"))

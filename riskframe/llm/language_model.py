@@ -102,13 +102,14 @@ class Tables(NamedTuple):
             uses = run_lengths(rare)
             text, code = np.divmod(rare[offsets(uses)[:-1]], 1 << 32)
             fields = [distinct.take(code), uses, self.unseen[membership[code]]]
+            listed = pa.StructArray.from_arrays(fields, ["word", "uses", "unseen"])
             yield (
                 chunk["id"],
                 sizes,
                 np.add.reduceat(~is_rare, starts, dtype=np.int64),
                 np.add.reduceat(log_counts[codes], starts),
                 np.add.reduceat(scores, starts),
-                as_lists(pa.StructArray.from_arrays(fields, ["word", "uses", "unseen"]), np.bincount(text, None, len(sizes))),
+                as_lists(listed, np.bincount(text, minlength=len(sizes))),
             )
 
 
@@ -124,10 +125,10 @@ class ClassLanguageModel:
     def score(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Score every whole text. Its tokens are its words, with A-Z lower-cased, and one end.
 
-        Returns for each row its id, ``n_tokens``, ``n_known`` (those seen in training), the log10 probability ``score``,
-        the ``perplexity``, and ``base_score``, the log10 probability under an additively smoothed unigram model.
-        A null or empty text is just the end. Repeated rows and rows without an id are each scored by their own text.
-        Other columns are ignored, and no rows give no rows.
+        Returns for each row its id, ``n_tokens``, ``n_known`` (those seen in training), the log10 probability
+        ``score``, the ``perplexity``, and ``base_score``, the log10 probability under an additively smoothed unigram
+        model. A null or empty text is just the end. Repeated rows and rows without an id are each scored by their own
+        text. Other columns are ignored, and no rows give no rows.
         """
         texts = documents.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
         partial = map_batches(texts, self.tables.partial_scores, _PARTIAL_SCORES)

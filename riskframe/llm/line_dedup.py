@@ -165,6 +165,7 @@ def drop_repeated_lines(
     shortened = remove_repeated_lines(documents, threshold, id_column, text_column)
     if length_column in documents.columns:
         row = F.col("row")
-        updated = row.withField(length_column, F.length(row[text_column]).cast(documents.schema[length_column].dataType))
+        length = F.length(row[text_column]).cast(documents.schema[length_column].dataType)
+        updated = row.withField(length_column, length)
         shortened = shortened.withColumn("row", F.when(F.col("lines_removed") > 0, updated).otherwise(row))
     return shortened.where("lines_kept > 0 OR lines_removed = 0").select("row.*")

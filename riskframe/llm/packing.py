@@ -126,7 +126,8 @@ def pack_documents(
         encoder = None
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition)
-            yield from zip(chunk["lot"].to_pylist(), chunk["id"].to_pylist(), encoder.encode(chunk["text"]), strict=True)
+            ids = encoder.encode(chunk["text"])
+            yield from zip(chunk["lot"].to_pylist(), chunk["id"].to_pylist(), ids, strict=True)
 
     def pieces(batches: Batches) -> Iterator[tuple]:
         for lot, members in itertools.groupby(tokenized(batches), operator.itemgetter(0)):

@@ -86,9 +86,8 @@ def format_preferences(
     parts = parts.withColumn("alike", F.array_position(agreeing, False).cast("int") - 1)
 
     # Only numbers travel to find the first part that differs; the texts stay where they were gathered.
-    differing = parts.select("id", "part", F.when(F.col("chosen") != F.col("rejected"), F.col("part")).alias("fork"))
-    forks = differing.groupBy("id").agg(F.min("fork").alias("fork"), F.collect_list("part").alias("parts"))
-    past_fork = forks.select("id", F.explode(F.filter("parts", lambda part: part > F.col("fork"))).alias("part"))
+    forks = parts.where("chosen != rejected").groupBy("id").agg(F.min("part").alias("fork"))
+    past_fork = parts.select("id", "part").join(forks, "id").where("part > fork").drop("fork")
     parts = parts.join(past_fork.withColumn("none_alike", F.lit(0)), ["id", "part"], "left")
     parts = parts.withColumn("prompt_turns", F.coalesce("none_alike", "alike"))
 

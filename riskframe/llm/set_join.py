@@ -155,7 +155,8 @@ def later_matches(
 
     while True:
         search = functools.partial(_candidates, threshold=threshold, reach=reach)
-        found = map_groups(tiles.select("tile", *PLACE, "size", "position", "bitmap", "asks"), "tile", search, _CANDIDATES)
+        tiles = tiles.select("tile", *PLACE, "size", "position", "bitmap", "asks")
+        found = map_groups(tiles, "tile", search, _CANDIDATES)
         out_of_reach = asking.where(F.col("slices") > reach).select(*PLACE, F.lit(True).alias("unfinished"))
         partner = F.when(F.col("distance").isNotNull(), F.struct("distance", "earlier_doc", "earlier_spot"))
         partners = F.sort_array(F.collect_set(partner))

@@ -11,7 +11,7 @@ from riskframe.llm.tables import keep_counted
 def with_slice_count(rows: DataFrame, bucket: str, slice_rows: int, counted: DataFrame | None = None) -> DataFrame:
     """Add ``slices``: into how many parts of about ``slice_rows`` rows the row's bucket must be cut.
 
-    A caller who knows that most buckets are small can pass the rows of the others, which are then the only ones ``counted``.
+    If most buckets are known to be small, only the rows of the others need to be ``counted``.
     """
     slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("slices")
     sizes = (rows if counted is None else counted).groupBy(bucket).agg(slices)

@@ -28,7 +28,8 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(getattr(tokenizer.model, mark, None) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and not getattr(tokenizer.model, "continuing_subword_prefix", None)
+        and not getattr(tokenizer.model, "end_of_word_suffix", None)
         and all(t.content.isascii() and " " not in t.content and not (t.lstrip or t.rstrip) for t in added)
     )
 

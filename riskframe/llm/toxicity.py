@@ -42,7 +42,7 @@ class _Bags(NamedTuple):
 
 
 def _subwords(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n, the bucket of the n-gram at every position, and whether that lies within a word and its two spaces."""
+    """For each n, the bucket of the n-gram at every position, and whether it lies within a word and its two spaces."""
     padded = np.concatenate([codes, np.full(LONGEST_GRAM, SPACE, codes.dtype)])
     hashes, is_letter, inside = extend_hashes(padded, padded), padded != SPACE, np.ones(len(codes), bool)
     for length in range(3, LONGEST_GRAM + 1):

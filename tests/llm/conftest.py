@@ -24,9 +24,3 @@ def as_if_large(configure):
 def small_sample():
     """Sample tables with 200 documents, few enough for brute force over lines."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def large_sample():
-    """Sample tables with 10,000 documents, enough to measure held-out accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

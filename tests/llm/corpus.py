@@ -72,7 +72,8 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:

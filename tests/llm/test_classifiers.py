@@ -118,7 +118,8 @@ def test_with_nothing_to_tell_apart_every_text_gets_the_smoothed_share(spark, fi
 
 
 def test_the_sample_is_bounded_whole_and_weighted_back_to_the_corpus(spark):
-    rows = [*((number, f"text {number:03}") for number in range(100)), (100, "too long " * 20), (101, None), (None, "x")]
+    rows = [(number, f"text {number:03}") for number in range(100)]
+    rows += [(100, "too long " * 20), (101, None), (None, "x")]
     marks = [*((number, int(number < 4)) for number in range(102)), (0, 1), (None, 1), (7, None), (8, 2)]
     documents, labels = documents_of(spark, rows * 2, clashing=True), frame_of(spark, "doc_id long, good int", marks)
     examples = sample_examples(documents, labels, "good", max_texts_per_label=20, max_bytes_per_label=100)

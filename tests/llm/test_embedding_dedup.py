@@ -17,7 +17,7 @@ def brute_force(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
     root = smallest_reachable(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
-    return [(n, links, root[n], root[n] == n) for n, links in zip(ids.tolist(), linked.sum(axis=1).tolist(), strict=True)]
+    return [(n, int(links.sum()), root[n], root[n] == n) for n, links in zip(ids.tolist(), linked, strict=True)]
 
 
 def turned(random, vectors, cosines):
@@ -40,7 +40,8 @@ def test_recall_at_the_threshold_is_high_in_deep_trees_and_nothing_below_it_link
     random, pairs = np.random.default_rng(11), 3000
     originals = random.normal(size=(pairs, 32)) + 0.7
     cosines = np.where(np.arange(pairs) % 3, 0.9801, 0.9799)[:, None]
-    rows = [(n, vector, 0) for n, vector in enumerate(np.vstack([originals, turned(random, originals, cosines)]).tolist())]
+    vectors = np.vstack([originals, turned(random, originals, cosines)])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
     component = {row[0]: row[2] for row in deduplicated(spark, rows, forest=Forest(leaf_rows=32))}
     found = np.array([component[n + pairs] == n for n in range(pairs)])
     assert found[cosines[:, 0] > 0.98].mean() > 0.99 and not found[cosines[:, 0] < 0.98].any()
@@ -65,7 +66,8 @@ def test_awkward_vectors_link_with_nothing(spark):
     rows += [(1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (1, None, 1), (2, [1e300, 1e300], 1), (3, [1e-300, 1e-300], 1)]
     vectors = with_clashing_columns(frame_of(spark, COLUMNS, [*rows, (None, [1.0, 1.0], 1)]))
     expected = [*alone, (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
-    assert_same_rows(rows_of(near_duplicate_vectors(vectors, group_column="label", forest=Forest(leaf_rows=2))), expected)
+    found = near_duplicate_vectors(vectors, group_column="label", forest=Forest(leaf_rows=2))
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_no_vectors_give_no_rows(spark):

@@ -10,7 +10,15 @@ from riskframe.llm import line_dedup
 from riskframe.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from riskframe.llm.queries import deduplicated_lines
 from tests.comparing import assert_same_rows, frame_of, rows_of
-from tests.llm.corpus import CLASHING_NAMES, WORDS, awkward_documents, documents_of, prose, sample_rows, with_changed_words
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    WORDS,
+    awkward_documents,
+    documents_of,
+    prose,
+    sample_rows,
+    with_changed_words,
+)
 
 
 def brute_force(rows, threshold):

@@ -6,9 +6,8 @@ import random
 import pytest
 
 from riskframe.llm.preferences import ChatTemplate, format_preferences
-from tests.comparing import frame_of
+from tests.comparing import frame_of, plan_of
 from tests.llm.corpus import with_clashing_columns
-from tests.test_scale import plan_of
 
 BRIEF = ChatTemplate("<", ">", "$", "|", trained_role="bot", missing_role="?")
 
@@ -28,7 +27,8 @@ def formatted(spark, chosen, rejected, **options):
     for conv_id, parts in itertools.groupby(sorted(rows), lambda row: row.conv_id):
         parts = list(parts)
         texts = ["".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected")]
-        pairs[conv_id] = (*texts, *([text for part in parts for text in masked(part, side)] for side in ("chosen", "rejected")))
+        trained = ([text for part in parts for text in masked(part, side)] for side in ("chosen", "rejected"))
+        pairs[conv_id] = (*texts, *trained)
     return pairs
 
 

@@ -19,7 +19,8 @@ def assert_gapless(assigned):
 def test_shares_follow_weights_and_a_change_only_moves_records_of_that_shard(spark):
     weights = {0: 1, 1: 2, 7: 5}
     layouts = {"before": weights, "added": {**weights, 3: 2}, "removed": {0: 1, 7: 5}, "heavier": {**weights, 0: 3}}
-    shards = spark.range(40_000).select(*(shard_of("id", layout).alias(name) for name, layout in layouts.items())).toPandas()
+    choices = {name: shard_of("id", layout) for name, layout in layouts.items()}
+    shards = spark.range(40_000).withColumns(choices).toPandas()
     for name, layout in layouts.items():
         expected = {shard: weight / sum(layout.values()) for shard, weight in layout.items()}
         assert shards[name].value_counts(normalize=True).to_dict() == pytest.approx(expected, abs=0.01)

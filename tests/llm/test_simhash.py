@@ -1,5 +1,6 @@
 """SimHash fingerprints and their groups, against brute force."""
 
+import functools
 import itertools
 import random
 
@@ -16,7 +17,15 @@ from riskframe.llm.simhash import (
     staggered_grids,
 )
 from tests.comparing import assert_same_rows, frame_of
-from tests.llm.corpus import CLASHING_NAMES, awkward_documents, documents_of, sample_rows, smallest_reachable
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    awkward_documents,
+    documents_of,
+    prose,
+    sample_rows,
+    smallest_reachable,
+    with_changed_words,
+)
 
 ALL_BITS = (1 << 64) - 1
 
@@ -42,7 +51,16 @@ def test_sample_documents_get_the_components_of_all_pairs(spark, sample):
     component = smallest_reachable(prints, close_pairs(prints, 3))
     expected = [(doc_id, f"{bits:016x}", component[doc_id]) for doc_id, bits in prints.items()]
     assert_same_rows(map(tuple, simhash_components(spark, sample).collect()), expected)
-    assert len(set(component.values())) < len(set(prints.values()))
+
+
+def test_a_chain_of_small_edits_is_one_group(spark):
+    draw = random.Random(22)
+    texts = itertools.accumulate([1] * 12, functools.partial(with_changed_words, draw), initial=prose(draw, 4000))
+    rows = list(zip(draw.sample(range(100), 13), texts, strict=True))
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
+    found = dict(near_copy_groups(documents_of(spark, rows)).drop("fingerprint").collect())
+    assert found == smallest_reachable(prints, close_pairs(prints, 3))
+    assert any(found[one] == found[other] for one, other in {*close_pairs(prints, 64)} - {*close_pairs(prints, 3)})
 
 
 @pytest.mark.parametrize(("segments", "distance"), [(32, 3), (8, 2)])

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from riskframe.llm.text import fold_characters, hash_words, split_words, text_of
 
-PIECES = [" ", "\t", "\n", "\x0b", "\x0c", "\r", "\x00", "\x08", "\x0e", "\x1c", "\xa0", "a", "ß", "İ", "😀", "abcdefgh", "12345678", "_"]
+PIECES = [*" \t\n\x0b\x0c\r\x00\x08\x0e\x1c\xa0aßİ😀_", "abcdefgh", "12345678"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1)
 
 
