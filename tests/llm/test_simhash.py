@@ -55,8 +55,8 @@ def test_sample_documents_get_the_components_of_all_pairs(spark, sample):
 
 def test_a_chain_of_small_edits_is_one_group(spark):
     draw = random.Random(22)
-    texts = itertools.accumulate([1] * 12, functools.partial(with_changed_words, draw), initial=prose(draw, 4000))
-    rows = list(zip(draw.sample(range(100), 13), texts, strict=True))
+    texts = itertools.accumulate([1] * 49, functools.partial(with_changed_words, draw), initial=prose(draw, 1500))
+    rows = list(zip(draw.sample(range(100), 50), texts, strict=True))
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     found = dict(near_copy_groups(documents_of(spark, rows)).drop("fingerprint").collect())
     assert found == smallest_reachable(prints, close_pairs(prints, 3))
