@@ -18,9 +18,15 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The end of the year 9999, in seconds since 1970.
+LAST_SECOND = 253_402_300_799
+
 _DATE_PREFIX = r"^\d{4}-\d\d-\d\d"
 _DATE_AND_TIME = _DATE_PREFIX + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
+# IANA zones that the JVM does not list, each with one that keeps the same time.
+_SAME_TIME = {"Factory": "UTC", "GMT+0": "UTC", "GMT-0": "UTC", "ROC": "Asia/Taipei"}
+
 
 def date_literal(day: datetime.date | None) -> Column:
     """A constant date. Passing it as text keeps the time zones of Python and the JVM from shifting it."""
@@ -61,9 +67,12 @@ def hour_text(wall_clock: Column) -> Column:
 def to_utc(wall_clock: Column, zone: Column) -> Column:
     """The instant at which clocks in ``zone`` show this time.
 
-    An hour that is skipped or repeated by a clock change takes the offset in force before the change.
+    An hour that is skipped or repeated by a clock change takes the offset in force before the change. An IANA
+    zone that is newer than the JVM gives null, where Spark would raise an error.
     """
-    return F.to_utc_timestamp(F.timestamp_seconds(wall_clock), zone)
+    stand_ins = F.create_map(*(F.lit(name) for pair in _SAME_TIME.items() for name in pair))
+    usable = F.when(zone.isin(*_zones_unknown_to_java()), F.try_element_at(stand_ins, zone)).otherwise(zone)
+    return F.to_utc_timestamp(F.timestamp_seconds(wall_clock), usable)
 
 
 def minutes_between(earlier: Column, later: Column) -> Column:
@@ -72,14 +81,17 @@ def minutes_between(earlier: Column, later: Column) -> Column:
 
 
 @functools.cache
-def _zone_names() -> str:
-    """The IANA zone names that the JVM knows too, separated by spaces. Spark raises an error on any other."""
+def _iana_zones() -> list[str]:
+    return sorted({*zoneinfo.available_timezones(), *_SAME_TIME} - {"localtime"})
+
+
+@functools.cache
+def _zones_unknown_to_java() -> list[str]:
     zone_id = SparkSession.active()._jvm.java.time.ZoneId
     listings = (zone_id.getAvailableZoneIds().toString(), zone_id.SHORT_IDS.toString())
-    known_to_java = re.findall(r"[\w/+-]+", " ".join(listings))
-    return " ".join(sorted(zoneinfo.available_timezones().intersection(known_to_java)))
+    return sorted(set(_iana_zones()).difference(re.findall(r"[\w/+-]+", " ".join(listings))))
 
 
 def known_zone(name: Column) -> Column:
-    """``name`` if it is exactly an IANA zone name that Spark can convert from, else null."""
-    return F.when(F.array_contains(F.split(F.lit(_zone_names()), " "), name), name)
+    """``name`` if it is exactly an IANA zone name, else null."""
+    return F.when(F.array_contains(F.split(F.lit(" ".join(_iana_zones())), " "), name), name)

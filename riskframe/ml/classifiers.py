@@ -67,19 +67,21 @@ def perceptron(
     )
 
 
-def laid_out_for_fitting(frame: DataFrame, key: Sequence[str], rows: int, alone: bool = True) -> DataFrame:
+def laid_out_for_fitting(
+    frame: DataFrame, key: Sequence[str], rows: int, partitions: int = 1, alone: bool = True
+) -> DataFrame:
     """Checkpoint about ``rows`` training rows in even partitions, ordered by their unique ``key``, which is dropped.
 
     Bagging draws by a row's position, so a fixed order lets a lost partition be redone exactly. The checkpoint
     also keeps the plan that made the rows out of the thousands of tasks that a fit sends out.
+
+    There are at most ``partitions``, unless each would be too large. Their number never depends on the cluster,
+    so neither does the model.
     """
-    if not rows:
-        raise ValueError("there are no training rows to fit a model on")
-    spark = frame.sparkSession
     fewest_rows = MIN_ROWS_PER_TASK if alone else MIN_ROWS_PER_TASK_AMONG_FITS
-    worthwhile = min(math.ceil(rows / fewest_rows), spark.sparkContext.defaultParallelism)
+    worthwhile = min(math.ceil(rows / fewest_rows), partitions)
     tasks = max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
-    shared_folder(spark)
+    shared_folder(frame.sparkSession)
     ordered = frame.repartition(tasks, *key).sortWithinPartitions(*key)
     return ordered.drop(*key).checkpoint()
 

@@ -177,5 +177,10 @@ class PreparationStage(Transformer, DefaultParamsReadable, DefaultParamsWritable
         if preparation:
             self.set(self.fitted, json.dumps(dataclasses.asdict(preparation)))
 
+    @property
+    def preparation(self) -> Preparation:
+        """What the stage applies."""
+        return Preparation.from_dict(json.loads(self.getOrDefault(self.fitted)))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_features(dataset, Preparation.from_dict(json.loads(self.getOrDefault(self.fitted))))
+        return with_features(dataset, self.preparation)

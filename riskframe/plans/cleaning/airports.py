@@ -6,18 +6,27 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from riskframe.functions.clock import known_zone
 from riskframe.operators.selection import least_per_key
 from riskframe.plans.run import Run
 from riskframe.sources.airport_file import AIRPORT_FILE, MISSING_MARKER, read_airport_file, write_airport_file
 from riskframe.sources.parquet import broadcast_if_small
+from riskframe.sources.schemas import DOUBLE, LONG, STRING, schema_of
 
 DOMESTIC_COUNTRIES = ("United States", "Puerto Rico", "Virgin Islands")
 
 # Time zones that the published lookup lacks, by IATA code.
 ZONE_REPAIRS = {"BIH": "America/Los_Angeles"}
 
+AIRPORT_STATIONS = schema_of(
+    airport_id=LONG,
+    **dict.fromkeys(("station_id", "iata", "icao", "country", "timezone", "tz_timezone"), STRING),
+    distance_to_neighbor=DOUBLE,
+    is_primary=BooleanType(),
+)
+
 
 def tidy_airports(airports: DataFrame) -> DataFrame:
     """Turn missing markers and empty text into nulls, repair known zones, and null every unusable one."""
@@ -68,9 +77,7 @@ def load_airports(spark: SparkSession, input_dir: str, **options: Any) -> DataFr
     return tidy_airports(read_airport_file(spark, run.path(AIRPORT_FILE)))
 
 
-def airport_stations(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
-    """Resolve each domestic airport to its time zone and nearest weather station, listing all stations that tie."""
-    run = Run(spark, input_dir, **options)
+def _all_nearest_stations(run: Run) -> DataFrame:
     neighbors = run.raw("station_neighbors")
     nearest = nearest_stations(run.raw("airports"), neighbors).withColumnRenamed("station_id", "first_station_id")
     return (
@@ -89,3 +96,13 @@ def airport_stations(spark: SparkSession, input_dir: str, **options: Any) -> Dat
         )
         .distinct()
     )
+
+
+def stored_stations(run: Run) -> DataFrame:
+    """The stage ``airport_stations``."""
+    return run.stage("airport_stations", AIRPORT_STATIONS, lambda: _all_nearest_stations(run), settings=())
+
+
+def airport_stations(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
+    """Resolve each domestic airport to its time zone and nearest weather station, listing all stations that tie."""
+    return _all_nearest_stations(Run(spark, input_dir, **options))

@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.clock import HOUR, leading_date, scheduled_hour, to_utc
+from riskframe.functions.clock import HOUR, LAST_SECOND, MINUTE, leading_date, scheduled_hour, to_utc
+from riskframe.functions.numbers import toward_zero
 from riskframe.operators.profiling import row_counts
 from riskframe.plans.cleaning.airports import sites
 from riskframe.plans.run import Run
@@ -59,9 +60,24 @@ def is_delayed() -> Column:
     return F.expr("dep_del15 = 1")
 
 
+def is_flown() -> Column:
+    """Whether a raw row has a label and was not cancelled. Diverted flights did depart, so they count."""
+    return F.expr("dep_del15 IN (0, 1) AND cancelled != 1")
+
+
 def only_flown(raw: DataFrame) -> DataFrame:
-    """The rows that have a label and were not cancelled. Diverted flights did depart, so they stay."""
-    return raw.where("dep_del15 IN (0, 1) AND cancelled != 1")
+    """The rows for which :func:`is_flown` holds."""
+    return raw.where(is_flown())
+
+
+def actual_departure() -> Column:
+    """When a flight left, to the minute, counting an early departure as punctual.
+
+    It is null if the schedule or ``dep_delay_new`` is unknown, or if that is negative or leads beyond the year 9999.
+    """
+    scheduled = F.unix_seconds("sched_dep_utc") + F.col("crs_dep_time") % 100 * MINUTE
+    second = scheduled + toward_zero(F.col("dep_delay_new")) * MINUTE
+    return F.when((F.col("dep_delay_new") >= 0) & (second <= LAST_SECOND), F.timestamp_seconds(second.cast("long")))
 
 
 def with_key_and_date(raw: DataFrame) -> DataFrame:

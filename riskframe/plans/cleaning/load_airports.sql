@@ -17,7 +17,7 @@ SELECT
             -- DuckDB also lists abbreviations and SystemV zones that are not IANA names.
             SELECT zones.name FROM pg_timezone_names() AS zones
             WHERE zones.name NOT LIKE 'SystemV/%'
-                AND (length(zones.name) <> 3 OR zones.name SIMILAR TO 'CET|EET|EST|GMT|HST|MET|MST|PRC|ROK|UCT|UTC|WET')
+                AND zones.name SIMILAR TO '..|.{4,}|CET|EET|EST|GMT|HST|MET|MST|PRC|ROC|ROK|UCT|UTC|WET'
         ) THEN tz_timezone
     END AS tz_timezone,
     nullif(nullif(type, '\N'), '') AS type,

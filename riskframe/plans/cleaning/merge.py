@@ -47,6 +47,9 @@ MERGED = schema_of(
     station_id=STRING,
 )
 
+# The stage also keeps the arrival delay as it was reported, for the flag of the aircraft's next flight.
+_MERGE_STAGE = schema_of(**types_of(MERGED), reported_arr_delay=DOUBLE)
+
 
 class ReconciliationError(RuntimeError):
     """Two row counts that must agree do not."""
@@ -66,8 +69,8 @@ def with_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
 def merge(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The merged table, from whole clean flights and hourly weather."""
-    whole_minutes = flights.withColumn("arr_delay", F.col("arr_delay").try_cast("int"))
-    return with_origin_weather(whole_minutes, weather).selectExpr(*MERGED.names)
+    delays = {"arr_delay": F.col("arr_delay").try_cast("int"), "reported_arr_delay": F.col("arr_delay")}
+    return with_origin_weather(flights.withColumns(delays), weather).selectExpr(*_MERGE_STAGE.names)
 
 
 def merged(run: Run, *columns: str, readings: Sequence[str] = REPORT_FIELDS) -> DataFrame:
@@ -88,12 +91,12 @@ def stored_merge(run: Run) -> DataFrame:
             raise ReconciliationError(f"merging weather changed the number of rows: {counts}")
         return counts
 
-    return run.stage("flight_weather_merge", MERGED, lambda: merge(*_stored_sides(run)), settings=(), audit=audit)
+    return run.stage("flight_weather_merge", _MERGE_STAGE, lambda: merge(*_stored_sides(run)), settings=(), audit=audit)
 
 
 def flight_weather_merge(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Store each flight with the origin weather known at its prediction time, readings turned into numbers."""
-    return stored_merge(Run(spark, input_dir, rebuild={"flight_weather_merge"}, **options))
+    return stored_merge(Run(spark, input_dir, rebuild={"flight_weather_merge"}, **options)).selectExpr(*MERGED.names)
 
 
 def year_folder_counts(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

@@ -13,16 +13,17 @@ from riskframe.plans.cleaning.flights import stored_flights, with_split
 from riskframe.plans.cleaning.merge import MERGED, stored_merge
 from riskframe.plans.features.calendar import travel_days, with_holiday_period
 from riskframe.plans.features.conditions import with_condition_flags
-from riskframe.plans.features.daily_rates import LAGGED_RATES, with_lagged_rates
+from riskframe.plans.features.daily_rates import LAGGED_RATES, lagged_figures, stored_daily_counts
 from riskframe.plans.features.forecasts import stored_forecasts
 from riskframe.plans.features.network import stored_pagerank
 from riskframe.plans.features.recent_delays import stored_carrier_rates, with_carrier_rates
-from riskframe.plans.features.rotations import stored_previous_flights
+from riskframe.plans.features.rotations import has_hot_tail, with_previous_flight
 from riskframe.plans.run import ALL_SETTINGS, Run
 from riskframe.session import side_by_side
+from riskframe.sources.parquet import keep_lookup
 from riskframe.sources.schemas import CODED_READINGS, DOUBLE, INT, STRING, schema_of, types_of
 
-FEATURE_SETTINGS = tuple(name for name in ALL_SETTINGS if name != "folds")
+FEATURE_SETTINGS = tuple(name for name in ALL_SETTINGS if name not in ("folds", "fit_partitions"))
 
 FORECAST_FEATURES = ("origin_forecast_trend", "origin_forecast_pred", "dest_forecast_trend", "dest_forecast_pred")
 
@@ -40,44 +41,65 @@ FEATURES = schema_of(
 )
 
 
-def with_forecasts(flights: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Add :data:`FORECAST_FEATURES`: trend and forecast of both airports for the flight's date, or nulls."""
-    for end in ("origin", "dest"):
-        named = forecasts.selectExpr("ds", "airport", f"trend AS {end}_forecast_trend", f"yhat AS {end}_forecast_pred")
-        flights = attach(flights, named, {"flight_date": "ds", end: "airport"}, "flight_key")
-    return flights
+def _airport_days(run: Run, end: str) -> DataFrame:
+    """All that a flight takes from one ``end`` on its date, lagged figures and forecast, as one join side."""
+    flights, settings = stored_flights(run), run.settings
+    figures = lagged_figures(stored_daily_counts(run, flights), end, settings.lag_days, settings.excluded_date)
+    forecasts = stored_forecasts(run, flights).selectExpr(
+        "ds AS flight_date", f"airport AS {end}", f"trend AS {end}_forecast_trend", f"yhat AS {end}_forecast_pred"
+    )
+    return keep_lookup(figures.join(forecasts, ["flight_date", end], "full"), f"{end}_days")
 
 
 def _assemble(run: Run) -> DataFrame:
-    flights, previous, carrier_rates, *_ = side_by_side(
+    flights, hot, carrier_rates, origin_days, dest_days, _ = side_by_side(
         run.spark,
         [
             lambda: stored_merge(run),
-            lambda: stored_previous_flights(run, stored_flights(run)),
+            lambda: has_hot_tail(run),
             lambda: stored_carrier_rates(run),
+            lambda: _airport_days(run, "origin"),
+            lambda: _airport_days(run, "dest"),
             lambda: stored_pagerank(run, stored_flights(run)),
-            lambda: stored_forecasts(run, stored_flights(run)),
         ],
     )
-    settings = run.settings
-    ranks = run.lookup("airport_pagerank").withColumnRenamed("airport", "origin")
+    # An aircraft's previous flight may be one that is in neither set, so the flag comes before any filter.
+    flagged = with_previous_flight(flights, hot=hot, arrival_delay="reported_arr_delay")
     return (
-        with_split(flights, settings.test_year)
-        .join(previous.select("flight_key", "prev_flight_delayed"), "flight_key", "left")
-        .join(ranks, "origin", "left" if settings.keep_unranked_origins else "inner")
+        with_split(flagged, run.settings.test_year)
+        .join(origin_ranks(run), "origin", "left" if run.settings.keep_unranked_origins else "inner")
         .transform(with_holiday_period, travel_days(run))
         .transform(with_carrier_rates, carrier_rates)
-        .transform(with_lagged_rates, run.lookup("daily_airport_counts"), settings.lag_days, settings.excluded_date)
-        .transform(with_forecasts, run.lookup("airport_delay_forecast"))
+        .transform(attach, origin_days, {"flight_date": "flight_date", "origin": "origin"}, "flight_key")
+        .transform(attach, dest_days, {"flight_date": "flight_date", "dest": "dest"}, "flight_key")
         .transform(with_condition_flags)
         # Stations report a gust only when there is one.
         .fillna({"hourly_wind_gust_speed": 0})
     )
 
 
+def origin_ranks(run: Run) -> DataFrame:
+    """The training ``pagerank_score`` of each ``origin``, as a join side."""
+    stored_pagerank(run, stored_flights(run))
+    return run.lookup("airport_pagerank").withColumnRenamed("airport", "origin")
+
+
 def stored_features(run: Run) -> DataFrame:
-    """The stage ``features``: train and test flights, in one folder per ``split``."""
-    return run.stage("features", FEATURES, lambda: _assemble(run), settings=FEATURE_SETTINGS, partition_by=["split"])
+    """The stage ``features``: train and test flights, in one folder per ``split``.
+
+    Test flights from an origin that training never saw are counted in its report and listed in a table beside it.
+    """
+
+    def audit(_: DataFrame) -> dict[str, Any]:
+        held_out = stored_flights(run).where(F.col("year") >= run.settings.test_year).select("flight_key", "origin")
+        listing = "flights_without_pagerank"
+        unranked = run.write(listing, held_out.join(origin_ranks(run), "origin", "left_anti")).count()
+        dropped = 0 if run.settings.keep_unranked_origins else unranked
+        return {"test_flights_without_pagerank": unranked, "dropped": dropped, "listed_in": run.path(listing)}
+
+    return run.stage(
+        "features", FEATURES, lambda: _assemble(run), settings=FEATURE_SETTINGS, partition_by=["split"], audit=audit
+    )
 
 
 def features_of(run: Run, split: str) -> DataFrame:

@@ -12,7 +12,7 @@ from riskframe.functions.clock import date_literal
 from riskframe.operators.joins import attach
 from riskframe.plans.cleaning.flights import each_once, only_flown
 from riskframe.plans.run import Run
-from riskframe.sources.parquet import keep
+from riskframe.sources.parquet import keep, scratch_tables
 from riskframe.sources.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 
 DAILY_MEASURES = ("departures", "delayed_departures", "inbound", "delayed_inbound")
@@ -86,10 +86,11 @@ def daily_airport_counts(spark: SparkSession, input_dir: str, **options: Any) ->
 def lagged_airport_rates(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Store, for each flight, the traffic and delay rate of its origin and destination ``lag_days`` earlier."""
     run = Run(spark, input_dir, **options)
-    flights = keep(dated_flights(run.raw("flights")), "flights")
-    stored_daily_counts(run, flights)
-    daily = run.lookup("daily_airport_counts")
-    rated = with_lagged_rates(flights, daily, run.settings.lag_days, run.settings.excluded_date)
-    return run.write(
-        "lagged_airport_rates", rated.select("flight_key", "flight_date", "origin", "dest", *LAGGED_RATES.names)
-    )
+    with scratch_tables(spark):
+        flights = keep(dated_flights(run.raw("flights")), "flights")
+        stored_daily_counts(run, flights)
+        daily = run.lookup("daily_airport_counts")
+        rated = with_lagged_rates(flights, daily, run.settings.lag_days, run.settings.excluded_date)
+        return run.write(
+            "lagged_airport_rates", rated.select("flight_key", "flight_date", "origin", "dest", *LAGGED_RATES.names)
+        )

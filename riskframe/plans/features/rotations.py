@@ -23,16 +23,18 @@ FLIGHT_ORDER = ("flight_date", "sched_dep_utc", "crs_dep_time", "flight_key")
 PREVIOUS_FLIGHT = schema_of(flight_key=STRING, prev_flight_key=STRING, gap_minutes=LONG, prev_flight_delayed=INT)
 
 
-def with_previous_flight(flights: DataFrame, arrival: str = "sched_arr_utc", hot: bool | None = None) -> DataFrame:
+def with_previous_flight(
+    flights: DataFrame, arrival: str = "sched_arr_utc", hot: bool | None = None, arrival_delay: str = "arr_delay"
+) -> DataFrame:
     """Add ``prev_flight_key``, ``gap_minutes`` since that flight's ``arrival``, and ``prev_flight_delayed``.
 
     The flag is 1 if the previous flight left late, came to this flight's origin and leaves too little time to
     recover. An unknown gap or arrival delay counts as 0. A flight's own outcome plays no part.
     """
-    carried = ["flight_key", "dest", "dep_del15", "arr_delay", arrival]
+    carried = ["flight_key", "dest", "dep_del15", arrival_delay, arrival]
     flights = with_previous(flights, "tail_num", FLIGHT_ORDER, carried, hot)
     gap = minutes_between(F.col(f"previous.{arrival}"), F.col("sched_dep_utc"))
-    lateness = toward_zero(F.zeroifnull(nan_to_null(F.col("previous.arr_delay"))))
+    lateness = toward_zero(F.zeroifnull(nan_to_null(F.col(f"previous.{arrival_delay}"))))
     came_here_late = F.expr("previous.dep_del15 = 1 AND previous.dest = origin")
     carries_over = came_here_late & F.zeroifnull(gap).between(0, lateness + RECOVERY_MINUTES)
     return flights.withColumns(
@@ -52,8 +54,8 @@ def with_rolled_arrival(flights: DataFrame) -> DataFrame:
     return flights.withColumns({"is_overnight": overnight, "rolled_arr_utc": rolled})
 
 
-def _has_hot_tail(run: Run) -> bool:
-    # One raw column tells as much as the clean flights would, without a shuffle to drop repeats.
+def has_hot_tail(run: Run) -> bool:
+    """Whether one aircraft has too many flights for a window. One raw column tells that, repeats and all."""
     return has_hot_key(run.raw("flights"), "tail_num")
 
 
@@ -62,18 +64,14 @@ def _rotation_columns(flights: DataFrame, *extra: str) -> DataFrame:
 
 
 def _flagged(run: Run, flights: DataFrame) -> DataFrame:
-    return with_previous_flight(_rotation_columns(flights, "sched_arr_utc"), hot=_has_hot_tail(run))
-
-
-def stored_previous_flights(run: Run, flights: DataFrame) -> DataFrame:
-    """The stage ``previous_flight_delay``, from all clean flights."""
-    return run.stage("previous_flight_delay", PREVIOUS_FLIGHT, lambda: _flagged(run, flights), settings=())
+    return with_previous_flight(_rotation_columns(flights, "sched_arr_utc"), hot=has_hot_tail(run))
 
 
 def previous_flight_delay(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Store a flag for flights whose aircraft comes from a delayed flight with too little time to recover."""
     run = Run(spark, input_dir, rebuild={"previous_flight_delay"}, **options)
-    return stored_previous_flights(run, cleaned(run, "tail_num", "arr_delay"))
+    flights = cleaned(run, "tail_num", "arr_delay")
+    return run.stage("previous_flight_delay", PREVIOUS_FLIGHT, lambda: _flagged(run, flights), settings=())
 
 
 def overnight_turnarounds(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
@@ -81,7 +79,7 @@ def overnight_turnarounds(spark: SparkSession, input_dir: str, **options: Any) -
     run = Run(spark, input_dir, **options)
     rolled = ("is_overnight", "rolled_arr_utc")
     flights = _rotation_columns(with_rolled_arrival(cleaned(run, "tail_num", "arr_delay")), *rolled)
-    flagged = with_previous_flight(flights, "rolled_arr_utc", _has_hot_tail(run))
+    flagged = with_previous_flight(flights, "rolled_arr_utc", has_hot_tail(run))
     return flagged.select("flight_key", *rolled, "gap_minutes", "prev_flight_delayed")
 
 

@@ -13,21 +13,45 @@ from riskframe.plans.run import Run
 from riskframe.sources.parquet import keep
 
 
-def _balanced(run: Run, name: str, flights: DataFrame, label: str, how: Balancing) -> tuple[DataFrame, int]:
-    """Resample stored flights, report the class counts before and after, and return the rows and their number."""
+def _balanced(flights: DataFrame, label: str, how: Balancing) -> tuple[DataFrame, dict[str, dict[str, int]]]:
+    """Resample stored flights. Returns the rows, and the class counts ``before`` and ``after`` for a report."""
     before = class_counts(flights, label)
     drawn = balance(flights, "flight_key", label, before, how)
-    after = class_counts(drawn, label)
-    run.report(f"{name}_classes", {"before": before._asdict(), "after": after._asdict()})
-    return drawn, sum(after)
+    return drawn, {"before": before._asdict(), "after": class_counts(drawn, label)._asdict()}
 
 
 def training_rows(
-    run: Run, name: str, prepared: DataFrame, balancing: Balancing | None, alone: bool = True
+    run: Run,
+    name: str,
+    prepared: DataFrame,
+    balancing: Balancing | None,
+    *,
+    alone: bool = True,
+    ordered: bool = True,
+    shared_as: str | None = None,
 ) -> DataFrame:
-    """The ``label`` and ``features`` to fit the model ``name`` on, resampled if there is a ``balancing``."""
-    prepared, rows = _balanced(run, name, prepared, "label", balancing) if balancing else (prepared, prepared.count())
-    return laid_out_for_fitting(prepared.select("flight_key", "label", "features"), ["flight_key"], rows, alone)
+    """The ``label`` and ``features`` to fit the model ``name`` on, resampled if there is a ``balancing``.
+
+    They are laid out in a fixed order if the model needs them ``ordered``. Models that pass the same rows under one
+    name ``shared_as`` share that work for each kind of resampling.
+    """
+
+    def drawn() -> tuple[DataFrame, int, Any]:
+        if not balancing:
+            return prepared, prepared.count(), None
+        rows, classes = _balanced(prepared, "label", balancing)
+        return rows, sum(classes["after"].values()), classes
+
+    def laid_out() -> DataFrame:
+        keyed = rows.select("flight_key", "label", "features")
+        return laid_out_for_fitting(keyed, ["flight_key"], count, run.settings.fit_partitions, alone)
+
+    rows, count, classes = run.once(("drawn", shared_as or name, balancing), drawn)
+    if not count:
+        raise ValueError("there are no training rows to fit a model on")
+    if classes:
+        run.report(f"{name}_classes", classes)
+    return run.once(("layout", shared_as or name, balancing), laid_out) if ordered else rows.select("label", "features")
 
 
 def _training_labels(run: Run) -> DataFrame:
@@ -43,12 +67,14 @@ def class_weights(spark: SparkSession, input_dir: str, **options: Any) -> DataFr
 def undersample_on_time(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Balance the training flights by thinning the on-time class at random. A rerun keeps the same flights."""
     run = Run(spark, input_dir, **options)
-    kept, _ = _balanced(run, "undersample_on_time", _training_labels(run), "dep_del15", UNDERSAMPLE)
+    kept, classes = _balanced(_training_labels(run), "dep_del15", UNDERSAMPLE)
+    run.report("undersample_on_time_classes", classes)
     return kept.drop("copy_no")
 
 
 def oversample_delayed(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
     """Balance the training flights by drawing the delayed class with replacement. A rerun draws the same copies."""
     run = Run(spark, input_dir, **options)
-    copies, _ = _balanced(run, "oversample_delayed", _training_labels(run), "dep_del15", OVERSAMPLE)
+    copies, classes = _balanced(_training_labels(run), "dep_del15", OVERSAMPLE)
+    run.report("oversample_delayed_classes", classes)
     return copies.select("flight_key", "copy_no", "year", "dep_del15")

@@ -22,7 +22,7 @@ from riskframe.sources.schemas import DOUBLE, STRING, schema_of
 
 CARRIER = {"carrier": "op_carrier"}
 
-_SCHEDULE_AND_WEATHER = (
+SCHEDULE_AND_WEATHER = (
     "month",
     "day_of_month",
     "day_of_week",
@@ -44,7 +44,7 @@ _DERIVED = (
     *FORECAST_FEATURES,
 )
 
-MODEL_INPUTS = Inputs((*_SCHEDULE_AND_WEATHER, *_DERIVED), CARRIER, ("mean_carrier_delay", *FORECAST_FEATURES))
+MODEL_INPUTS = Inputs((*SCHEDULE_AND_WEATHER, *_DERIVED), CARRIER, ("mean_carrier_delay", *FORECAST_FEATURES))
 
 MODEL_INPUT = schema_of(flight_key=STRING, label=DOUBLE, features=VectorUDT(), split=STRING)
 
@@ -65,7 +65,7 @@ def unpacked(prepared: DataFrame, *leading: str) -> DataFrame:
     numbers = {name: f"values[{position}] AS {name}" for position, name in enumerate(MODEL_INPUTS.numeric)}
     return prepared.withColumn("values", vector_to_array(F.col("features"))).selectExpr(
         *leading,
-        *(numbers[name] for name in _SCHEDULE_AND_WEATHER),
+        *(numbers[name] for name in SCHEDULE_AND_WEATHER),
         f"slice(values, {len(numbers) + 1}, size(values)) AS carrier_vec",
         *(numbers[name] for name in _DERIVED),
     )

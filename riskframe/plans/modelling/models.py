@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable
 from functools import partial
 from typing import Any
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.ml.classifiers import DEFAULT_THRESHOLD, boosted_trees, forest, logistic, perceptron, predict
+from riskframe.ml.classifiers import DEFAULT_THRESHOLD, boosted_trees, forest, logistic, perceptron, portable, predict
 from riskframe.ml.evaluation import overall_scores
-from riskframe.ml.preparation import feature_names
+from riskframe.ml.preparation import Preparation, PreparationStage
 from riskframe.operators.resampling import OVERSAMPLE, UNDERSAMPLE, UNDERSAMPLE_WITH_REPLACEMENT, Balancing
 from riskframe.plans.features.assembly import FEATURE_SETTINGS
 from riskframe.plans.modelling.balancing import training_rows
-from riskframe.plans.modelling.inputs import model_input_of
-from riskframe.plans.run import Run
+from riskframe.plans.modelling.inputs import model_input_of, model_preparation
+from riskframe.plans.run import Run, log
+from riskframe.sources import files
 from riskframe.sources.schemas import DOUBLE, STRING, schema_of
 
 PREDICTIONS = schema_of(flight_key=STRING, label=DOUBLE, probability=DOUBLE, prediction=DOUBLE)
 
+MODEL_SETTINGS = (*FEATURE_SETTINGS, "fit_partitions")
+
 
 @dataclasses.dataclass(frozen=True)
 class Recipe:
@@ -36,11 +38,24 @@ class Recipe:
     """
 
     name: str
-    estimator: Callable[[int], Estimator]
+    estimator: partial[Estimator]
     balancing: Balancing | None = None
     threshold: float = DEFAULT_THRESHOLD
     replaceable: bool = True
 
+    def __str__(self) -> str:
+        return f"{self.estimator.func.__name__} {self.estimator.keywords} on {self.balancing or 'all rows'}"
+
+    def fit(
+        self, run: Run, prepared: DataFrame, preparation: Preparation, shared_as: str | None = None
+    ) -> PipelineModel:
+        """Fit on prepared training rows. The result takes unprepared ones, as it begins with their preparation."""
+        # A regression only sums over its rows, so it can read them as they lie.
+        ordered = self.estimator.func is not logistic
+        rows = training_rows(run, self.name, prepared, self.balancing, ordered=ordered, shared_as=shared_as)
+        model = self.estimator(len(preparation.feature_names)).fit(rows)
+        return PipelineModel([PreparationStage(preparation), portable(model)])
+
 
 _LASSO = partial(logistic, penalty=0.01, l1_share=1.0, max_iter=5)
 _BOOSTED = partial(boosted_trees, max_depth=5, min_info_gain=0.0, max_bins=64)
@@ -65,24 +80,51 @@ PERCEPTRON_UNDERSAMPLED = Recipe(
 )
 
 
-def fit(run: Run, recipe: Recipe) -> Model:
-    """Fit a model on the stored model input of the training flights."""
-    train = model_input_of(run, "train")
-    estimator = recipe.estimator(len(feature_names(train)))
-    return estimator.fit(training_rows(run, recipe.name, train, recipe.balancing))
+def _model_path(run: Run, recipe: Recipe) -> str:
+    return run.path(f"models/{recipe.name}")
+
+
+def _provenance(run: Run, recipe: Recipe) -> dict[str, Any]:
+    return {**run.provenance(MODEL_SETTINGS), "recipe": str(recipe)}
+
+
+def load_model(run: Run, recipe: Recipe) -> PipelineModel | None:
+    """The stored preparation and model; None unless they are whole and made from this run's data and settings."""
+    path = _model_path(run, recipe)
+    if files.provenance_of(run.spark, path) != _provenance(run, recipe):
+        return None
+    log.info("loading %s", path)
+    return PipelineModel.load(path)
+
+
+def stored_model(run: Run, recipe: Recipe) -> PipelineModel:
+    """The preparation and model in ``models/<name>``, fitted on the training flights only if none can be loaded."""
+
+    def fit_and_store() -> PipelineModel:
+        model = recipe.fit(run, model_input_of(run, "train"), model_preparation(run), shared_as="model_input")
+        model.write().overwrite().save(_model_path(run, recipe))
+        files.mark_complete(run.spark, _model_path(run, recipe), _provenance(run, recipe))
+        return model
+
+    return run.once(("model", recipe.name), lambda: load_model(run, recipe) or fit_and_store())
+
+
+def stored_classifier(run: Run, recipe: Recipe) -> Model:
+    """The part of :func:`stored_model` that reads the prepared model input."""
+    return stored_model(run, recipe).stages[-1]
 
 
 def stored_predictions(run: Run, recipe: Recipe, replace: bool = True) -> DataFrame:
     """The stage with a model's predictions for the test flights. Their confusion matrix and scores are reported."""
 
     def build() -> DataFrame:
-        return predict(fit(run, recipe), model_input_of(run, "test"), recipe.threshold)
+        return predict(stored_classifier(run, recipe), model_input_of(run, "test"), recipe.threshold)
 
-    return run.stage(recipe.name, PREDICTIONS, build, settings=FEATURE_SETTINGS, replace=replace, audit=overall_scores)
+    return run.stage(recipe.name, PREDICTIONS, build, settings=MODEL_SETTINGS, replace=replace, audit=overall_scores)
 
 
 def train_and_predict(spark: SparkSession, input_dir: str, recipe: Recipe, **options: Any) -> DataFrame:
-    """Fit any recipe anew, and store and return its predictions for the test flights."""
+    """Fit and store any recipe unless its model is stored already, and store and return its test predictions."""
     run = Run(spark, input_dir, rebuild={recipe.name}, **options)
     return stored_predictions(run, recipe, recipe.replaceable)
 

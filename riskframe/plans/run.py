@@ -8,17 +8,19 @@ import functools
 import json
 import logging
 import threading
-from collections.abc import Callable, Collection, Sequence
-from typing import Any
+from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.sources import files
 from riskframe.sources.airport_file import AIRPORT_FILE, read_airport_file
-from riskframe.sources.parquet import broadcast_if_small, read_checked, read_table, write_table
+from riskframe.sources.parquet import broadcast_if_small, read_checked, scratch_tables, write_table
 from riskframe.sources.schemas import RAW_TABLES, check_schema
 
+T = TypeVar("T")
+
 log = logging.getLogger("riskframe")
 
 _STAGE_INPUTS = ("flights", "weather_reports", "airports", "station_neighbors", "calendar_events")
@@ -42,6 +44,8 @@ class Settings:
         pagerank_iterations: Iterations for the PageRank that serves as a feature.
         keep_unranked_origins: Keep test flights whose origin has no PageRank because training never saw it.
         folds: The number of time-ordered cross-validation folds.
+        fit_partitions: Training rows are spread over up to this many partitions, and over more only if those would
+            grow too large. Trees sample per partition, so this is part of what decides a model.
     """
 
     test_year: int = 2021
@@ -53,11 +57,12 @@ class Settings:
     pagerank_iterations: int = 20
     keep_unranked_origins: bool = False
     folds: int = 5
+    fit_partitions: int = 8
 
     def __post_init__(self) -> None:
-        for name in ("lag_days", "forecast_horizon", "forecast_min_points", "pagerank_iterations", "folds"):
-            if getattr(self, name) < 1:
-                raise SettingError(f"{name} must be at least 1")
+        for field in dataclasses.fields(self):
+            if type(field.default) is int and getattr(self, field.name) < 1:
+                raise SettingError(f"{field.name} must be at least 1")
 
 
 ALL_SETTINGS = tuple(field.name for field in dataclasses.fields(Settings))
@@ -85,9 +90,15 @@ class Run:
         self.reused: set[str] = set()
         self._output_dir = output_dir and str(output_dir).rstrip("/")
         self._rebuild = rebuild
-        self._stages: dict[str, DataFrame] = {}
-        self._stage_locks: dict[str, threading.Lock] = {}
-        self._folder_lock = threading.Lock()
+        self._results: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
+
+    def once(self, key: Hashable, compute: Callable[[], T]) -> T:
+        """What ``compute`` gave when this run first asked for ``key``. Threads that ask together share one call."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
 
     @functools.cached_property
     def has_airport_file(self) -> bool:
@@ -102,23 +113,20 @@ class Run:
         return f"{self.input_dir}/{AIRPORT_FILE if self._is_csv(table) else table + '.parquet'}"
 
     def raw(self, table: str) -> DataFrame:
-        """A raw table, read with its declared schema."""
+        """A raw table. It is an error if it is missing or lacks a column of its declared schema."""
         if self._is_csv(table):
             return read_airport_file(self.spark, self.raw_path(table))
-        return read_table(self.spark, self.raw_path(table), RAW_TABLES[table])
+        return self.once(("raw", table), lambda: read_checked(self.spark, self.raw_path(table), RAW_TABLES[table]))
 
     def check_inputs(self, *tables: str) -> None:
-        """Fail before any work is done if a raw Parquet table is missing or does not have its declared schema."""
+        """Fail before any work is done if :meth:`raw` would fail later."""
         for table in tables:
-            if not self._is_csv(table):
-                read_checked(self.spark, self.raw_path(table), RAW_TABLES[table])
+            self.raw(table)
 
     @property
     def output_dir(self) -> str:
         """The run's output folder. Jobs that store nothing never ask for one."""
-        with self._folder_lock:
-            self._output_dir = self._output_dir or files.new_folder(self.spark, "run")
-            return self._output_dir
+        return self._output_dir or self.once("output_dir", lambda: files.new_folder(self.spark, "run"))
 
     def path(self, name: str) -> str:
         """Where this run stores ``name``."""
@@ -154,36 +162,47 @@ class Run:
         A stage is complete once its marker is written, which happens after its rows are stored and ``audit``
         has accepted them. The marker records the stage's size, the state of the raw tables and the ``settings``
         that the stage depends on, so a stage that is partly written, damaged or out of date is replaced. What
-        ``audit`` returns is reported. Threads that ask for the same stage share one build.
+        ``audit`` returns is reported. Threads that ask for the same stage share one build, whose intermediate
+        tables are removed when it ends.
         """
-        with self._stage_locks.setdefault(name, threading.Lock()):
-            if name in self._stages:
-                return self._stages[name]
-            path = self.path(name)
-            chosen = {setting: str(getattr(self.settings, setting)) for setting in settings}
-            provenance = {"inputs": self._input_versions, "settings": chosen}
-
-            if name not in self._rebuild and files.is_complete(self.spark, path, provenance):
+        path = self.path(name)
+
+        def stored() -> DataFrame:
+            provenance = self.provenance(settings)
+            if name not in self._rebuild and files.provenance_of(self.spark, path) == provenance:
                 log.info("reusing %s", path)
-                stored = read_checked(self.spark, path, schema)
                 self.reused.add(name)
-            elif not replace and files.exists(self.spark, path):
+                return read_checked(self.spark, path, schema)
+            if not replace and files.exists(self.spark, path):
                 raise FileExistsError(f"{path} already exists and may not be replaced")
-            else:
+            with scratch_tables(self.spark):
                 frame = build().selectExpr(*schema.names)
                 check_schema(frame.schema, schema, name)
                 log.info("writing %s", path)
-                stored = write_table(frame, path, partition_by, replace)
+                written = write_table(frame, path, partition_by, replace)
                 if audit:
-                    self.report(name, audit(stored))
-                files.mark_complete(self.spark, path, provenance)
-            self._stages[name] = stored
-            return stored
+                    self.report(name, audit(written))
+            files.mark_complete(self.spark, path, provenance)
+            return written
+
+        return self.once(("stage", name), stored)
 
     def lookup(self, name: str) -> DataFrame:
         """A stage of this run as a join side, broadcast if its files are small."""
-        return broadcast_if_small(self._stages[name], self.path(name))
-
-    @functools.cached_property
-    def _input_versions(self) -> dict[str, files.Version | None]:
-        return {path: files.version_of(self.spark, path) for path in map(self.raw_path, _STAGE_INPUTS)}
+        return broadcast_if_small(self._results["stage", name], self.path(name))
+
+    def complete_stages(self) -> list[str]:
+        """The names of the stages in the output folder that this run would reuse."""
+        markers = files.matching(self.spark, self.path(f"*/{files.COMPLETE_MARKER}"))
+        names = (marker.split("/")[-2] for marker in markers)
+        recorded = {name: files.provenance_of(self.spark, self.path(name)) for name in names}
+        return [name for name, made in recorded.items() if made and made == self.provenance(made["settings"])]
+
+    def chosen(self, settings: Iterable[str]) -> dict[str, str]:
+        """The values of some settings, as text."""
+        return {setting: str(getattr(self.settings, setting)) for setting in settings}
+
+    def provenance(self, settings: Iterable[str]) -> dict[str, Any]:
+        """What something stored by this run is made from: the present raw files, and the given settings."""
+        inputs = self.once("inputs", lambda: files.version_of(self.spark, map(self.raw_path, _STAGE_INPUTS)))
+        return {"inputs": inputs, "settings": self.chosen(settings)}

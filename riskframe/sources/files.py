@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from typing import Any, NamedTuple
+from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -15,14 +16,6 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 
 
-class Version(NamedTuple):
-    """What changes about a file or folder when its content does."""
-
-    size: int
-    files: int
-    modified: int
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,13 +34,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def version_of(spark: SparkSession, path: str) -> Version | None:
-    """The version of a file or folder; None if there is none."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``, rather than a folder or nothing."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def version_of(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A digest of the path, length and modification time of every data file at or below the paths that exist."""
+    if not (present := [path for path in paths if exists(spark, path)]):
         return None
-    summary = system.getContentSummary(location)
-    return Version(summary.getLength(), summary.getFileCount(), system.getFileStatus(location).getModificationTime())
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0]
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -96,22 +94,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _marker_text(size: int, provenance: Any) -> str:
-    return json.dumps({"bytes": size, "provenance": provenance})
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file; None if there is no such file, or if its writer stopped halfway."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
 
 
-def mark_complete(spark: SparkSession, folder: str, provenance: Any = None) -> None:
-    """Record that a folder is fully written, with its size and a description of what it was made from."""
-    write_text(spark, f"{folder}/{COMPLETE_MARKER}", _marker_text(size_in_bytes(spark, folder), provenance))
+def mark_complete(spark: SparkSession, folder: str, provenance: Any) -> None:
+    """Record that a folder is fully written, with its size and, in JSON values, what it was made from."""
+    marker = {"bytes": size_in_bytes(spark, folder), "provenance": provenance}
+    write_text(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps(marker))
 
 
-def is_complete(spark: SparkSession, folder: str, provenance: Any = None) -> bool:
-    """Whether a folder has content, was marked complete with this provenance, and still has the same size."""
+def provenance_of(spark: SparkSession, folder: str) -> Any:
+    """What a folder was marked complete with, if it has content and still the size it had then. Otherwise None."""
     marker = f"{folder}/{COMPLETE_MARKER}"
-    if not exists(spark, marker):
-        return False
+    if not (recorded := read_json(spark, marker)):
+        return None
     size = size_in_bytes(spark, folder) - size_in_bytes(spark, marker)
-    return size > 0 and read_text(spark, marker) == _marker_text(size, provenance)
+    return recorded["provenance"] if 0 < size == recorded["bytes"] else None
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -24,16 +24,8 @@ Keep = Callable[[DataFrame, str], DataFrame]
 _scratch: contextvars.ContextVar[list[str]] = contextvars.ContextVar("scratch")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file, folder or glob pattern with a declared schema. Stored names may be in any case."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table after checking its files against the schema.
-
-    :func:`read_table` opens no file up front, but reads a renamed or missing column as all nulls.
-    """
+    """Read a file, folder or glob pattern after checking it against a schema. Stored names may be in any case."""
     stored = spark.read.parquet(path)
     check_schema(stored.schema, schema, path)
     return stored.select(*schema.names)

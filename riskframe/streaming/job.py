@@ -1,29 +1,23 @@
-"""What all streaming jobs share: reading an inbox of raw files, and replaying stored tables into one."""
+"""What all streaming jobs share: reading an inbox of raw files, and replaying the stored tables."""
 
 from __future__ import annotations
 
 import abc
-import functools
 from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskframe.plans.run import Run, log
-from riskframe.session import side_by_side
 from riskframe.sources import files
-from riskframe.sources.parquet import write_table
 from riskframe.sources.schemas import RAW_TABLES
 from riskframe.streaming.table import StreamTable
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 64 * 1024**3
 
-REPLAY_DELIVERIES = 3
-
 
 class StreamJob(abc.ABC):
     """A streaming job. Its tables and its checkpoint lie in the run's output folder, and belong together.
@@ -58,7 +52,7 @@ class StreamJob(abc.ABC):
         return StreamTable(self.run.spark, self.run.path(f"{self.name}/{name}"), schema, key, **layout)
 
     def start(self, inbox: str, batch_bytes: int = MAX_BATCH_BYTES, **trigger: Any) -> StreamingQuery:
-        """Process the files in the folders ``inbox/<table>.parquet/`` that no earlier start has processed.
+        """Process the files at ``inbox/<table>.parquet``, a folder or one file, that no earlier start has processed.
 
         Stops when it has caught up, unless given another trigger such as ``processingTime="5 minutes"``.
         """
@@ -67,7 +61,10 @@ class StreamJob(abc.ABC):
         streams = {}
         for table, columns in self.reads.items():
             reader = self.run.spark.readStream.schema(RAW_TABLES[table]).options(**options)
-            streams[table] = reader.parquet(f"{inbox}/{table}.parquet").selectExpr(*columns)
+            path = f"{inbox}/{table}.parquet"
+            # Spark streams a single file only if it is named by a pattern.
+            pattern = f"{inbox}/{table}[.]parquet" if files.is_file(self.run.spark, path) else path
+            streams[table] = reader.parquet(pattern).selectExpr(*columns)
         writer = self.source(**streams).writeStream.outputMode(self.output_mode).foreachBatch(self._logged_process)
         writer = writer.option("checkpointLocation", self.run.path(f"{self.name}/checkpoint"))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -77,35 +74,11 @@ class StreamJob(abc.ABC):
         log.info("%s: stored batch %d", self.name, batch_id)
 
 
-def _cut_into_deliveries(run: Run, table: str, columns: Sequence[str], folder: str, deliveries: int) -> None:
-    """Copy a raw table into one folder per delivery, each taking the next stretch of rows from every file."""
-    rows = run.raw(table).selectExpr(*columns, "_metadata.row_index AS _row")
-    longest_file = rows.selectExpr("zeroifnull(max(_row)) + 1").first()[0]
-    delivery = F.expr(f"_row * {deliveries} div {longest_file}")
-    write_table(rows.withColumn("delivery", delivery).drop("_row"), f"{folder}/{table}", ["delivery"])
-
-
-def replay(job: StreamJob, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-    """Backfill a job from the run's stored raw tables in several micro-batches, and return its result.
+def replay(job: StreamJob, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Backfill a job from the run's raw tables, streamed where they lie, and return its result.
 
-    Tables that consist of enough files are streamed where they lie. A micro-batch cannot take part of a file,
-    so any others are first cut into deliveries. The job then stops after each one and resumes from its
-    checkpoint for the next, as it does when it runs on a schedule.
+    A micro-batch takes whole files, about ``batch_bytes`` of them. A rerun only takes the files that are new.
     """
-    run, spark = job.run, job.run.spark
-    versions = [files.version_of(spark, run.raw_path(table)) for table in job.reads]
-    if all(version and version.files > deliveries for version in versions):
-        largest = max(version.size for version in versions)
-        job.start(run.input_dir, min(MAX_BATCH_BYTES, largest // max(deliveries - 1, 1))).awaitTermination()
-        return job.result()
-
-    waiting, inbox = files.new_folder(spark, "deliveries"), run.path(f"{job.name}/inbox")
-    cuts = (functools.partial(_cut_into_deliveries, run, *read, waiting, deliveries) for read in job.reads.items())
-    side_by_side(spark, cuts)
-    for delivery in range(deliveries):
-        for table in job.reads:
-            files.make_folder(spark, f"{inbox}/{table}.parquet")
-            for part in files.matching(spark, f"{waiting}/{table}/delivery={delivery}/*.parquet"):
-                files.move(spark, part, f"{inbox}/{table}.parquet/{delivery}-{part.rpartition('/')[2]}")
-        job.start(inbox).awaitTermination()
+    job.run.check_inputs(*job.reads)
+    job.start(job.run.input_dir, batch_bytes).awaitTermination()
     return job.result()

@@ -9,26 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.ml.classifiers import predict
-from riskframe.ml.preparation import PreparationStage
 from riskframe.plans.cleaning.flights import each_once
-from riskframe.plans.features.assembly import features_of
-from riskframe.plans.modelling.inputs import labelled, model_preparation
-from riskframe.plans.modelling.models import LOGISTIC, PREDICTIONS, Recipe, fit
-from riskframe.plans.run import Run
+from riskframe.plans.features.assembly import FEATURE_SETTINGS, FEATURES, features_of
+from riskframe.plans.modelling.inputs import MODEL_INPUTS, labelled
+from riskframe.plans.modelling.models import LOGISTIC, MODEL_SETTINGS, PREDICTIONS, Recipe, stored_model
+from riskframe.plans.run import Run, SettingError
 from riskframe.sources import files
-from riskframe.sources.schemas import DATE, schema_of, types_of
+from riskframe.sources.schemas import DATE, INT, schema_of, types_of
 from riskframe.streaming.flights import FlightStream, flight_days
 from riskframe.streaming.job import replay
+from riskframe.streaming.table import day_number
 
+_MODEL_COLUMNS = (*MODEL_INPUTS.numeric, *MODEL_INPUTS.categorical.values())
+_DAILY_FEATURES = schema_of(**types_of(FEATURES, "flight_key", "flight_date", "dep_del15", *_MODEL_COLUMNS), day=INT)
 
-def saved_model(run: Run, recipe: Recipe, path: str) -> PipelineModel:
-    """The preparation and model saved at ``path``. They are fitted and saved first if they are not there yet."""
-    if not files.is_complete(run.spark, path, recipe.name):
-        PipelineModel([PreparationStage(model_preparation(run)), fit(run, recipe)]).write().overwrite().save(path)
-        files.mark_complete(run.spark, path, recipe.name)
+
+def pinned_model(run: Run, recipe: Recipe, path: str) -> PipelineModel:
+    """The copy at ``path`` of the run's stored model. It is made once and stays the same when new flights arrive.
+
+    Other settings are refused, since the model would then score inputs, or years, that it was not made for.
+    """
+    wanted = {"recipe": str(recipe), "threshold": recipe.threshold, **run.chosen(MODEL_SETTINGS)}
+    if (pinned := files.provenance_of(run.spark, path)) is None:
+        stored_model(run, recipe).write().overwrite().save(path)
+        files.mark_complete(run.spark, path, wanted)
+    elif differing := [name for name in wanted if pinned.get(name) != wanted[name]]:
+        raise SettingError(f"the model in {path} has another {', '.join(differing)}; use a new output folder")
     return PipelineModel.load(path)
 
 
+def _features_by_day(run: Run) -> DataFrame:
+    """The stage ``test_features_by_day``: what the model reads of the test flights, in one folder per day number."""
+
+    def build() -> DataFrame:
+        return features_of(run, "test").withColumn("day", day_number(F.col("flight_date"))).hint("rebalance", "day")
+
+    return run.stage("test_features_by_day", _DAILY_FEATURES, build, settings=FEATURE_SETTINGS, partition_by=["day"])
+
+
 class ScoreFlights(FlightStream):
     """Scores each arriving test flight once, from its stored features. A restart keeps the same model."""
 
@@ -37,18 +55,15 @@ class ScoreFlights(FlightStream):
     def __init__(self, run: Run, recipe: Recipe = LOGISTIC) -> None:
         super().__init__(run)
         self.threshold = recipe.threshold
-        self.model = saved_model(run, recipe, run.path(f"{self.name}/model"))
-        self.features = labelled(features_of(run, "test"))
+        self.model = pinned_model(run, recipe, run.path(f"{self.name}/model"))
+        self.features = labelled(_features_by_day(run))
         schema = schema_of(**types_of(PREDICTIONS), flight_date=DATE)
         self.predictions = self.table("predictions", schema, ["flight_key"], date="flight_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         held_out = batch.where(F.col("year") >= self.run.settings.test_year)
-        if not (days := flight_days(held_out)):
-            return
-        first, last = (F.date_from_unix_date(F.lit(day)) for day in (min(days), max(days)))
-        candidates = self.features.where(F.col("flight_date").between(first, last) | F.col("flight_date").isNull())
-        arrived = candidates.join(each_once(held_out), "flight_key", "left_semi")
+        days = flight_days(held_out)
+        arrived = self.features.where(F.col("day").isin(days)).join(each_once(held_out), "flight_key", "left_semi")
         self.predictions.insert_new(predict(self.model, arrived, self.threshold), batch_id, days)
 
     def result(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import dataclasses
+import json
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,12 @@ from riskframe.sources.schemas import INT, LONG, schema_of, types_of
 # Within a batch, rows lie in one folder per period of this many days, sorted by day.
 DAYS_PER_FOLDER = 128
 
+# This many folders of one period that hold equally many batches are merged into one.
+FOLDERS_PER_MERGE = 8
+
+# For each period, the folders that make it up, oldest first, each with the number of batches it holds.
+Contents = dict[str, list[tuple[str, int]]]
+
 # The day number of rows without a date. It lies before any date that four digits can spell.
 _UNDATED = -1_000_000
 
@@ -42,9 +50,11 @@ def around(days: Collection[int], reach: int) -> set[int]:
 class StreamTable:
     """A keyed table to which each micro-batch adds one folder, holding the rows that it inserts or replaces.
 
-    A key's current row is the one from the latest batch. Nothing is ever rewritten, so a write costs only as
-    much as the changes, and a failure cannot damage earlier batches. A batch becomes visible when its marker
-    is written; repeating it after a restart changes nothing.
+    A key's current row is the one from the latest batch. A batch becomes visible when its marker is written, and
+    repeating it after a restart changes nothing. The marker names the folders that then make up the table, so history
+    is never listed. Folders are merged eight at a time, like the digits of a counter: a period that n batches wrote to
+    has at most seven per octal digit of n, and a row is copied once per digit. Nothing is overwritten or removed, so
+    neither a failure nor a merge can harm earlier batches or their readers. Every batch must upsert, if only no rows.
 
     Attributes:
         spark: The session that reads the table.
@@ -61,15 +71,18 @@ class StreamTable:
     date: str = "date(NULL)"
 
     def versions(self, before: int | None = None, days: Collection[int] | None = None) -> DataFrame:
-        """Every row written, with its ``batch``; optionally only of batches ``before`` one and of some ``days``."""
-        stored = schema_of(**types_of(self.schema), _day=INT, batch=LONG, period=INT)
-        if folders := self._folders(before, days):
-            rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = local_frame(self.spark, [], stored)
-        if folders and days is not None:
+        """The current rows and some that they replaced, each with its ``batch``.
+
+        Optionally, as they were ``before`` a batch, and only those of some ``days``.
+        """
+        contents = self._contents(self._batches() if before is None else before)
+        periods = set(contents)
+        if days is not None:
+            periods &= {f"period={day // DAYS_PER_FOLDER}" for day in days}
+        rows = self._read([f"{folder}/{period}" for period in periods for folder, _ in contents[period]])
+        if periods and days is not None:
             rows = rows.where(f"_day IN ({', '.join(map(str, sorted(days)))})")
-        return rows.drop("_day", "period")
+        return rows.drop("_day")
 
     def read(self, before: int | None = None, days: Collection[int] | None = None) -> DataFrame:
         """The current row of each key, with the same options as :meth:`versions`."""
@@ -77,15 +90,16 @@ class StreamTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make ``rows``, which must be unique by key, the current ones. Returns them as stored."""
-        folder = f"{self.path}/batch={batch_id}"
-        marker = f"{folder}/{COMPLETE_MARKER}"
-        if files.exists(self.spark, marker):
-            return self.spark.read.schema(self.schema).parquet(folder).drop("period")
-        dated = rows.selectExpr(*self.schema.names).withColumn("_day", day_number(F.expr(self.date)))
-        placed = dated.selectExpr("*", f"int(floor(_day / {DAYS_PER_FOLDER})) AS period")
-        stored = write_table(placed.sortWithinPartitions("period", "_day"), folder, ["period"])
-        files.write_text(self.spark, marker, "")
-        return stored.drop("_day", "period")
+        folder = f"batch={batch_id}"
+        if self._marker(batch_id) is None:
+            contents = self._contents(batch_id)
+            numbered = rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch")
+            self._write(numbered.withColumn("_day", day_number(F.expr(self.date))), folder)
+            for period in self._periods_in(folder):
+                contents.setdefault(period, []).append((folder, 1))
+            marker = json.dumps(self._merged(contents, f"merge={batch_id}"))
+            files.write_text(self.spark, f"{self.path}/{folder}/{COMPLETE_MARKER}", marker)
+        return self._read([f"{folder}/{period}" for period in self._periods_in(folder)]).drop("_day", "batch")
 
     def insert_new(self, rows: DataFrame, batch_id: int, days: Collection[int]) -> DataFrame:
         """Add the rows whose key the table does not have yet, and return those. ``days`` must cover the rows."""
@@ -97,12 +111,45 @@ class StreamTable:
         winners = greatest_per_key(rivals, self.key, [*order, "batch"])
         return self.upsert(winners.where("batch IS NULL"), batch_id)
 
-    def _folders(self, before: int | None, days: Collection[int] | None) -> list[str]:
-        """The period folders of complete batches that can hold rows of the given days."""
-        entries = files.matching(self.spark, f"{self.path}/batch=*/{{period=*,{COMPLETE_MARKER}}}")
-        found = [entry.rsplit("/", 1) for entry in entries]
-        complete = {batch for batch, name in found if name == COMPLETE_MARKER}
-        batches = {batch for batch in complete if before is None or int(batch.rpartition("=")[2]) < before}
-        periods = {name for _, name in found} if days is None else {f"period={day // DAYS_PER_FOLDER}" for day in days}
-        periods.discard(COMPLETE_MARKER)
-        return [f"{batch}/{name}" for batch, name in found if batch in batches and name in periods]
+    def _merged(self, contents: Contents, into: str) -> Contents:
+        """Merge the folders that are due into a new one, and return the contents with that in their place."""
+        merged, due = {}, []
+        for period, folders in contents.items():
+            staying, size = len(folders) - 1, folders[-1][1]
+            while staying >= FOLDERS_PER_MERGE - 1 and folders[staying - FOLDERS_PER_MERGE + 1][1] == size:
+                staying, size = staying - FOLDERS_PER_MERGE + 1, size * FOLDERS_PER_MERGE
+            if staying < len(folders) - 1:
+                due += [f"{folder}/{period}" for folder, _ in folders[staying:]]
+                merged[period] = [*folders[:staying], (into, size)]
+        if due:
+            self._write(greatest_per_key(self._read(due), self.key, ["batch"]), into)
+        return contents | merged
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        placed = rows.selectExpr("*", f"int(floor(_day / {DAYS_PER_FOLDER})) AS period")
+        write_table(placed.sortWithinPartitions("period", "_day"), f"{self.path}/{folder}", ["period"])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        stored = schema_of(**types_of(self.schema), batch=LONG, _day=INT)
+        if not folders:
+            return local_frame(self.spark, [], stored)
+        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _periods_in(self, folder: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in files.matching(self.spark, f"{self.path}/{folder}/period=*")]
+
+    def _marker(self, batch_id: int) -> Contents | None:
+        return files.read_json(self.spark, f"{self.path}/batch={batch_id}/{COMPLETE_MARKER}")
+
+    def _contents(self, before: int) -> Contents:
+        contents = self._marker(before - 1) if before else {}
+        if contents is None:
+            raise FileNotFoundError(f"{self.path} lacks batch {before - 1}; it does not belong to this checkpoint")
+        return contents
+
+    def _batches(self) -> int:
+        """The number of complete batches, found by bisection."""
+        bound = 1
+        while self._marker(bound) is not None:
+            bound *= 2
+        return bisect.bisect(range(bound), False, bound // 2, key=lambda batch_id: self._marker(batch_id) is None)

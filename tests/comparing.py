@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -50,6 +52,13 @@ def frame_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> Dat
     return local_frame(spark, rows, DataType.fromDDL(columns))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan, in detail."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def area_under_roc(predictions: pd.DataFrame) -> float:
     """The chance that a delayed flight has a higher probability than an on-time one."""
     delayed = predictions.label == 1

@@ -32,6 +32,12 @@ def sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """Sample tables ten times as large, for accuracy that only shows on that much data."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_output(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An output folder for the sample tables, in which tests reuse each other's stages."""

@@ -95,3 +95,8 @@ def test_backtest_scores_a_fit_that_never_saw_the_test_year(spark, sample, tmp_p
     result = forecast_backtest(spark, sample, output_dir=tmp_path).toPandas().set_index("airport").sort_index()
     assert np.allclose(result, pd.concat(expected, axis=1).dropna())
     assert result.forecast_rmse.mean() < 1.1 * result.baseline_rmse.mean()
+
+
+def test_forecasts_of_long_histories_are_about_as_good_as_the_past_mean(spark, large_sample):
+    long_histories = forecast_backtest(spark, large_sample).where("train_points >= 1000").toPandas()
+    assert len(long_histories) >= 10 and long_histories.forecast_rmse.mean() < 1.1 * long_histories.baseline_rmse.mean()

@@ -3,6 +3,7 @@
 import dataclasses
 import itertools
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from riskframe.ml.preparation import Inputs, PreparationStage, feature_names, fi
 from riskframe.ml.search import Budget, Fold, Search, cross_validate
 from riskframe.ml.shapley import with_shapley_contributions
 from riskframe.ml.voting import vote
+from riskframe.plans.modelling.tuning import BOOSTED_TREES_SEARCH
 from tests.comparing import assert_same_rows, frame_of, rows_of
 
 INPUTS = Inputs(["zero_filled", "mean_filled"], {"carrier": "code"}, ["mean_filled"])
@@ -92,8 +94,11 @@ def test_a_saved_preparation_gives_the_same_vectors(spark, tmp_path):
             Budget("max_iter", lambda model: model.summary.totalIterations),
         ),
         Search(classifiers.forest, {"max_depth": (1, 4), "num_trees": (3,)}, scored_label=0),
+        dataclasses.replace(
+            BOOSTED_TREES_SEARCH, grid={"max_depth": (1, 3), "min_info_gain": (0.04, 0.2), "max_bins": (8,)}
+        ),
     ],
-    ids=["logistic", "forest"],
+    ids=["logistic", "forest", "boosted trees"],
 )
 def test_search_agrees_with_fitting_every_setting_on_its_own(spark, search):
     folds = [fold(spark, 1), fold(spark, 2)]
@@ -128,6 +133,17 @@ def test_settings_that_must_agree_share_one_fit(spark):
     assert sorted(fitted[:-1]) == [1, 80, 90, 100]
 
 
+def test_trees_do_not_depend_on_the_cores_or_on_how_the_rows_arrive(spark):
+    rows, probabilities = learnable(spark, 9_000, 1), []
+    for cores in (2, 7):
+        with mock.patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            train = classifiers.laid_out_for_fitting(rows.repartition(cores), ["id"], 9_000, partitions=4)
+            model = classifiers.forest(4, max_depth=3, num_trees=4).fit(train)
+        assert train.rdd.getNumPartitions() == 4
+        probabilities.append(rows_of(classifiers.predict(model, rows).select("id", "probability")))
+    assert probabilities[0] == probabilities[1]
+
+
 @pytest.mark.parametrize("label", [0.0, 1.0])
 def test_a_single_class_still_gives_probabilities(spark, label):
     rows = learnable(spark, 50, 1).withColumn("label", F.lit(label))

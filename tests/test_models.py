@@ -1,20 +1,26 @@
 """The final models, baselines and explanations, judged on held-out flights."""
 
+import dataclasses
 import json
 import math
+import re
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 
+from riskframe.operators.resampling import Balancing
 from riskframe.plans.modelling import balancing, baselines, explanations, models
 from riskframe.plans.modelling.experiment import PLAIN_MEMBERS, UNDERSAMPLED_MEMBERS, full_experiment
 from riskframe.plans.modelling.inputs import model_preparation, stored_model_input
-from riskframe.plans.run import Run
+from riskframe.plans.modelling.reuse import reuse_saved_models
+from riskframe.plans.run import Run, SettingError
 from riskframe.sources.files import COMPLETE_MARKER
-from riskframe.streaming.scoring import stream_score_flights
-from tests.comparing import area_under_roc, stated
+from riskframe.streaming.scoring import ScoreFlights, stream_score_flights
+from tests.comparing import area_under_roc, plan_of, stated
 
 MODEL_JOBS = [
     models.logistic_model,
@@ -75,6 +81,73 @@ def test_model_ranks_held_out_delays_well(result, inputs, sample_output, job):
     assert report(sample_output, job.__name__)["tp"] == (predictions.label * predictions.prediction).sum()
 
 
+LASSO = {"regParam": 0.01, "elasticNetParam": 1, "maxIter": 5, "fitIntercept": True}
+BOOSTING = {"maxIter": 20, "maxDepth": 5, "stepSize": 0.1, "maxBins": 64, "minInfoGain": 0, "lossType": "logistic"}
+
+
+@pytest.mark.parametrize(
+    ("recipe", "parameters", "resampling"),
+    [
+        (models.LOGISTIC, LASSO, None),
+        (models.LOGISTIC_UNDERSAMPLED, LASSO, Balancing(0, with_replacement=False, seed=261)),
+        (models.LOGISTIC_OVERSAMPLED, LASSO, Balancing(1, with_replacement=True, seed=261)),
+        (models.FOREST, {"numTrees": 32, "maxDepth": 10}, None),
+        (models.FOREST_DEEP, {"numTrees": 64, "maxDepth": 20}, None),
+        (models.FOREST_UNDERSAMPLED, {"numTrees": 128, "maxDepth": 10}, Balancing(0, with_replacement=True, seed=261)),
+        (models.BOOSTED_TREES, BOOSTING, None),
+        (models.BOOSTED_TREES_UNDERSAMPLED, BOOSTING, Balancing(0, with_replacement=False, seed=42)),
+        (models.PERCEPTRON, {"maxIter": 50, "solver": "l-bfgs"}, None),
+        (models.PERCEPTRON_UNDERSAMPLED, {"maxIter": 100, "solver": "l-bfgs"}, Balancing(0, True, seed=261)),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_stored_model_has_its_documented_settings(result, inputs, sample_output, recipe, parameters, resampling):
+    result(getattr(models, recipe.name))
+    (metadata,) = Path(sample_output, "models", recipe.name).glob("stages/1_*/metadata/part-*")
+    saved = json.loads(metadata.read_text())
+    settings = saved["defaultParamMap"] | saved["paramMap"]
+    assert parameters.items() <= settings.items() and recipe.balancing == resampling
+    assert "solver" not in parameters or settings["layers"] == [inputs["train"][1].shape[1], 26, 2]
+
+
+def test_each_model_is_fitted_once_and_models_on_the_same_rows_share_their_layout(spark, awkward, awkward_output):
+    forests = [dataclasses.replace(models.FOREST, name=name) for name in ("one_forest", "other_forest")]
+    recipes = [*forests, dataclasses.replace(models.LOGISTIC_UNDERSAMPLED, name="a_regression")]
+    with (
+        mock.patch.object(Estimator, "fit", autospec=True, side_effect=Estimator.fit) as fits,
+        mock.patch.object(balancing, "laid_out_for_fitting", wraps=balancing.laid_out_for_fitting) as layouts,
+    ):
+        for run in (Run(spark, awkward, awkward_output), Run(spark, awkward, awkward_output)):
+            for recipe in recipes:
+                models.stored_model(run, recipe)
+    assert (fits.call_count, layouts.call_count) == (3, 1)
+
+
+def test_a_model_is_not_loaded_for_other_settings_data_or_recipes(spark, result, sample, sample_output, awkward):
+    result(models.logistic_model)
+    run = Run(spark, sample, sample_output)
+    resampled = dataclasses.replace(models.LOGISTIC, balancing=Balancing(0, with_replacement=False))
+    assert models.load_model(run, models.LOGISTIC) and not models.load_model(run, resampled)
+    assert not models.load_model(Run(spark, sample, sample_output, test_year=2018), models.LOGISTIC)
+    assert not models.load_model(Run(spark, awkward, sample_output), models.LOGISTIC)
+
+
+def test_loaded_models_predict_and_explain_without_any_fit(result, sample_output):
+    expected = {recipe.name: result(getattr(models, recipe.name)) for recipe in PLAIN_MEMBERS}
+    with mock.patch.object(Estimator, "fit", side_effect=AssertionError("a stored model was fitted again")):
+        reused = result(reuse_saved_models)
+        coefficients = result(explanations.logistic_coefficients)
+        importances = result(explanations.tree_feature_importance)
+        for job in (explanations.top_contributions, explanations.tree_shapley_values, stream_score_flights):
+            result(job)
+    assert np.allclose(reused.fitted_probability, reused.probability, rtol=0, atol=1e-9)
+    for name, predictions in expected.items():
+        found = reused.loc[name].set_index("flight_key").sort_index()[predictions.columns]
+        pd.testing.assert_frame_equal(found, predictions, rtol=0, atol=1e-9)
+    explained = {"coefficients": coefficients.coefficient.to_dict(), "importances": importances.importance.to_dict()}
+    assert report(sample_output, "reuse_saved_models") == explained
+
+
 def test_resampling_is_reported(result, inputs, sample_output):
     result(models.logistic_oversampled)
     on_time, delayed = inputs["train"][0].value_counts().sort_index()
@@ -126,6 +199,20 @@ def test_streamed_scores_equal_the_batch_scores(result):
     pd.testing.assert_frame_equal(result(stream_score_flights), result(models.logistic_model), rtol=0, atol=1e-9)
 
 
+def test_the_scoring_stream_refuses_other_settings_and_reads_only_needed_days(spark, result, sample, sample_output):
+    result(stream_score_flights)
+    with pytest.raises(SettingError, match="test_year"):
+        stream_score_flights(spark, sample, output_dir=sample_output, test_year=2018)
+
+    job = ScoreFlights(Run(spark, sample, sample_output))
+    job.predictions = mock.Mock()
+    days = job.features.selectExpr("string(min(flight_date))", "string(max(flight_date))").first()
+    job.process(job.run.raw("flights").where(f"left(fl_date, 10) IN {tuple(days)}"), 0)
+    scored, _, day_numbers = job.predictions.insert_new.call_args.args
+    (pruning,) = re.findall(r"PartitionFilters: \[day#\d+ IN \((.*)\)\]", plan_of(scored))
+    assert set(map(int, pruning.split(","))) == day_numbers and len(day_numbers) == 2
+
+
 def test_experiment_scores_models_and_votes_and_resumes(spark, result, sample, sample_output):
     names = [recipe.name for recipe in (*PLAIN_MEMBERS, *UNDERSAMPLED_MEMBERS)]
     calls = pd.DataFrame({name: result(getattr(models, name)).prediction for name in names})
@@ -153,6 +240,12 @@ def test_baselines_predict_every_validation_flight_better_than_chance(result, sa
         assert 0 <= report(sample_output, job.__name__)["mean_f05"][model] < 0.5
 
 
+def test_baselines_are_clearly_better_than_chance_on_many_flights(spark, large_sample):
+    predictions = baselines.baseline_models(spark, large_sample).toPandas()
+    for _, rows in predictions.groupby("model"):
+        assert len(rows) > 20_000 and np.mean([area_under_roc(fold) for _, fold in rows.groupby("fold")]) > 0.52
+
+
 def test_coin_calls_half_of_each_class(result, sample):
     flights = stated("split_flights", sample).merge(stated("time_folds", sample), "left").query("cv != 'train'")
     scope = flights.fold.map(lambda fold: "test" if math.isnan(fold) else f"fold_{fold:.0f}")

@@ -1,7 +1,5 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed data."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -11,16 +9,11 @@ from riskframe.catalog import jobs
 from riskframe.operators.joins import attach
 from riskframe.plans.cleaning.flights import training_flights
 from riskframe.plans.cleaning.weather import reduced_weather
+from riskframe.plans.features.assembly import training_features
 from riskframe.plans.run import Run
 from riskframe.sources.parquet import BROADCAST_LIMIT_SETTING
 from riskframe.statements import statement
-from tests.comparing import assert_matches_sql
-
-
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+from tests.comparing import assert_matches_sql, plan_of
 
 
 @pytest.fixture
@@ -74,3 +67,18 @@ def test_jobs_give_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark
     result = jobs()[name](spark, awkward)
     assert not any("Broadcast" in plan for plan in [*plans, plan_of(result)])
     assert_matches_sql(result, statement(name), awkward)
+
+
+def test_features_join_one_table_per_end_and_never_flights_to_flights(spark, awkward, awkward_output, configure, plans):
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    training_features(spark, awkward, output_dir=awkward_output)
+    (plan,) = (plan for plan in plans if "prev_flight_delayed" in plan)
+    joined_on = [re.findall(r"([a-z]\w*)#", keys.replace("_salt#", "")) for keys in re.findall("Left keys.*", plan)]
+    assert sorted(joined_on) == [
+        ["flight_date"],
+        ["flight_date", "dest"],
+        ["flight_date", "origin"],
+        ["origin"],
+        ["predict_utc", "split", "op_carrier"],
+    ]

@@ -1,6 +1,7 @@
 """Stored stages: reuse, recovery from a stop, schema checks and the shared folder."""
 
 import json
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -14,10 +15,10 @@ from riskframe.plans.cleaning.split import prepare_sets
 from riskframe.plans.run import Run
 from riskframe.session import side_by_side
 from riskframe.sources import files
-from riskframe.sources.parquet import read_checked
+from riskframe.sources.parquet import keep, keep_all, read_checked, scratch_tables
 from riskframe.sources.schemas import LONG, STRING, SchemaError, schema_of
 from riskframe.statements import statement
-from tests.awkward import awkward_tables, flight, write_tables
+from tests.awkward import awkward_tables, flight, write_rows, write_tables
 from tests.comparing import assert_matches_sql, stated
 
 IDS = schema_of(id=LONG)
@@ -37,7 +38,7 @@ def test_a_stopped_run_resumes_without_losing_or_doubling_rows(spark, awkward, t
         ("train", counts["train"], False),
         ("test", counts["test"], False),
     ]
-    stored = spark.read.parquet(f"{tmp_path}/flight_weather_merge")
+    stored = spark.read.parquet(f"{tmp_path}/flight_weather_merge").drop("reported_arr_delay")
     assert_matches_sql(stored, statement("flight_weather_merge"), awkward)
     assert all(row.reused for row in prepare_sets(spark, awkward, output_dir=tmp_path).collect())
     assert json.loads((tmp_path / "reports/clean_flights.json").read_text()) == {
@@ -80,6 +81,39 @@ def test_a_stage_is_rebuilt_when_it_is_damaged_or_what_it_depends_on_changes(spa
     assert built(test_year=2020)
 
 
+def test_a_stage_is_rebuilt_when_one_raw_file_is_rewritten_at_the_same_size(spark, tmp_path):
+    table, sizes = tmp_path / "in/flights.parquet", set()
+    for dest in ("CHI", "SJU"):
+        write_rows(table / "part.parquet", "flights", [flight("2019-01-01", 1, "NYC", dest)])
+        sizes.add((table / "part.parquet").stat().st_size)
+        os.utime(table, (0, 0))
+        run = Run(spark, tmp_path / "in", tmp_path / "out")
+        assert run.stage("dests", schema_of(dest=STRING), lambda run=run: run.raw("flights")).first().dest == dest
+    assert len(sizes) == 1
+
+
+def test_a_missing_raw_column_is_an_error_rather_than_an_empty_stage(spark, tmp_path):
+    folder = write_tables(tmp_path, {**awkward_tables(), "flights": [flight("2019-01-01", 1, "NYC", "CHI")]})
+    pq.write_table(pq.read_table(tmp_path / "flights.parquet").drop_columns("cancelled"), tmp_path / "flights.parquet")
+    with pytest.raises(SchemaError, match="cancelled should be double but is missing"):
+        clean_flights(spark, folder, output_dir=tmp_path / "out")
+    assert not (tmp_path / "out/clean_flights").exists()
+
+
+def test_a_stage_removes_its_own_intermediate_tables_and_no_others(spark, tmp_path):
+    def build():
+        return keep(keep_all(ids=earlier)[0], "ids")
+
+    scratch = Path(files.shared_folder(spark).removeprefix("file:"), "riskframe")
+    before = set(scratch.glob("*"))
+    with scratch_tables(spark) as keep_result:
+        earlier = keep(spark.range(3), "earlier")
+        stored = Run(spark, tmp_path, tmp_path / "out").stage("ids", IDS, build)
+        assert [folder.name.partition("-")[0] for folder in set(scratch.glob("*")) - before] == ["earlier"]
+        result = keep_result(earlier, "result")
+    assert len(set(scratch.glob("*")) - before) == 1 and stored.count() == result.count() == 3
+
+
 def test_a_rerun_replaces_year_folders_that_no_longer_have_flights(spark, configure, tmp_path):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for day in ("2018-05-05", "2019-05-05"):

@@ -10,13 +10,9 @@ from riskframe.plans.run import Run
 from riskframe.sources import files
 from riskframe.sources.schemas import DATE, INT, STRING, schema_of
 from riskframe.statements import statement
-from riskframe.streaming.flights import (
-    AircraftStatus,
-    CarrierTrailingDelay,
-    CleanFlights,
-    DailyAirportDelays,
-    stream_clean_flights,
-)
+from riskframe.streaming import table as stream_table
+from riskframe.streaming.flights import AircraftStatus, CarrierTrailingDelay, CleanFlights, DailyAirportDelays
+from riskframe.streaming.job import replay
 from riskframe.streaming.table import StreamTable
 from riskframe.streaming.weather import FlightWeatherMerge
 from tests.awkward import awkward_tables, flight, report, write_rows, write_tables
@@ -49,6 +45,50 @@ def test_table_shows_the_latest_complete_version_and_reads_only_asked_days(spark
     assert len(table.versions(before=1, days={-1}).inputFiles()) == 1
 
 
+def test_a_stop_during_a_merge_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_table, "FOLDERS_PER_MERGE", 2)
+    table = StreamTable(spark, str(tmp_path), schema_of(key=STRING, day=DATE, value=INT), ["key"], date="day")
+    day, expected = date(2021, 1, 1), {}
+    for number in range(5):
+        rows = [("revised", day, number), (f"new {number}", day if number % 3 else None, number)]
+        batch = frame_of(spark, "key string, day date, value int", rows).coalesce(1)
+        if number == 3:
+            with mock.patch.object(files, "write_text", side_effect=OSError), pytest.raises(OSError):
+                table.upsert(batch, number)
+            (tmp_path / "batch=3" / files.COMPLETE_MARKER).write_text('{"period=145": [["merge=3"')
+            assert (tmp_path / "merge=3").exists()
+            assert_same_rows(rows_of(table.read()), expected.values())
+        table.upsert(batch, number)
+        expected |= {row[0]: row for row in rows}
+    assert_same_rows(rows_of(table.read()), expected.values())
+    opened = table.versions(days={(day - date(1970, 1, 1)).days}).inputFiles()
+    assert {path.split("/")[-3] for path in opened} == {"merge=3", "batch=4"}
+
+
+def test_a_batch_lists_and_opens_few_folders_however_many_came_before(spark, tmp_path, monkeypatch):
+    opened, listing, markers = [], mock.Mock(wraps=files.matching), mock.Mock(wraps=files.read_json)
+
+    def read_no_rows(_, folders):
+        opened.append(len(folders))
+        return mock.Mock()
+
+    def write_no_rows(_, rows, folder):
+        (tmp_path / folder / "period=0").mkdir(parents=True)
+
+    # Only the bookkeeping runs, as hundreds of real batches would take minutes.
+    monkeypatch.setattr(StreamTable, "_write", write_no_rows)
+    monkeypatch.setattr(StreamTable, "_read", read_no_rows)
+    monkeypatch.setattr(files, "matching", listing)
+    table = StreamTable(spark, str(tmp_path), schema_of(key=STRING), ["key"])
+    for number in range(256):
+        table.insert_new(mock.Mock(), number, {0})
+    assert max(opened) <= 3 * 7 and not any("batch=*" in call.args[1] for call in listing.call_args_list)
+
+    monkeypatch.setattr(files, "read_json", markers)
+    table.versions()
+    assert opened[-1] == 4 and markers.call_count < 20
+
+
 @pytest.mark.parametrize(
     ("job_type", "last_table"),
     [
@@ -118,13 +158,15 @@ def test_an_inbox_with_one_folder_per_year_keeps_that_column(spark, awkward, tmp
     assert sorted(row.flight_key for row in job.result().collect()) == sorted(expected)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward, tmp_path):
+def test_a_table_of_many_files_is_replayed_where_it_lies_and_a_rerun_copies_nothing(spark, awkward, tmp_path):
     tables = awkward_tables()
     flights = tables.pop("flights")
     for part in range(4):
         write_rows(tmp_path / f"in/flights.parquet/{part}.parquet", "flights", flights[part::4])
-    folder, job_folder = write_tables(tmp_path / "in", tables), tmp_path / "out/stream_clean_flights"
+    folder, stored_files = write_tables(tmp_path / "in", tables), []
     for _ in range(2):
-        stored = stream_clean_flights(spark, folder, output_dir=tmp_path / "out")
+        stored = replay(CleanFlights(Run(spark, folder, tmp_path / "out")), batch_bytes=1)
         assert_matches_sql(stored, statement("stream_clean_flights"), awkward)
-    assert not (job_folder / "inbox").exists() and 1 < len(list(job_folder.glob("flights/batch=*"))) <= 4
+        stored_files.append({path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*.parquet")})
+    assert stored_files[0] == stored_files[1]
+    assert {path.parts[-4:-2] for path in stored_files[0]} == {("flights", f"batch={number}") for number in range(4)}
