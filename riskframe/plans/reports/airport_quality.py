@@ -11,9 +11,9 @@ from riskframe.operators.profiling import null_profile
 from riskframe.operators.selection import greatest_per_key
 from riskframe.plans.cleaning.airports import (
     airport_stations,
-    nearest_stations,
     per_airport_lookup,
     sites,
+    stored_stations,
     tidy_airports,
 )
 from riskframe.plans.cleaning.flights import each_once, only_flown
@@ -66,16 +66,17 @@ def station_null_profile(spark: SparkSession, input_dir: str, **options: Any) ->
 
 
 def station_map(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
-    """List the points of a coverage map: each airport that has a station, and each station that serves one."""
+    """List the points of a coverage map: each airport that has a station, and each station that serves one.
+
+    An airport is known by its ``airport_id``, as its ``code`` may be missing or shared. Tied stations are all listed.
+    """
     run = Run(spark, input_dir, **options)
-    neighbors = run.raw("station_neighbors")
-    primary = nearest_stations(run.raw("airports"), neighbors).where("is_primary")
-    airports = primary.selectExpr(
-        "'airport' AS kind", "iata AS code", "airport_latitude AS latitude", "airport_longitude AS longitude"
-    )
-    serving = neighbors.select("station_id", "lat", "lon").join(sites(run), "station_id", "left_semi")
+    stored_stations(run)
+    served = run.lookup("airport_stations")
+    airports = tidy_airports(run.raw("airports")).join(served, "airport_id", "left_semi")
+    airports = airports.selectExpr("'airport'", "airport_id", "iata", "airport_latitude", "airport_longitude")
+    serving = run.raw("station_neighbors").select("station_id", "lat", "lon").join(served, "station_id", "left_semi")
     # A station repeats its position on every row. Should the rows disagree, the greatest is taken, never a null.
-    stations = greatest_per_key(serving, ["station_id"], ["lat", "lon"]).selectExpr(
-        "'station' AS kind", "station_id AS code", "lat AS latitude", "lon AS longitude"
-    )
-    return airports.unionByName(stations)
+    stations = greatest_per_key(serving, ["station_id"], ["lat", "lon"])
+    points = airports.union(stations.selectExpr("'station'", "NULL", "station_id", "lat", "lon"))
+    return points.toDF("kind", "airport_id", "code", "latitude", "longitude")

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.clock import HOUR, MINUTE
 from riskframe.operators.selection import leaders
 from riskframe.operators.trailing import trailing_sums
 from riskframe.plans.cleaning.flights import cleaned, each_once, is_delayed, only_flown, split_of, training_flights
@@ -14,6 +15,7 @@ from riskframe.plans.features.calendar import travel_days, with_holiday_period
 from riskframe.plans.features.conditions import route
 from riskframe.plans.features.daily_rates import lagged_figures
 from riskframe.plans.features.recent_delays import LAST_DAY
+from riskframe.plans.features.rotations import with_rolled_arrival
 from riskframe.plans.run import Run
 from riskframe.sources.parquet import keep
 
@@ -96,9 +98,33 @@ def delay_breakdowns(spark: SparkSession, input_dir: str, **options: Any) -> Dat
     )
 
 
+def _outcomes_by(run: Run, *keys: str) -> DataFrame:
+    counts = _flown_once(run, *keys).groupBy(*keys).agg(*_counts())
+    outcomes = ("flights - delayed AS on_time", "delayed", "100 * delayed / flights AS delay_percent")
+    return counts.selectExpr(*keys, *outcomes)
+
+
+def daily_network_delays(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
+    """Count the whole network's on-time and delayed flights on each calendar day."""
+    return _outcomes_by(Run(spark, input_dir, **options), "year", "quarter", "month", "day_of_month", "day_of_week")
+
+
+def distance_delays(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
+    """Count on-time and delayed flights at each exact distance within its distance band."""
+    return _outcomes_by(Run(spark, input_dir, **options), "distance_group", "distance")
+
+
 def hourly_arrivals(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:
-    """Count the flights due at each airport in each UTC hour, and how many of them left late."""
-    return cleaned(Run(spark, input_dir, **options)).groupBy("dest", "dest_tz", "sched_arr_utc").agg(*_counts())
+    """Count the flights due at each airport in each UTC hour, and how many of them left late.
+
+    Overnight flights count on the day they land. Flights whose arrival has no UTC time are counted in their
+    airport's row with a null hour, so that all flights are accounted for.
+    """
+    flights = with_rolled_arrival(cleaned(Run(spark, input_dir, **options)))
+    # The minutes matter in zones that are not a whole number of hours from UTC.
+    due = F.unix_seconds("rolled_arr_utc") + F.col("crs_arr_time") % 100 * MINUTE
+    hour = F.timestamp_seconds(due - F.pmod(due, F.lit(HOUR))).alias("hour_utc")
+    return flights.groupBy("dest", "dest_tz", hour).agg(*_counts())
 
 
 def holiday_delay_effect(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

@@ -1,11 +1,10 @@
--- The primary airports and their stations, with coordinates.
+-- The airports that have a station and the stations that serve one, with coordinates.
 -- uses: airport_stations
-SELECT 'airport' AS kind, airport_stations.iata AS code, airport_latitude AS latitude, airport_longitude AS longitude
-FROM airport_stations
-JOIN airports USING (airport_id)
-WHERE is_primary
+SELECT 'airport' AS kind, airport_id, iata AS code, airport_latitude AS latitude, airport_longitude AS longitude
+FROM load_airports
+WHERE airport_id IN (SELECT airport_id FROM airport_stations)
 UNION ALL
-SELECT 'station', station_id, lat, lon
+SELECT 'station', NULL, station_id, lat, lon
 FROM station_neighbors
-WHERE station_id IN (SELECT station_id FROM airport_stations WHERE is_primary)
+WHERE station_id IN (SELECT station_id FROM airport_stations)
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY lat DESC NULLS LAST, lon DESC NULLS LAST) = 1
