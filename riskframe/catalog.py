@@ -22,10 +22,13 @@ def _definitions() -> Iterator[Any]:
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the form ``job(spark, input_dir, **options)``."""
+    """Every function that can be called as ``job(spark, input_dir, **options)``."""
+
+    def without_default(function: Callable[..., Any]) -> list[str]:
+        return [name for name, each in inspect.signature(function).parameters.items() if each.default is each.empty]
+
     functions = filter(inspect.isfunction, _definitions())
-    form = ["spark", "input_dir", "options"]
-    return {job.__name__: job for job in functions if list(inspect.signature(job).parameters) == form}
+    return {job.__name__: job for job in functions if without_default(job) == ["spark", "input_dir", "options"]}
 
 
 def stream_jobs() -> dict[str, type[StreamJob]]:

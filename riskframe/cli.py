@@ -5,18 +5,21 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import datetime
+import functools
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from riskframe import catalog
+from riskframe.plans.reports.ad_hoc import sql_over_stages
 from riskframe.plans.run import ALL_SETTINGS, Run, SettingError, Settings
 from riskframe.session import get_spark
 from riskframe.sources import files
-from riskframe.sources.parquet import write_table
+from riskframe.sources.parquet import scratch_tables, write_table
 from riskframe.sources.schemas import RAW_TABLES, SchemaError
 
 
@@ -45,6 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_run_arguments(run)
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", help="answer an SQL query over the stored stages")
+    sql.add_argument("statement")
+    _add_run_arguments(sql)
+    sql.set_defaults(command=_sql)
+
     stream = commands.add_parser("stream", help="process newly arrived files")
     stream.add_argument("job", choices=catalog.stream_jobs())
     _add_run_arguments(stream)
@@ -75,10 +83,19 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _run_job(job: Callable[..., DataFrame], arguments: argparse.Namespace) -> None:
     run = _checked_run(arguments)
-    job = catalog.jobs()[arguments.job]
-    _present(job(run.spark, run.input_dir, output_dir=run.output_dir, **dataclasses.asdict(run.settings)), arguments)
+    with scratch_tables(run.spark):
+        result = job(run.spark, run.input_dir, output_dir=run.output_dir, **dataclasses.asdict(run.settings))
+        _present(result, arguments)
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    _run_job(catalog.jobs()[arguments.job], arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    _run_job(functools.partial(sql_over_stages, statement=arguments.statement), arguments)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -97,3 +114,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except (SchemaError, SettingError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"riskframe: error: {error}") from error
+    except AnalysisException as error:
+        raise SystemExit(f"riskframe: error: {str(error).strip().splitlines()[0]}") from error

@@ -23,13 +23,22 @@ class Span(NamedTuple):
     nearest: int = 1
 
 
+def _in_blocks(cells: DataFrame, reach: int, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are windows over a ``_block``, in which a cell also sees the ``reach`` seconds before it."""
+    own_block, last_block = (F.floor((F.col("second") + ahead) / (reach * _SPANS_PER_BLOCK)) for ahead in (0, reach))
+    return (
+        cells.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+        .withColumns(dict(columns))
+        .where(F.col("_block") == own_block)
+        .drop("_block")
+    )
+
+
 def trailing_sums(cells: DataFrame, keys: Sequence[str], counts: Sequence[str], spans: Mapping[str, Span]) -> DataFrame:
     """Add ``<span>_<count>``: the sum of each count over each span before the cell's ``second``, 0 if empty.
 
     A window's sum is the difference of two running totals, so its cost does not grow with its length.
     """
-    reach = max(span.farthest for span in spans.values())
-    own_block, last_block = (F.floor((F.col("second") + ahead) / (reach * _SPANS_PER_BLOCK)) for ahead in (0, reach))
     in_block = Window.partitionBy(*keys, "_block").orderBy("second")
 
     def total_until(count: str, seconds_before: int) -> Column:
@@ -41,12 +50,13 @@ def trailing_sums(cells: DataFrame, keys: Sequence[str], counts: Sequence[str],
         for name, span in spans.items()
         for count in counts
     }
-    return (
-        cells.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns(sums)
-        .where(F.col("_block") == own_block)
-        .drop("_block")
-    )
+    return _in_blocks(cells, max(span.farthest for span in spans.values()), sums)
+
+
+def trailing_max(cells: DataFrame, keys: Sequence[str], value: Column, span: Span, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` in the span before the cell's ``second``, null if it is empty."""
+    in_span = Window.partitionBy(*keys, "_block").orderBy("second").rangeBetween(-span.farthest, -span.nearest)
+    return _in_blocks(cells, span.farthest, {name: F.max(value).over(in_span)})
 
 
 def trailing_rates(

@@ -43,3 +43,11 @@ def test_a_stream_catches_up_and_stops(spark, awkward, tmp_path):
     folders = ["--input", awkward, "--output", str(tmp_path), "--inbox", f"{tmp_path}/inbox"]
     cli.main(["stream", "stream_clean_flights", *folders, "--save-to", f"{tmp_path}/flights"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/flights"), statement("stream_clean_flights"), awkward)
+
+
+def test_sql_is_answered_from_the_stages(awkward, awkward_output, capsys):
+    folders = ["--input", awkward, "--output", awkward_output]
+    cli.main(["sql", "SELECT tz_timezone FROM airport_stations WHERE iata = 'SJU';", *folders])
+    assert "America/Puerto_Rico" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no_such_stage"):
+        cli.main(["sql", "SELECT * FROM no_such_stage", *folders])
