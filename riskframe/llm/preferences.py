@@ -67,27 +67,29 @@ def format_preferences(
     parts in order gives its whole prompt and completions, and a mask refers to the text in its own row.
 
     A null text is empty and a null role is the template's ``missing_role``. Repeated rows count once, and turns with
-    the same number are ordered by role and text. A row without an id or a number belongs nowhere and is left out.
+    the same number are ordered by a hash. A row without an id or a number belongs nowhere and is left out.
     Equal conversations are all prompt; one without a partner is all completion. In both cases a mask is empty, which
     marks a pair with nothing to compare. Other columns are ignored, and no rows give no rows.
     """
-
-    def turns_of(table: DataFrame, side: str) -> DataFrame:
-        number = F.col("turn").cast("long")
-        role = F.coalesce("role", F.lit(template.missing_role)).alias("role")
-        said = F.struct(role, F.coalesce("text", F.lit("")).alias("text")).alias("said")
-        part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
-        placed = table.select(F.col(id_column).alias("id"), part, F.struct(number.alias("number"), said).alias(side))
-        return placed.dropna(subset=["id", "part"])
-
-    turns = turns_of(chosen, "chosen").unionByName(turns_of(rejected, "rejected"), allowMissingColumns=True)
-    parts = turns.groupBy("id", "part").agg(*(F.sort_array(F.collect_set(side))["said"].alias(side) for side in SIDES))
+    role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
+    number, digest = F.col("turn").cast("long"), F.xxhash64(role, text)
+
+    def gathered(content: Column) -> DataFrame:
+        """For each id and part, the ``content`` of both sides' turns in order."""
+        place = (F.col(id_column).alias("id"), F.call_function("div", number, F.lit(turns_per_part)).alias("part"))
+        turn = F.struct(number.alias("number"), digest.alias("digest"), content.alias("content"))
+        one, other = chosen.select(*place, turn.alias("chosen")), rejected.select(*place, turn.alias("rejected"))
+        turns = one.unionByName(other, allowMissingColumns=True).dropna(subset=["id", "part"]).groupBy("id", "part")
+        return turns.agg(*(F.sort_array(F.collect_set(side))["content"].alias(side) for side in SIDES))
+
+    parts = gathered(F.struct(role.alias("role"), text.alias("text")))
     agreeing = F.concat(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), F.array(F.lit(False)))
     parts = parts.withColumn("alike", F.array_position(agreeing, False).cast("int") - 1)
 
-    # Only numbers travel to find the first part that differs; the texts stay where they were gathered.
-    forks = parts.where("chosen != rejected").groupBy("id").agg(F.min("part").alias("fork"))
-    past_fork = parts.select("id", "part").join(forks, "id").where("part > fork").drop("fork")
+    # The first part that differs is found on digests, so that the texts are shuffled only once.
+    outline = gathered(digest)
+    forks = outline.where("chosen != rejected").groupBy("id").agg(F.min("part").alias("fork"))
+    past_fork = outline.select("id", "part").join(forks, "id").where("part > fork").drop("fork")
     parts = parts.join(past_fork.withColumn("none_alike", F.lit(0)), ["id", "part"], "left")
     parts = parts.withColumn("prompt_turns", F.coalesce("none_alike", "alike"))
 

@@ -69,8 +69,12 @@ def test_random_pairs_fork_at_their_first_difference_whatever_the_part_size(spar
 def test_awkward_turns_have_defined_results(spark):
     long = "x" * 2_000_000
     both = [(1, 0, None, None), (2, 0, "user", long), (None, 0, "user", "lost"), (2, None, "user", "lost")]
-    chosen = [*both, *both, (2, 5, "bot", "b"), (2, 5, "bot", "a"), (3, -1, "bot", "alone")]
-    assert formatted(spark, chosen, [*both, (2, 9, "bot", "a")]) == {
+    tied = [(4, 0, "user", "a"), (4, 0, "user", "b")]
+    chosen = [*both, *both, *tied, (2, 5, "bot", "a"), (2, 6, "bot", "b"), (3, -1, "bot", "alone")]
+    pairs = formatted(spark, chosen, [*both, *reversed(tied), (2, 9, "bot", "a")])
+    prompt, *completions = pairs.pop(4)
+    assert sorted(prompt.split("|")) == ["", "<user>a$", "<user>b$"] and not any(completions)
+    assert pairs == {
         1: ("<?>$|", "", "", [], []),
         2: (f"<user>{long}$|<bot>a$|", "<bot>b$|", "", ["b$"], []),
         3: ("", "<bot>alone$|", "", ["alone$"], []),
