@@ -26,10 +26,10 @@ def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every linked node that is not a root itself.
 
-    Each node takes its smallest neighbour as its parent. In a round, the link to the parent moves up to the
+    Each node takes its smallest neighbour as its parent. In a step, the link to the parent moves up to the
     grandparent, and every other link moves to the parents of its ends (Liu and Tarjan, 2019), until only stars
-    are left. Links never grow in number, a chain takes a logarithmic number of rounds, and a node's neighbours
-    are never gathered. The tables of the rounds belong to the caller's scratch space.
+    are left. Links never grow in number, a chain takes a logarithmic number of steps, and a node's neighbours
+    are never gathered. The tables of the steps belong to the caller's scratch space.
     """
     edges = _downward(links, F.col(left), F.col(right))
     while True:

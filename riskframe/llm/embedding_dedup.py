@@ -2,7 +2,7 @@
 
 Each tree splits the vectors again and again along random directions. Vectors close to a cut go to both sides, so that
 close pairs are seldom parted, and a pair that one tree parts is kept together by another. Only vectors that share a
-leaf are compared. The trees grow in rounds of several levels, as long as a node is too large and still shrinks.
+leaf are compared. The trees grow in steps of several levels, as long as a node is too large and still shrinks.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from riskframe.llm.tiles import in_tiles
 from riskframe.sources.parquet import keep
 
 _HEIGHTS = "id long, tree int, node long, size long, heights array<float>"
-_LEVELS_PER_ROUND = 6
+_LEVELS_PER_STEP = 6
 
-# A cut must leave at most this share of a node's comparisons, and a round this share of a node's vectors.
+# A cut must leave at most this share of a node's comparisons, and a step this share of a node's vectors.
 _WORTHWHILE = 0.9
 
 
@@ -65,15 +65,15 @@ def _groups(rows: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
 
 
 def _project(batches: Batches, seed: int, depth: int) -> Iterator[Columns]:
-    """Each vector's heights along its tree's Gaussian directions for the levels of this round."""
+    """Each vector's heights along its tree's Gaussian directions for the levels of this step."""
     for batch in batches:
         kinds = np.column_stack([batch["tree"].to_numpy(), pc.list_value_length(batch["vector"]).to_numpy()])
-        heights = np.empty((len(batch), _LEVELS_PER_ROUND), np.float32)
+        heights = np.empty((len(batch), _LEVELS_PER_STEP), np.float32)
         for tree, dimension in np.unique(kinds, axis=0):
             alike = (kinds == (tree, dimension)).all(axis=1)
-            directions = np.random.default_rng([seed, tree, depth]).normal(size=(dimension, _LEVELS_PER_ROUND))
+            directions = np.random.default_rng([seed, tree, depth]).normal(size=(dimension, _LEVELS_PER_STEP))
             heights[alike] = _unit_rows(batch["vector"].filter(alike)) @ directions
-        listed = as_lists(heights.ravel(), np.full(len(batch), _LEVELS_PER_ROUND))
+        listed = as_lists(heights.ravel(), np.full(len(batch), _LEVELS_PER_STEP))
         yield batch["id"], batch["tree"], batch["node"], batch["size"], listed
 
 
@@ -82,7 +82,7 @@ def _choose_cuts(samples: pa.RecordBatch, margin: float, leaf_rows: int) -> Iter
     nodes, subtrees = [], []
     for sample in _groups(samples, "node"):
         scale = sample["size"][0].as_py() / len(sample)
-        cuts = np.full(2**_LEVELS_PER_ROUND, np.inf)
+        cuts = np.full(2**_LEVELS_PER_STEP, np.inf)
         pending = [(1, sample["heights"].flatten().to_numpy().reshape(len(sample), -1))]
         while pending:
             branch, heights = pending.pop()
@@ -104,7 +104,7 @@ def _choose_cuts(samples: pa.RecordBatch, margin: float, leaf_rows: int) -> Iter
 def _descend(members: DataFrame, margin: float) -> DataFrame:
     """Send each vector down its node's subtree, both ways where it is within ``margin`` of a cut."""
     members, branch = members.withColumn("branch", F.lit(1)), F.col("branch")
-    for level in range(_LEVELS_PER_ROUND):
+    for level in range(_LEVELS_PER_STEP):
         above_cut = F.col("heights")[level] - F.col("cuts")[branch]
         lowest, highest = (2 * branch + (above_cut > bound).cast("int") for bound in (margin, -margin))
         members = members.withColumn("branch", F.explode(F.sequence(lowest, highest)))
@@ -133,8 +133,8 @@ def _leaves(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
         heights = keep(map_batches(splitting, project, _HEIGHTS), "heights")
         sample = heights.where(F.pmod(F.xxhash64("id", "node"), "size") < forest.sample_rows).drop("id", "tree")
         cuts = map_groups(sample, "node", choose_cuts, "node long, cuts array<double>")
-        routed = heights.join(broadcast_if_few(cuts, count * 2**_LEVELS_PER_ROUND), "node", "left")
-        uncut = F.array_repeat(F.lit(np.inf), 2**_LEVELS_PER_ROUND)
+        routed = heights.join(broadcast_if_few(cuts, count * 2**_LEVELS_PER_STEP), "node", "left")
+        uncut = F.array_repeat(F.lit(np.inf), 2**_LEVELS_PER_STEP)
         members = keep(_descend(routed.withColumn("cuts", F.coalesce("cuts", uncut)), margin), "members")
 
 
@@ -210,11 +210,11 @@ def near_duplicate_vectors(
         linked = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = linked.join(connected_components(found, "node", "reached"), "node", "left")
 
-        verdicts = points.withColumnRenamed("id", "node").join(linked, "node", "left")
-        verdicts = verdicts.selectExpr(
+        outcomes = points.withColumnRenamed("id", "node").join(linked, "node", "left")
+        outcomes = outcomes.selectExpr(
             "group", "vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS component_id"
         )
-        judged = rows.where("usable").join(verdicts, ["group", "vector"]).select("id", "n_links", "component_id")
+        judged = rows.where("usable").join(outcomes, ["group", "vector"]).select("id", "n_links", "component_id")
         judged = judged.union(rows.where("NOT usable").selectExpr("id", "0L", "id"))
         result = judged.withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", id_column)
         return keep_result(result, "near_duplicate_vectors")

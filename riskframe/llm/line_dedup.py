@@ -93,11 +93,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
         return pairs
 
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts = []
+        answers = []
         for lines in zip(ones, others, strict=True):
             one, other = (set(line.as_py().lower().split()) for line in lines)
-            verdicts.append(len(one & other) * threshold.denominator >= len(one | other) * threshold.numerator)
-        return pa.array(verdicts, pa.bool_())
+            answers.append(len(one & other) * threshold.denominator >= len(one | other) * threshold.numerator)
+        return pa.array(answers, pa.bool_())
 
     places = pairs.select(*PLACE).union(pairs.select("earlier_doc", "earlier_spot"))
     wanted = places.selectExpr(*PLACE, _DIGEST).groupBy(*KEY).agg(F.collect_set("spot").alias("spots"))

@@ -1,7 +1,7 @@
 """An exact set-similarity self-join by prefix, positional and length filters (Xiao, Wang, Lin and Yu, 2008).
 
 It answers one question for each set: is there an earlier set with a high enough Jaccard similarity? One match settles
-that, so the pairs within a large group of similar sets are never listed. Each round tries a limited number of
+that, so the pairs within a large group of similar sets are never listed. Each pass tries a limited number of
 candidates per set, and only sets that have neither found a match nor run out of candidates go on, with a wider reach.
 
 Filters alone leave many chance candidates. A bitmap of each set's token parities (Sandes, Teodoro and Melo, 2020)
