@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from riskframe.llm.batches import Batches, Columns, map_batches, owners, ranges, run_lengths, text_chunks
 from riskframe.llm.set_join import PLACE, SET_COLUMNS, describe_sets, later_matches
 from riskframe.llm.tables import KEY, broadcast_if_few, document_key, scratch_space, with_key
-from riskframe.llm.text import hash_words, text_of
+from riskframe.llm.text import hash_words, or_empty
 from riskframe.sources.parquet import keep
 
 # Words are counted in this many hashed counters, which bounds the table that gives their order. Any order that all
 # tasks agree on gives the same result; the closer it is to the true rarity, the fewer candidates there are.
 RARITY_COUNTERS = 1 << 20
 
+_COUNTERS_PER_ROW = 16
 _LEVELS_PER_DOUBLING = 4
 _CHUNK_BYTES = 1 << 18
 
@@ -36,20 +37,22 @@ def _counter_of(hashes: np.ndarray) -> np.ndarray:
 
 def _frequency_levels(texts: DataFrame) -> np.ndarray:
     """For each counter, how often its words occur in the whole corpus, on a logarithmic scale and rounded up."""
+    shape = (RARITY_COUNTERS // _COUNTERS_PER_ROW, _COUNTERS_PER_ROW)
+    names = [f"uses_{column}" for column in range(_COUNTERS_PER_ROW)]
 
     def count(batches: Batches) -> Iterator[Columns]:
-        counters = np.zeros(RARITY_COUNTERS, np.int64)
+        table = np.zeros(shape, np.int64)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             hashes, _ = hash_words(pc.ascii_lower(chunk["text"]))
-            np.add.at(counters, _counter_of(hashes), 1)
-        used = np.flatnonzero(counters)
-        yield used, counters[used]
+            np.add.at(table.reshape(-1), _counter_of(hashes), 1)
+        used = np.flatnonzero(table.any(axis=1))
+        yield used, *table[used].T
 
-    counts = map_batches(texts.select("text"), count, "counter int, uses long").groupBy("counter")
-    found = counts.agg(F.ceil(_LEVELS_PER_DOUBLING * F.log2(F.sum("uses"))).cast("short").alias("level")).toArrow()
-    levels = np.zeros(RARITY_COUNTERS, np.uint8)
-    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
-    return levels
+    counts = map_batches(texts.select("text"), count, ", ".join(f"{name} long" for name in ("row", *names)))
+    rows, *sums = counts.groupBy("row").sum(*names).toArrow().columns
+    totals = np.zeros(shape)
+    totals[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
+    return np.ceil(_LEVELS_PER_DOUBLING * np.log2(np.maximum(totals, 1))).astype(np.uint8).reshape(-1)
 
 
 def _rarest_first(hashes: np.ndarray, levels: np.ndarray, line: np.ndarray) -> np.ndarray:
@@ -130,7 +133,7 @@ def remove_repeated_lines(
     exact = Fraction(threshold).limit_denominator(10_000)
     if not 0 < exact <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts = documents.select(*document_key(id_column, text_column), text_of(text_column).alias("text"))
+    texts = documents.select(*document_key(id_column, text_column), or_empty(text_column).alias("text"))
     with scratch_space(documents.sparkSession) as keep_result:
         sets = keep(_distinct_sets(texts, exact, slice_rows), "line_sets")
         matches = later_matches(sets, exact, functools.partial(_verified, texts=texts, threshold=exact), slice_rows)
@@ -144,7 +147,7 @@ def remove_repeated_lines(
     return (
         with_key(documents, id_column, text_column)
         .join(kept, KEY, "left")
-        .withColumns({"lines": F.split(text_of(text), "\n"), "kept": F.coalesce("kept", F.array().cast("array<int>"))})
+        .withColumns({"lines": F.split(or_empty(text), "\n"), "kept": F.coalesce("kept", F.array().cast("array<int>"))})
         .withColumns({"blank": F.array_compact(blank), "lines_kept": F.size("kept")})
         .withColumn("lines_removed", F.size(lines) - F.size("blank") - F.col("lines_kept"))
         .select(F.col("row").withField(text_column, shortened).alias("row"), "lines_kept", "lines_removed")

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.text import text_of
+from riskframe.llm.text import or_empty
 from riskframe.sources.parquet import Keep, keep, scratch_tables
 
 BROADCAST_ROWS_SETTING = "spark.riskframe.maxBroadcastRows"
@@ -49,7 +49,7 @@ def document_key(id_column: str, text_column: str) -> list[Column]:
     Rows with the same id and text have the same key. Rows that share an id, or have none, are told apart by their
     text; those without an id come after all ids below 2**62.
     """
-    text = text_of(text_column)
+    text = or_empty(text_column)
     stand_in = F.shiftrightunsigned(F.xxhash64(text), 2) + (1 << 62)
     return [
         F.coalesce(F.col(id_column).cast("long"), stand_in).alias("doc"),

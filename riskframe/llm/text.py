@@ -18,9 +18,14 @@ _LANE_BYTES = 8
 _LANE_MASKS = np.array([(1 << 8 * length) - 1 for length in range(_LANE_BYTES + 1)], np.uint64)
 
 
+def or_empty(column: str | Column) -> Column:
+    """A text column that is never null, for code that only looks at its bytes."""
+    return F.coalesce(column, F.lit(""))
+
+
 def text_of(column: str | Column) -> Column:
     """A text column that is never null and always valid UTF-8."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
+    return or_empty(F.make_valid_utf8(column))
 
 
 class Words(NamedTuple):

@@ -96,6 +96,13 @@ def test_very_long_lines_are_compared_whole_and_lengths_follow(spark):
     assert_same_rows(rows_of(kept), [rows[0], (2, "é", 1), rows[2]])
 
 
+def test_texts_need_not_be_valid_unicode(spark):
+    # The first line of both texts is corrupted on purpose.
+    documents = spark.sql("VALUES (1, string(x'61FF')), (2, string(x'61FF0A62')) AS documents(doc_id, text)")
+    kept = drop_repeated_lines(documents).selectExpr("doc_id", "hex(text)")
+    assert_same_rows(rows_of(kept), [(1, "61FF"), (2, "62")])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]], ids=["no rows", "no words"])
 def test_nothing_to_compare_changes_nothing(spark, rows):
     assert_same_rows(shortened(spark, rows), [(*row, 0, 0) for row in rows])
