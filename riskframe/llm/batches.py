@@ -8,6 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,6 +55,20 @@ def as_lists(values: Any, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), values)
 
 
+def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Adjoining runs of fixed-size values as a column of their bytes."""
+    buffers = (offsets(lengths) * values.itemsize, values.view(np.uint8))
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *map(pa.py_buffer, buffers)])
+
+
+def values_of(binaries: pa.Array, dtype: DTypeLike) -> np.ndarray:
+    """The values in a column made by :func:`as_binaries`, one run after the other."""
+    binaries = binaries.cast(pa.large_binary())
+    _, borders, data = binaries.buffers()
+    borders = np.frombuffer(borders, np.int64, len(binaries) + 1, 8 * binaries.offset)
+    return np.frombuffer(data, np.uint8)[borders[0] : borders[-1]].view(dtype)
+
+
 def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column holds at most ``limit`` bytes, or one longer text."""
     for batch in batches:

@@ -6,11 +6,15 @@ candidates per set, and only sets that have neither found a match nor run out of
 
 Filters alone leave many chance candidates. A bitmap of each set's token parities (Sandes, Teodoro and Melo, 2020)
 rules out nearly all of them, and never a true match, before any text is fetched.
+
+A set has one entry for each token of its prefix, so there are many more entries than sets, and each is tiny. The first
+pass, which moves them all, shuffles them in blocks; only the few that later passes need become rows of their own.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 
@@ -20,9 +24,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import Columns, as_lists, map_groups, offsets, owners, portions, ranges, run_lengths
+from riskframe.llm.batches import (
+    Batches,
+    Columns,
+    as_binaries,
+    as_lists,
+    map_batches,
+    map_groups,
+    offsets,
+    owners,
+    portions,
+    ranges,
+    run_lengths,
+    values_of,
+)
 from riskframe.llm.tables import broadcast_if_few, keep_counted
-from riskframe.llm.tiles import with_slice_count
+from riskframe.llm.text import scrambled
+from riskframe.llm.tiles import crowded_buckets, with_slice_count
 from riskframe.sources.parquet import keep
 
 # Two longs that name a set and say which of two sets is the earlier.
@@ -31,13 +49,28 @@ SET_COLUMNS = "set_hash long, size int, prefix array<int>, rare_tokens int, bitm
 
 _CANDIDATES = "doc long, spot long, distance long, earlier_doc long, earlier_spot long, unfinished boolean"
 _REACH_GROWTH = 64
-_PAIRS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 16
+
+# Tiles are dealt into bundles, and a block holds some entries of one bundle.
+_ENTRY = np.dtype([("doc", "i8"), ("spot", "i8"), ("tile", "i4"), ("size", "i4"), ("position", "i4"), ("cut", "?")])
+_BLOCKS = "bundle long, entries binary, bitmaps binary"
+_BLOCK_BYTES = 1 << 11
+_BUNDLE_BYTES = 1 << 22
+_FEWEST_BUNDLES = 1 << 12
+_BATCHES_AT_ONCE = 4
+
+# The first pass looks up a token's number of slices in this many hashed slots, which bounds the table that tasks hold.
+_SLOTS = 1 << 20
 
 
 def _ceil_times(values: np.ndarray, factor: Fraction) -> np.ndarray:
     return -(-values * factor.numerator // factor.denominator)
 
 
+def _bitmap_widths(sizes: np.ndarray) -> np.ndarray:
+    return 1 << np.ceil(np.log2(np.ceil(sizes / 64))).astype(np.int64)
+
+
 def describe_sets(tokens: np.ndarray, is_rare: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Columns:
     """The ``SET_COLUMNS`` of non-empty sets, given as adjoining runs of 64-bit token hashes, rarest first.
 
@@ -47,14 +80,13 @@ def describe_sets(tokens: np.ndarray, is_rare: np.ndarray, sizes: np.ndarray, th
     starts, prefix_sizes = offsets(sizes)[:-1], sizes - _ceil_times(sizes, threshold) + 1
     prefixes = as_lists((tokens[ranges(starts, prefix_sizes)] >> 32).astype(np.int32), prefix_sizes)
 
-    widths = 1 << np.ceil(np.log2(np.ceil(sizes / 64))).astype(np.int64)
+    widths = _bitmap_widths(sizes)
     borders = offsets(widths)
     bits = (tokens.view(np.int64) & np.repeat(64 * widths - 1, sizes)) + np.repeat(64 * borders[:-1], sizes)
     words = np.zeros(borders[-1], np.int64)
     np.bitwise_xor.at(words, bits >> 6, 1 << (bits & 63))
-    bitmaps = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *map(pa.py_buffer, (8 * borders, words))])
     rare_tokens = np.add.reduceat(is_rare, starts, dtype=np.int32)
-    return np.add.reduceat(tokens, starts).view(np.int64), sizes, prefixes, rare_tokens, bitmaps
+    return np.add.reduceat(tokens, starts).view(np.int64), sizes, prefixes, rare_tokens, as_binaries(words, widths)
 
 
 class _Bitmaps:
@@ -63,7 +95,7 @@ class _Bitmaps:
     def __init__(self, bitmaps: pa.Array) -> None:
         self._widths = pc.binary_length(bitmaps).to_numpy().astype(np.int64) // 8
         self._starts = offsets(self._widths)[:-1]
-        self._words = np.frombuffer(b"".join(bitmaps.to_numpy(zero_copy_only=False)), np.uint64)
+        self._words = values_of(bitmaps, np.uint64)
         self._folded = np.bitwise_xor.reduceat(self._words, self._starts)
 
     def rough_distance(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -84,9 +116,9 @@ class _Bitmaps:
 
 def _candidates(rows: pa.RecordBatch, threshold: Fraction, reach: int) -> Iterator[Columns]:
     """For each asking row, the ``reach`` most promising of the earlier rows in its tile that pass all filters."""
-    order = ("tile", "size", *PLACE)
-    rows = rows.take(np.lexsort([rows[name].to_numpy() for name in reversed(order)]))
-    tile, size, doc, spot, position = (rows[name].to_numpy().astype(np.int64) for name in (*order, "position"))
+    rows = rows.take(np.argsort(rows["tile"].to_numpy().astype(np.int64) << 32 | rows["size"].to_numpy()))
+    names = ("tile", "size", *PLACE, "position")
+    tile, size, doc, spot, position = (rows[name].to_numpy().astype(np.int64) for name in names)
     bitmaps, remaining, overlap_share = _Bitmaps(rows["bitmap"]), size - position, threshold / (1 + threshold)
 
     # The length filter, and the positional filter on the asking side, leave a range of rows.
@@ -94,10 +126,12 @@ def _candidates(rows: pa.RecordBatch, threshold: Fraction, reach: int) -> Iterat
     largest = remaining * overlap_share.denominator // overlap_share.numerator - size
     first = np.searchsorted(base + size, base + _ceil_times(size, threshold))
     in_range = np.searchsorted(base + size, base + largest, "right") - first
+    # Two similar sets differ in at most the sum of their slacks, which is the cheapest test and so comes first.
+    slack = np.minimum(_ceil_times(size, 1 - 2 * overlap_share), 64).astype(np.uint8)
 
-    def surviving(asking: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        # Going backwards and wrapping around tries earlier sets of the same size first.
-        other = first[asking] + (asking - first[asking] - steps) % in_range[asking]
+    def surviving(asking: np.ndarray, other: np.ndarray) -> np.ndarray:
+        near = np.flatnonzero(bitmaps.rough_distance(asking, other) <= slack[asking] + slack[other])
+        asking, other = asking[near], other[near]
         both = size[asking] + size[other]
         needed = _ceil_times(both, overlap_share)
         passed = (remaining[other] >= needed) & (bitmaps.rough_distance(asking, other) <= both - 2 * needed)
@@ -112,7 +146,8 @@ def _candidates(rows: pa.RecordBatch, threshold: Fraction, reach: int) -> Iterat
     while len(active := active[(in_range[active] > tried) & (counts[active] <= reach)]):
         steps = np.minimum(in_range[active] - tried, stride)
         for part in portions(steps * (1 + size[active] // 256), _PAIRS_AT_ONCE):
-            found.append(surviving(np.repeat(active[part], steps[part]), ranges(tried, steps[part])))
+            others = ranges(first[active[part]] + tried, steps[part])
+            found.append(surviving(np.repeat(active[part], steps[part]), others))
             np.add.at(counts, found[-1][0], 1)
         tried, stride = tried + stride, 2 * stride
 
@@ -121,6 +156,70 @@ def _candidates(rows: pa.RecordBatch, threshold: Fraction, reach: int) -> Iterat
     yield doc[asking], spot[asking], distance, doc[other], spot[other], counts[asking] > reach
 
 
+def _entry_blocks(batches: Batches, slots: pa.Table, bundles: int) -> Iterator[Columns]:
+    """The entries of some sets, each in one slice of its token, and marked as ``cut`` if there are other slices."""
+    slices_of_slot = np.ones(_SLOTS, np.uint32)
+    slices_of_slot[slots["slot"].to_numpy()] = slots["slices"].to_numpy()
+    for sets in map(pa.concat_batches, itertools.batched(batches, _BATCHES_AT_ONCE)):
+        doc, spot, size = (sets[name].to_numpy() for name in (*PLACE, "size"))
+        words, widths = values_of(sets["bitmap"], np.uint64), _bitmap_widths(size)
+        first_words, prefix_sizes = offsets(widths), pc.list_value_length(sets["prefix"]).to_numpy()
+        tile, owner, position = np.array(sets["prefix"].flatten()), owners(prefix_sizes), ranges(0, prefix_sizes)
+
+        slices = slices_of_slot.take(tile & (_SLOTS - 1))
+        cut = slices > 1
+        draws = scrambled(scrambled(doc[owner[cut]].view(np.uint64)) + (spot[owner[cut]] ^ tile[cut]).view(np.uint64))
+        tile[cut] ^= scrambled(draws % slices[cut]).astype(np.int32)
+
+        bundle = tile.view(np.uint32) % bundles
+        order = np.argsort(bundle)
+        weights = (_ENTRY.itemsize + words.itemsize * widths)[owner[order]]
+        for part in portions(weights, _BUNDLE_BYTES):
+            chosen, of = order[part], owner[order[part]]
+            fields = [doc[of], spot[of], tile[chosen], size[of], position[chosen], cut[chosen]]
+            lengths = run_lengths(bundle[chosen] + offsets(weights[part])[:-1] // _BLOCK_BYTES)
+            starts = offsets(lengths)[:-1]
+            yield (
+                bundle[chosen[starts]].astype(np.int64),
+                as_binaries(np.asarray(np.rec.fromarrays(fields, _ENTRY)), lengths),
+                as_binaries(words[ranges(first_words[of], widths[of])], np.add.reduceat(widths[of], starts)),
+            )
+
+
+def _search_blocks(blocks: pa.RecordBatch, threshold: Fraction) -> Iterator[Columns]:
+    """One candidate for each entry of some whole bundles. Those that met only a slice of a token are unfinished."""
+    per_bundle = run_lengths(blocks["bundle"].to_numpy())
+    borders = offsets(per_bundle)
+    for part in portions(per_bundle, _BUNDLE_BYTES // _BLOCK_BYTES):
+        some = blocks[borders[part.start] : borders[part.stop]]
+        entries = values_of(some["entries"], _ENTRY)
+        columns = {name: entries[name].copy() for name in _ENTRY.names}
+        bitmaps = as_binaries(values_of(some["bitmaps"], np.uint64), _bitmap_widths(columns["size"]))
+        rows = pa.record_batch({**columns, "bitmap": bitmaps, "asks": np.ones(len(entries), bool)})
+        yield from _candidates(rows, threshold, reach=1)
+        cut = rows.filter(rows["cut"])
+        unknown = pa.nulls(len(cut), pa.int64())
+        yield cut["doc"], cut["spot"], unknown, unknown, unknown, cut["cut"]
+
+
+def _first_pass(sets: DataFrame, crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that the entries of all sets find in their own slices."""
+    slot = F.col("token").bitwiseAND(_SLOTS - 1).alias("slot")
+    slots = crowded.groupBy(slot).agg(F.max("slices").alias("slices")).toArrow()
+    weight = (F.col("size") * float(1 - threshold) + 1) * (F.length("bitmap") + _ENTRY.itemsize)
+    bundles = max(_FEWEST_BUNDLES, int(sets.agg(F.sum(weight)).first()[0] or 0) // _BUNDLE_BYTES)
+    pack = functools.partial(_entry_blocks, slots=slots, bundles=bundles)
+    blocks = map_batches(sets.drop("rare_tokens"), pack, _BLOCKS)
+    return map_groups(blocks, "bundle", functools.partial(_search_blocks, threshold=threshold), _CANDIDATES)
+
+
+def _entries(sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One row for each prefix token of the sets, with its ``slice`` among the token's ``slices``."""
+    entries = sets.select(*PLACE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
+    entries = entries.join(crowded, "token", "left").fillna({"slices": 1})
+    return entries.withColumn("slice", F.pmod(F.hash("token", *PLACE), "slices"))
+
+
 def _wider_tiles(entries: DataFrame, asking: DataFrame, threshold: Fraction, reach: int, slice_rows: int) -> DataFrame:
     """Tiles in which each ``asking`` entry meets ``reach`` slices of its token, in lanes of bounded size."""
     step = F.explode(F.sequence(F.lit(0), F.least("slices", F.lit(reach)).cast("int") - 1))
@@ -137,6 +236,15 @@ def _wider_tiles(entries: DataFrame, asking: DataFrame, threshold: Fraction, rea
     return visits.unionByName(hosts.withColumn("asks", F.lit(False)), allowMissingColumns=True)
 
 
+def _wider_pass(entries: DataFrame, asking: DataFrame, threshold: Fraction, reach: int, slice_rows: int) -> DataFrame:
+    """The candidates that the ``asking`` entries find within ``reach``. Those with more slices are unfinished."""
+    tiles = _wider_tiles(entries, asking, threshold, reach, slice_rows)
+    tiles = tiles.select("tile", *PLACE, "size", "position", "bitmap", "asks")
+    found = map_groups(tiles, "tile", functools.partial(_candidates, threshold=threshold, reach=reach), _CANDIDATES)
+    out_of_reach = asking.where(F.col("slices") > reach).select(*PLACE, F.lit(True).alias("unfinished"))
+    return found.unionByName(out_of_reach, allowMissingColumns=True)
+
+
 def later_matches(
     sets: DataFrame, threshold: Fraction, verify: Callable[[DataFrame], DataFrame], slice_rows: int
 ) -> DataFrame:
@@ -146,21 +254,14 @@ def later_matches(
     threshold. The sets that have a token in their prefix are cut into slices of about ``slice_rows``. The tables behind
     the result belong to the caller's scratch space.
     """
-    entries = sets.select(*PLACE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
     common = sets.select(F.explode(F.slice("prefix", F.col("rare_tokens") + 1, F.size("prefix"))).alias("token"))
-    entries = with_slice_count(entries, "token", slice_rows, counted=common)
-    entries = entries.withColumn("slice", F.pmod(F.hash("token", *PLACE), "slices"))
-    asking, reach, matches = entries, 1, []
-    tiles = entries.withColumns({"tile": F.hash("token", "slice"), "asks": F.lit(True)})
+    crowded = crowded_buckets(common, "token", slice_rows)
+    found, reach, matches = _first_pass(sets, crowded, threshold), 1, []
 
     while True:
-        search = functools.partial(_candidates, threshold=threshold, reach=reach)
-        tiles = tiles.select("tile", *PLACE, "size", "position", "bitmap", "asks")
-        found = map_groups(tiles, "tile", search, _CANDIDATES)
-        out_of_reach = asking.where(F.col("slices") > reach).select(*PLACE, F.lit(True).alias("unfinished"))
         partner = F.when(F.col("distance").isNotNull(), F.struct("distance", "earlier_doc", "earlier_spot"))
         partners = F.sort_array(F.collect_set(partner))
-        tried = found.unionByName(out_of_reach, allowMissingColumns=True).groupBy(*PLACE)
+        tried = found.groupBy(*PLACE)
         unfinished = (F.max("unfinished") | (F.size(partners) > reach)).alias("unfinished")
         tried = keep(tried.agg(F.filter(partners, lambda _, rank: rank < reach).alias("partners"), unfinished), "tried")
 
@@ -169,6 +270,6 @@ def later_matches(
         unsettled = keep(tried.where("unfinished").select(*PLACE).join(matches[-1], PLACE, "left_anti"), "unsettled")
         if not (left := unsettled.count()):
             return functools.reduce(DataFrame.union, matches)
-        asking = keep(entries.join(broadcast_if_few(unsettled, left), PLACE, "left_semi"), "asking")
+        asking = keep(_entries(sets.join(broadcast_if_few(unsettled, left), PLACE, "left_semi"), crowded), "asking")
         reach *= _REACH_GROWTH
-        tiles = _wider_tiles(entries, asking, threshold, reach, slice_rows)
+        found = _wider_pass(_entries(sets, crowded), asking, threshold, reach, slice_rows)

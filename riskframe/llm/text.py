@@ -46,7 +46,7 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64, applied in place."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> shift
@@ -68,7 +68,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def lanes(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
         content = lane_at[places] & _LANE_MASKS.take(bytes_left, mode="clip")
-        return _scrambled(_scrambled(content) + bytes_left.view(np.uint64))
+        return scrambled(scrambled(content) + bytes_left.view(np.uint64))
 
     hashes, long_words = lanes(starts, lengths), np.flatnonzero(lengths > _LANE_BYTES)
     more_lanes = (lengths[long_words] - 1) // _LANE_BYTES

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from riskframe.llm.tables import keep_counted
 
 
-def with_slice_count(rows: DataFrame, bucket: str, slice_rows: int, counted: DataFrame | None = None) -> DataFrame:
-    """Add ``slices``: into how many parts of about ``slice_rows`` rows the row's bucket must be cut.
-
-    If most buckets are known to be small, only the rows of the others need to be ``counted``.
-    """
+def crowded_buckets(rows: DataFrame, bucket: str, slice_rows: int) -> DataFrame:
+    """A stored table of the buckets with over ``slice_rows`` rows, and into how many ``slices`` each must be cut."""
     slices = F.ceil(F.count("*") / slice_rows).cast("int").alias("slices")
-    sizes = (rows if counted is None else counted).groupBy(bucket).agg(slices)
-    return rows.join(keep_counted(sizes.where("slices > 1"), "crowded"), bucket, "left").fillna({"slices": 1})
+    return keep_counted(rows.groupBy(bucket).agg(slices).where("slices > 1"), "crowded")
+
+
+def with_slice_count(rows: DataFrame, bucket: str, slice_rows: int) -> DataFrame:
+    """Add ``slices``: into how many parts of about ``slice_rows`` rows the row's bucket must be cut."""
+    return rows.join(crowded_buckets(rows, bucket, slice_rows), bucket, "left").fillna({"slices": 1})
 
 
 def in_tiles(rows: DataFrame, bucket: str, identity: str, slice_rows: int) -> DataFrame:

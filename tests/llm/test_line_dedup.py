@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from riskframe.llm import line_dedup
+from riskframe.llm import line_dedup, set_join
 from riskframe.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from riskframe.llm.queries import deduplicated_lines
 from tests.comparing import assert_same_rows, frame_of, rows_of
@@ -82,6 +82,19 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark):
     assert sum(verified) < 2 * len(rows)
 
 
+def test_no_match_is_lost_when_rare_words_share_a_slot_with_crowded_ones(spark):
+    draw = random.Random(5)
+    crowd = [" ".join(draw.sample(WORDS[:9], 5)) for _ in range(150)]
+    rare = [" ".join(draw.sample(WORDS, 12)) for _ in range(40)]
+    rows = list(enumerate(crowd + rare + [with_changed_words(draw, line, 1) for line in rare]))
+
+    def all_slots_crowded(sets, crowded, threshold, first_pass=set_join._first_pass):
+        return first_pass(sets, spark.range(set_join._SLOTS).selectExpr("int(id) AS token", "50 AS slices"), threshold)
+
+    with mock.patch.object(set_join, "_first_pass", all_slots_crowded):
+        assert_same_rows(shortened(spark, rows, slice_rows=16), brute_force(rows, 0.8))
+
+
 def test_awkward_rows_keep_their_columns_and_only_the_later_copy_goes(spark):
     rows = awkward_documents()
     kept = drop_repeated_lines(documents_of(spark, rows, clashing=True))
