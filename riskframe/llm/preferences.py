@@ -50,14 +50,16 @@ class ChatTemplate:
         return F.aggregate(turns, F.struct(F.lit(0).alias("length"), no_spans.alias("spans")), advance)["spans"]
 
 
-def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+def format_sided_turns(
+    turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     id_column: str = "conv_id",
+    side_column: str = "side",
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """Pair the conversations that have the same id in two tables of turns (id, turn, role, text).
+    """Format the pairs in a table of turns (id, side, turn, role, text), whose side is "chosen" or "rejected".
+
+    Where the sides of a pair are stored together, they cross the shuffle in one row, and what they share is compressed.
 
     Returns the id, ``part``, ``prompt_turns``, the ``prompt``, the completions ``chosen`` and ``rejected``, and their
     masks ``chosen_mask`` and ``rejected_mask``. Turns are compared in the order of their numbers, by role and text.
@@ -67,20 +69,21 @@ def format_preferences(
     parts in order gives its whole prompt and completions, and a mask refers to the text in its own row.
 
     A null text is empty and a null role is the template's ``missing_role``. Repeated rows count once, and turns with
-    the same number are ordered by a hash. A row without an id or a number belongs nowhere and is left out.
+    the same number are ordered by a hash. A row without an id, a number or a known side is left out.
     Equal conversations are all prompt; one without a partner is all completion. In both cases a mask is empty, which
     marks a pair with nothing to compare. Other columns are ignored, and no rows give no rows.
     """
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     number, digest = F.col("turn").cast("long"), F.xxhash64(role, text)
+    sided = turns.where(F.col(side_column).isin(*SIDES))
 
     def gathered(content: Column) -> DataFrame:
         """For each id and part, the ``content`` of both sides' turns in order."""
         place = (F.col(id_column).alias("id"), F.call_function("div", number, F.lit(turns_per_part)).alias("part"))
         turn = F.struct(number.alias("number"), digest.alias("digest"), content.alias("content"))
-        one, other = chosen.select(*place, turn.alias("chosen")), rejected.select(*place, turn.alias("rejected"))
-        turns = one.unionByName(other, allowMissingColumns=True).dropna(subset=["id", "part"]).groupBy("id", "part")
-        return turns.agg(*(F.sort_array(F.collect_set(side))["content"].alias(side) for side in SIDES))
+        placed = sided.select(*place, *(F.when(F.col(side_column) == side, turn).alias(side) for side in SIDES))
+        groups = placed.dropna(subset=["id", "part"]).groupBy("id", "part")
+        return groups.agg(*(F.sort_array(F.collect_set(side))["content"].alias(side) for side in SIDES))
 
     parts = gathered(F.struct(role.alias("role"), text.alias("text")))
     agreeing = F.concat(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), F.array(F.lit(False)))
@@ -102,3 +105,19 @@ def format_preferences(
         *(template.render(rest).alias(side) for side, rest in rests.items()),
         *(template.loss_mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
     )
+
+
+def format_preferences(
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    id_column: str = "conv_id",
+    turns_per_part: int = 1024,
+) -> DataFrame:
+    """:func:`format_sided_turns` for conversations with the same id in two tables of turns (id, turn, role, text)."""
+    side_column = f"{id_column}_side"
+    one, other = (
+        turns.select(id_column, "turn", "role", "text", F.lit(side).alias(side_column))
+        for side, turns in zip(SIDES, (chosen, rejected), strict=True)
+    )
+    return format_sided_turns(one.unionByName(other), template, id_column, side_column, turns_per_part)

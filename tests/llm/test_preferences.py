@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from riskframe.llm.preferences import ChatTemplate, format_preferences
+from riskframe.llm.preferences import ChatTemplate, format_preferences, format_sided_turns
 from tests.comparing import frame_of, plan_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -81,5 +81,14 @@ def test_awkward_turns_have_defined_results(spark):
     }
 
 
+def test_one_table_may_hold_both_sides_and_rows_of_no_side_are_left_out(spark):
+    rows = [(1, side, 0, "user", "q") for side in ("chosen", "rejected", "rejected", "tie", None)]
+    rows += [(1, "chosen", 1, "bot", "good"), (1, "rejected", 1, "bot", "bad"), (2, "tie", 0, "user", "lost")]
+    turns = frame_of(spark, "conv_id long, vote string, turn int, role string, text string", rows)
+    (row,) = format_sided_turns(with_clashing_columns(turns), BRIEF, side_column="vote").collect()
+    assert (row.prompt, row.chosen, row.rejected) == ("<user>q$|", "<bot>good$|", "<bot>bad$|")
+    assert (masked(row, "chosen"), masked(row, "rejected")) == (["good$"], ["bad$"])
+
+
 def test_no_turns_give_no_pairs(spark):
     assert formatted(spark, [], []) == {}
