@@ -25,6 +25,7 @@ from riskframe.llm.tiles import in_tiles
 from riskframe.sources.parquet import keep
 
 _HEIGHTS = "id long, tree int, node long, size long, heights array<float>"
+_LINKS = "node long, links long, reached long"
 _LEVELS_PER_STEP = 6
 
 # A cut must leave at most this share of a node's comparisons, and a step this share of a node's vectors.
@@ -169,6 +170,24 @@ def _compare(tiles: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
     yield ids[has_links], counts[has_links], smallest[roots[has_links]]
 
 
+def _links(points: DataFrame, threshold: float, forest: Forest) -> DataFrame:
+    """What :func:`_compare` finds in all leaves.
+
+    A vector travels once to each of its leaves. The tiles are therefore compared in as many waves as there are trees,
+    so that the executors' disks hold one tree's worth of copies at a time.
+    """
+    with scratch_space(points.sparkSession) as keep_result:
+        with scratch_space(points.sparkSession) as keep_index:
+            leaves = _leaves(points, threshold, forest).groupBy("id").agg(F.collect_list("node").alias("leaves"))
+            leaves = keep_index(leaves, "leaves")
+        placed = keep(points.select("id", "copies", "vector").join(leaves, "id"), "placed")
+        tiles = in_tiles(placed.withColumn("leaf", F.explode("leaves")), "leaf", "id", forest.slice_rows)
+        waves = (tiles.where(F.pmod("tile", F.lit(forest.trees)) == wave) for wave in range(forest.trees))
+        compare = functools.partial(_compare, threshold=threshold)
+        found = [keep_result(map_groups(wave, "tile", compare, _LINKS), "links") for wave in waves]
+        return functools.reduce(DataFrame.union, found)
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
@@ -202,11 +221,7 @@ def near_duplicate_vectors(
         points = equal_vectors.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         points = keep(points.withColumn("space", F.xxhash64("group", F.size("vector"))), "points")
 
-        held = _leaves(points, threshold, forest).groupBy("id").agg(F.collect_list("node").alias("leaves"))
-        placed = keep(points.select("id", "copies", "vector").join(held, "id"), "placed")
-        tiles = in_tiles(placed.withColumn("leaf", F.explode("leaves")), "leaf", "id", forest.slice_rows)
-        compare = functools.partial(_compare, threshold=threshold)
-        found = keep(map_groups(tiles, "tile", compare, "node long, links long, reached long"), "links")
+        found = _links(points, threshold, forest)
         linked = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = linked.join(connected_components(found, "node", "reached"), "node", "left")
 
