@@ -51,6 +51,10 @@ _CANDIDATES = "doc long, spot long, distance long, earlier_doc long, earlier_spo
 _REACH_GROWTH = 64
 _PAIRS_AT_ONCE = 1 << 16
 
+# A bitmap travels with each entry of its set. This limit, in 64-bit words, keeps a set's cost linear in its size.
+# A larger set's bitmap rules out fewer candidates, which leaves more of them to be verified.
+_WIDEST_BITMAP = 128
+
 # Tiles are dealt into bundles, and a block holds some entries of one bundle.
 _ENTRY = np.dtype([("doc", "i8"), ("spot", "i8"), ("tile", "i4"), ("size", "i4"), ("position", "i4"), ("cut", "?")])
 _BLOCKS = "bundle long, entries binary, bitmaps binary"
@@ -68,14 +72,14 @@ def _ceil_times(values: np.ndarray, factor: Fraction) -> np.ndarray:
 
 
 def _bitmap_widths(sizes: np.ndarray) -> np.ndarray:
-    return 1 << np.ceil(np.log2(np.ceil(sizes / 64))).astype(np.int64)
+    return np.minimum(1 << np.ceil(np.log2(np.ceil(sizes / 64))).astype(np.int64), _WIDEST_BITMAP)
 
 
 def describe_sets(tokens: np.ndarray, is_rare: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Columns:
     """The ``SET_COLUMNS`` of non-empty sets, given as adjoining runs of 64-bit token hashes, rarest first.
 
-    Two sets that reach the threshold share a token of their prefixes. A bitmap has a power of two of 64-bit words,
-    and at least one bit per token. ``is_rare`` marks the tokens that are known to be in no more than a slice of sets.
+    Two sets that reach the threshold share a token of their prefixes. A bitmap has a power of two of 64-bit words, and
+    every token flips one of its bits. ``is_rare`` marks the tokens that are known to be in at most a slice of sets.
     """
     starts, prefix_sizes = offsets(sizes)[:-1], sizes - _ceil_times(sizes, threshold) + 1
     prefixes = as_lists((tokens[ranges(starts, prefix_sizes)] >> 32).astype(np.int32), prefix_sizes)
@@ -93,8 +97,8 @@ class _Bitmaps:
     """Lower bounds of the number of tokens that are in only one of two sets."""
 
     def __init__(self, bitmaps: pa.Array) -> None:
-        self._widths = pc.binary_length(bitmaps).to_numpy().astype(np.int64) // 8
-        self._starts = offsets(self._widths)[:-1]
+        self.widths = pc.binary_length(bitmaps).to_numpy().astype(np.int64) // 8
+        self._starts = offsets(self.widths)[:-1]
         self._words = values_of(bitmaps, np.uint64)
         self._folded = np.bitwise_xor.reduceat(self._words, self._starts)
 
@@ -104,11 +108,11 @@ class _Bitmaps:
 
     def distance(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The bound from bitmaps folded to the narrower of the two."""
-        shared_widths = np.minimum(self._widths[left], self._widths[right])
+        shared_widths = np.minimum(self.widths[left], self.widths[right])
         borders = offsets(shared_widths)
         differing = np.zeros(borders[-1], np.uint64)
         for side in (left, right):
-            pair, word = owners(self._widths[side]), ranges(0, self._widths[side])
+            pair, word = owners(self.widths[side]), ranges(0, self.widths[side])
             folded_word = borders[pair] + (word & (shared_widths[pair] - 1))
             np.bitwise_xor.at(differing, folded_word, self._words[self._starts[side][pair] + word])
         return np.diff(offsets(np.bitwise_count(differing))[borders])
@@ -141,11 +145,12 @@ def _candidates(rows: pa.RecordBatch, threshold: Fraction, reach: int) -> Iterat
         distance = bitmaps.distance(asking, other)
         return np.stack([asking, distance, other])[:, distance <= allowed]
 
+    effort = 1 + bitmaps.widths // 4
     found, counts = [np.zeros((3, 0), np.int64)], np.zeros(len(rows), np.int64)
     active, tried, stride = np.flatnonzero(rows["asks"].to_numpy(zero_copy_only=False)), 0, 16
     while len(active := active[(in_range[active] > tried) & (counts[active] <= reach)]):
         steps = np.minimum(in_range[active] - tried, stride)
-        for part in portions(steps * (1 + size[active] // 256), _PAIRS_AT_ONCE):
+        for part in portions(steps * effort[active], _PAIRS_AT_ONCE):
             others = ranges(first[active[part]] + tried, steps[part])
             found.append(surviving(np.repeat(active[part], steps[part]), others))
             np.add.at(counts, found[-1][0], 1)

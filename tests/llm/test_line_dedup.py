@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from riskframe.llm import line_dedup, set_join
@@ -102,13 +103,22 @@ def test_awkward_rows_keep_their_columns_and_only_the_later_copy_goes(spark):
 
 
 def test_very_long_lines_are_compared_whole_and_lengths_follow(spark):
-    words = [f"w{number}" for number in range(30_000)]
-    long, alike, half_alike = " ".join(words), " ".join(words[5_000:]), " ".join([*words[:15_000], *WORDS])
-    rows = [(1, long, None), (2, f"{alike}\né", -1), (3, half_alike, -1)]
+    words = [f"w{number}" for number in range(250_000)]
+    long, just_alike, just_unlike = " ".join(words), " ".join(words[50_000:]), " ".join([*words[:200_000], "more"])
+    rows = [(1, long, None), (2, f"{just_alike}\né", -1), (3, just_unlike, -1)]
     kept = drop_repeated_lines(frame_of(spark, "doc_id int, text string, n_chars long", rows), length_column="n_chars")
     assert_same_rows(rows_of(kept), [rows[0], (2, "é", 1), rows[2]])
 
 
+def test_the_bytes_that_a_long_line_sends_grow_only_in_step_with_its_words():
+    def sent(words):
+        tokens, is_rare = np.arange(words, dtype=np.uint64), np.ones(words, bool)
+        _, _, prefixes, _, bitmaps = set_join.describe_sets(tokens, is_rare, np.array([words]), Fraction(4, 5))
+        return len(prefixes[0]) * len(bitmaps[0].as_py())
+
+    assert sent(1_000_000) <= 100 * sent(10_000)
+
+
 def test_texts_need_not_be_valid_unicode(spark):
     # The first line of both texts is corrupted on purpose.
     documents = spark.sql("VALUES (1, string(x'61FF')), (2, string(x'61FF0A62')) AS documents(doc_id, text)")
