@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Columns, map_groups, map_texts, owners, portions, ranges, run_lengths
 from riskframe.llm.components import connected_components, unite
-from riskframe.llm.tables import KEY, document_key, scratch_space, with_key
+from riskframe.llm.tables import KEY, document_key, join_to_copies, scratch_space, with_key
 from riskframe.llm.text import text_of
 from riskframe.llm.tiles import in_tiles
 from riskframe.sources.parquet import keep
@@ -132,15 +132,22 @@ def fingerprint_components(
     return fingerprints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _with_leader(documents: DataFrame, id_column: str, text_column: str, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's ``fingerprint``, its key and id as ``member``, and the smallest member of its group as ``leader``."""
+def _stored_fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
+    """Each row's ``fingerprint``, with its key and id as ``member``."""
     member = F.struct(*document_key(id_column, text_column), F.col(id_column).cast("long").alias("id"))
     prints = documents.select(member.alias("member"), fingerprint(text_column, shingle_words).alias("fingerprint"))
-    prints = keep(prints, "fingerprints")
-    distinct = keep(prints.groupBy("fingerprint").agg(F.min("member").alias("first")), "distinct_fingerprints")
-    rooted = keep(fingerprint_components(distinct, radius), "rooted_fingerprints")
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    return prints.join(rooted.join(keep(leaders, "leaders"), "root").select("fingerprint", "leader"), "fingerprint")
+    return keep(prints, "fingerprints")
+
+
+def _rooted(prints: DataFrame, radius: int) -> DataFrame:
+    """Each distinct fingerprint with its ``first`` member, its number of ``copies`` and the ``root`` of its group."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("copies"))
+    return fingerprint_components(keep(distinct, "distinct_fingerprints"), radius)
+
+
+def _leaders(rooted: DataFrame) -> DataFrame:
+    """Each group's smallest member as ``leader``, and how many fingerprints have its root, as ``copies``."""
+    return rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("copies"))
 
 
 def near_copy_groups(
@@ -157,7 +164,12 @@ def near_copy_groups(
     ``component_id``. Texts are used whole. Other columns are ignored, and no rows give no rows.
     """
     with scratch_space(documents.sparkSession) as keep_result:
-        rows = _with_leader(documents, id_column, text_column, shingle_words, max_distance)
+        prints = _stored_fingerprints(documents, id_column, text_column, shingle_words)
+        rooted = keep(_rooted(prints, max_distance), "rooted_fingerprints")
+        counted = rooted.select("root", "fingerprint", F.col("copies").alias("rows"))
+        led = join_to_copies(counted, keep(_leaders(rooted), "leaders"), ["root"])
+        led = keep(led.select("fingerprint", "leader", F.col("rows").alias("copies")), "led_fingerprints")
+        rows = join_to_copies(prints, led, ["fingerprint"])
         ids = F.col("member.id").alias(id_column)
         return keep_result(rows.select(ids, "fingerprint", F.col("leader.id").alias("component_id")), "near_copies")
 
@@ -175,7 +187,7 @@ def drop_near_copies(
     same id and text any one stays.
     """
     with scratch_space(documents.sparkSession) as keep_result:
-        rows = _with_leader(documents, id_column, text_column, shingle_words, max_distance)
-        leaders = keep_result(rows.where("member = leader").select("leader.doc", "leader.digest").distinct(), "kept")
+        rooted = _rooted(_stored_fingerprints(documents, id_column, text_column, shingle_words), max_distance)
+        leaders = keep_result(_leaders(rooted).select("leader.doc", "leader.digest"), "kept")
     keyed = with_key(documents, id_column, text_column)
     return keyed.dropDuplicates(KEY).join(leaders, KEY, "left_semi").select("row.*")

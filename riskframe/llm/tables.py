@@ -16,6 +16,9 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 KEY = ["doc", "digest"]
 
+# A key is hot if more than one row in this many has it, so there are always fewer hot keys than this.
+MAX_HOT_KEYS = 1024
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,6 +46,18 @@ def keep_counted(frame: DataFrame, label: str) -> DataFrame:
     return broadcast_if_few(stored, stored.count())
 
 
+def join_to_copies(rows: DataFrame, distinct: DataFrame, key: list[str]) -> DataFrame:
+    """Give each row the other columns of its key's row in ``distinct``, whose ``copies`` counts the rows of each key.
+
+    Rows with a hot key are served by a broadcast and stay where they are; only the others are shuffled. Both tables
+    are read more than once, so they should be stored ones.
+    """
+    total = distinct.agg(F.sum("copies")).first()[0] or 0
+    hot = distinct.where(F.col("copies") > max(1, total // MAX_HOT_KEYS))
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(distinct, key)
+    return rows.join(F.broadcast(hot), key).unionByName(others).drop("copies")
+
+
 def document_key(id_column: str, text_column: str) -> list[Column]:
     """The ``KEY`` columns: two non-null numbers that name a document and order it by id.
 
