@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Batches, Columns, map_batches, text_chunks
+from riskframe.llm.tables import broadcast_if_few
 from riskframe.llm.text import text_of
 from riskframe.llm.tokenizing import Encoder
+from riskframe.sources.parquet import keep
 
 ID_BYTES = 4
 
@@ -101,6 +103,30 @@ class HarmonicPacker:
             yield mixed
 
 
+def _with_own_draws(repeated: DataFrame) -> DataFrame:
+    """The same rows, with a different ``draw`` for each copy. They are counted, then multiplied again in two steps."""
+    counted = repeated.groupBy("id", "text", "draw").count().withColumn("run", F.ceil(F.sqrt("count")))
+    runs = counted.selectExpr("*", "explode(sequence(0, count - 1, run)) AS start").repartition("draw", "start")
+    copies = runs.selectExpr("*", "explode(sequence(start, least(start + run, count) - 1)) AS copy")
+    return copies.select("id", "text", F.xxhash64("draw", "copy").alias("draw"))
+
+
+def deal_into_lots(texts: DataFrame, lot_bytes: int) -> DataFrame:
+    """Add to each row (id, text) a hash ``draw`` and its ``lot``, one of as many as hold ``lot_bytes`` each.
+
+    The copies of a repeated row share a lot, unless together they outweigh one.
+    """
+    drawn = texts.withColumn("draw", F.xxhash64("id", "text"))
+    weights = drawn.groupBy("draw").agg(F.count("*").alias("copies"), F.sum(F.octet_length("text") + 1).alias("bytes"))
+    is_heavy = (F.col("copies") > 1) & (F.col("bytes") > lot_bytes)
+    total, heavy_rows = weights.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_heavy)).first()
+    if heavy_rows:
+        heavy = broadcast_if_few(keep(weights.where(is_heavy).select("draw"), "repeated_rows"), heavy_rows)
+        spread = _with_own_draws(drawn.join(heavy, "draw", "left_semi"))
+        drawn = drawn.join(heavy, "draw", "left_anti").unionByName(spread)
+    return drawn.withColumn("lot", F.pmod("draw", F.lit(1 + total // lot_bytes)))
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str,
@@ -142,9 +168,7 @@ def pack_documents(
         return (list(zip(*rows, strict=True)) for rows in itertools.batched(pieces(batches), _PIECES_PER_BATCH))
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
-    lots = 1 + (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // lot_bytes
-    dealt = texts.withColumn("draw", F.xxhash64("id", "text")).withColumn("lot", F.pmod("draw", F.lit(lots)))
-    ordered = dealt.repartition("lot").sortWithinPartitions("lot", "draw", "id")
+    ordered = deal_into_lots(texts, lot_bytes).repartition("lot").sortWithinPartitions("lot", "draw", "id")
     return map_batches(ordered, packed, _PIECES).withColumnRenamed("id", id_column)
 
 
