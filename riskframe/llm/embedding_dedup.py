@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Batches, Columns, as_lists, map_batches, map_groups, offsets, run_lengths
 from riskframe.llm.components import connected_components, unite
-from riskframe.llm.tables import broadcast_if_few, scratch_space
+from riskframe.llm.tables import broadcast_if_few, join_to_copies, scratch_space
 from riskframe.llm.tiles import in_tiles
 from riskframe.sources.parquet import keep
 
@@ -226,10 +226,10 @@ def near_duplicate_vectors(
         linked = linked.join(connected_components(found, "node", "reached"), "node", "left")
 
         outcomes = points.withColumnRenamed("id", "node").join(linked, "node", "left")
-        outcomes = outcomes.selectExpr(
-            "group", "vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS component_id"
-        )
-        judged = rows.where("usable").join(outcomes, ["group", "vector"]).select("id", "n_links", "component_id")
+        verdict = ("coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS component_id")
+        outcomes = keep(outcomes.selectExpr("group", "vector", "copies", *verdict), "outcomes")
+        judged = join_to_copies(rows.where("usable"), outcomes, ["group", "vector"])
+        judged = judged.select("id", "n_links", "component_id")
         judged = judged.union(rows.where("NOT usable").selectExpr("id", "0L", "id"))
         result = judged.withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", id_column)
         return keep_result(result, "near_duplicate_vectors")
