@@ -2,8 +2,8 @@
 
 A passage of n characters and a stretch of text within k edits of it share at least n + 1 - q(k + 1) character q-grams,
 and these lie on at most k + 1 neighbouring diagonals, a diagonal being the position in the text minus that in the
-passage. Shared q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned.
-No match is lost by this.
+item. Shared q-grams are counted in overlapping bands of diagonals, in a window that slides along the item one character
+at a time, and only passages that reach the bound are aligned. No match is lost by this.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ _CHUNK_BYTES = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 12
 _BUCKET_BITS = 21
+_PASSAGES_PER_SECTION = 1 << 12
 
 
 @dataclasses.dataclass(frozen=True)
@@ -43,7 +45,7 @@ class MatchRule:
     """What counts as a benchmark passage in a document. Case, punctuation and spacing never matter.
 
     Attributes:
-        passage_chars: Items are cut into passages of this length that overlap by half. A shorter item is one passage.
+        passage_chars: Every stretch of an item of this length is a passage. A shorter item is one passage.
         min_chars: Shorter items are not searched, as clean text contains them by chance.
         error_rate: The edits allowed per character of a passage, as far as the lemma leaves a q-gram to find.
         gram_chars: The length q of the q-grams.
@@ -58,11 +60,11 @@ class MatchRule:
         if not 2 <= self.gram_chars <= self.min_chars <= self.passage_chars or not 0 <= self.error_rate < 1:
             raise ValueError("need 2 <= gram_chars <= min_chars <= passage_chars, and an error rate from 0 to below 1")
 
-    def passages(self, item: str) -> list[str]:
-        """The passages of an item whose characters are already folded. The last one ends where the item does."""
-        last = max(0, len(item) - self.passage_chars)
-        starts = [*range(0, last, self.passage_chars // 2), last] if len(item) >= self.min_chars else []
-        return [item[start : start + self.passage_chars] for start in starts]
+    def sections(self, item: str) -> list[str]:
+        """An item whose characters are already folded; a very long one in pieces that hold each passage once."""
+        passages = max(1, len(item) - self.passage_chars + 1) if len(item) >= self.min_chars else 0
+        length = _PASSAGES_PER_SECTION + self.passage_chars - 1
+        return [item[start : start + length] for start in range(0, passages, _PASSAGES_PER_SECTION)]
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         """The number of edits allowed in passages of the given lengths."""
@@ -76,46 +78,68 @@ def _gram_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+class _Candidates(NamedTuple):
+    """Passages by section and start, each with a text, the lowest diagonal of a band, and the q-grams shared there."""
+
+    section: np.ndarray
+    start: np.ndarray
+    text: np.ndarray
+    diagonal: np.ndarray
+    hits: np.ndarray
+
+
 class PassageIndex:
-    """The q-grams of a bounded block of passages, and the search for these passages in texts."""
+    """The q-grams of a bounded block of sections, and the search for all their passages in texts."""
 
-    def __init__(self, passages: list[str], rule: MatchRule) -> None:
+    def __init__(self, sections: list[str], rule: MatchRule) -> None:
         self._rule = rule
-        self._lengths = np.array([len(passage) for passage in passages])
+        self._sizes = np.array([len(section) for section in sections])
+        self._lengths = np.minimum(self._sizes, rule.passage_chars)
         self._budgets = rule.edit_budget(self._lengths)
         self._needed = self._lengths + 1 - rule.gram_chars * (self._budgets + 1)
         self._slack = int(self._budgets.max())
         # A band is two strips of diagonals, so that any `slack + 1` neighbouring diagonals lie within one band.
         self._strip = self._slack + 1
-        self._codes = np.array(passages, f"U{rule.passage_chars}").view(np.uint32).reshape(len(passages), -1)
+        self._longest = int(self._sizes.max())
+        self._codes = np.frombuffer("".join(sections).encode("utf-32-le"), np.uint32)
+        self._borders = offsets(self._sizes)
 
-        grams = self._lengths - rule.gram_chars + 1
-        passage, position = owners(grams), ranges(0, grams)
-        hashes = _gram_hashes(self._codes.ravel(), rule.gram_chars)[passage * rule.passage_chars + position]
+        grams = self._sizes - rule.gram_chars + 1
+        section, position = owners(grams), ranges(0, grams)
+        hashes = _gram_hashes(self._codes, rule.gram_chars)[self._borders[section] + position]
         order = np.argsort(hashes)
-        self._hashes, self._passage, self._position = hashes[order], passage[order], position[order]
+        self._hashes, self._section, self._position = hashes[order], section[order], position[order]
         bucket_sizes = np.bincount(hashes >> (32 - _BUCKET_BITS), minlength=1 << _BUCKET_BITS)
         self._occupied, self._bucket_starts = bucket_sizes > 0, offsets(bucket_sizes).astype(np.int32)
 
     def search(self, texts: Characters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Chunks of text number, passage number and edits. A match can come more than once, also with more edits."""
+        """Chunks of text number, section number and edits. A match can come more than once, also with more edits."""
         borders = offsets(texts.counts)
-        for bands in self._dense_bands(texts.codes, borders):
-            for start in range(0, bands.shape[1], _ALIGNMENTS_AT_ONCE):
-                text, passage, diagonal = bands[:, start : start + _ALIGNMENTS_AT_ONCE]
-                edits = self._banded_edits(texts.codes, borders[text], borders[text + 1], passage, diagonal)
-                within = edits <= self._budgets[passage]
-                yield text[within], passage[within], edits[within]
-
-    def _dense_bands(self, codes: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:
-        """Text, passage and lowest diagonal of the bands that hold as many shared q-grams as the lemma asks for."""
+        for found in self._candidates(texts.codes, borders):
+            pairs, pair = np.unique(found.text << 32 | found.section, return_inverse=True)
+            text, section = np.divmod(pairs, 1 << 32)
+            fewest = self._budgets[section] + 1
+            # The lemma also bounds a passage's edits from below, so the likeliest passage usually settles its pair.
+            at_least = np.maximum(0, (self._lengths[found.section] - found.hits) // self._rule.gram_chars)
+            order, firsts = np.lexsort((-found.hits, pair)), offsets(np.bincount(pair))[:-1]
+            for turn in (order[firsts], np.delete(order, firsts)):
+                for start in range(0, len(turn), _ALIGNMENTS_AT_ONCE):
+                    some = turn[start : start + _ALIGNMENTS_AT_ONCE]
+                    if len(some := some[at_least[some] < fewest[pair[some]]]):
+                        aligned = _Candidates(*(column[some] for column in found))
+                        np.minimum.at(fewest, pair[some], self._banded_edits(texts.codes, borders, aligned))
+            within = fewest <= self._budgets[section]
+            yield text[within], section[within], fewest[within]
+
+    def _candidates(self, codes: np.ndarray, borders: np.ndarray) -> Iterator[_Candidates]:
+        """The passages and bands that hold as many shared q-grams as the lemma asks for."""
         hashes = _gram_hashes(codes, self._rule.gram_chars)
         places = np.flatnonzero(self._occupied.take(hashes >> (32 - _BUCKET_BITS)))
         buckets = hashes[places] >> (32 - _BUCKET_BITS)
         firsts = self._bucket_starts[buckets]
         counts = self._bucket_starts[buckets + 1] - firsts
         # Each text's diagonals are moved up by this much more than those of the one before, so that none share a band.
-        gap = self._rule.passage_chars + 4 * self._strip
+        gap = self._longest + 4 * self._strip
         shifts = gap * np.arange(1, len(borders) + 1)
         moved = places + np.repeat(shifts[:-1], np.diff(np.searchsorted(places, borders)))
 
@@ -125,54 +149,77 @@ class PassageIndex:
             place, gram = part.start + owners(counts[part]), ranges(firsts[part], counts[part])
             equal = hashes[places[place]] == self._hashes[gram]
             place, gram = place[equal], gram[equal]
-            strips = np.sort(self._passage[gram] << 40 | (moved[place] - self._position[gram]) // self._strip)
-            hits = run_lengths(strips)
-            strips = strips[offsets(hits)[:-1]]
+            strips = self._section[gram] << 40 | (moved[place] - self._position[gram]) // self._strip
+            order = np.argsort(strips)
+            hits = run_lengths(strips[order])
+            first_hits = offsets(hits)[:-1]
+            strips = strips[order[first_hits]]
             hits[:-1] += np.where(np.diff(strips) == 1, hits[1:], 0)
-            passage, strip = np.divmod(strips[hits >= self._needed[strips >> 40]], 1 << 40)
+            dense = hits >= self._needed[strips >> 40]
+            section, strip = np.divmod(strips[dense], 1 << 40)
             text = np.searchsorted(borders + shifts - gap, strip * self._strip, "right") - 1
-            yield np.stack([text, passage, strip * self._strip - shifts[text]])
-
-    def _banded_edits(
-        self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
-    ) -> np.ndarray:
+            diagonal = strip * self._strip - shifts[text]
+            positions = self._position[gram[order[ranges(first_hits[dense], hits[dense])]]]
+            for band, start, shared in self._dense_windows(section, owners(hits[dense]), positions):
+                yield _Candidates(section[band], start, text[band], diagonal[band], shared)
+
+    def _dense_windows(
+        self, sections: np.ndarray, band: np.ndarray, positions: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Band, start and hits of the passages with enough hits, given the hits' positions band after band."""
+        section, origin = sections[band], band * self._longest
+        marks, span = np.sort(origin + positions), self._lengths[section] - self._rule.gram_chars
+        padded = np.concatenate([[-1], marks, [len(sections) * self._longest]])
+        # A hit is the first of the passages that start after the hit before it; these must reach enough later ones.
+        last_needed = padded.take(np.arange(len(marks)) + self._needed[section], mode="clip")
+        lowest = np.maximum.reduce([origin, padded[:-2] + 1, last_needed - span])
+        highest = np.minimum(marks, origin + self._sizes[section] - self._lengths[section])
+        windows = np.maximum(0, highest - lowest + 1)
+        for part in portions(windows, _HITS_AT_ONCE):
+            first, starts = part.start + owners(windows[part]), ranges(lowest[part], windows[part])
+            yield band[first], starts - origin[first], np.searchsorted(marks, starts + span[first], "right") - first
+
+    def _banded_edits(self, codes: np.ndarray, borders: np.ndarray, found: _Candidates) -> np.ndarray:
         """The fewest edits that turn each passage into a stretch of its text, along its band widened by the budget."""
-        width = 2 * (self._strip + self._slack)
-        places = diagonal - self._slack + np.arange(self._rule.passage_chars + width)[:, None]
-        stretches = np.where((starts <= places) & (places < stops), codes.take(places, mode="clip"), 0)
+        width, lengths = 2 * (self._strip + self._slack), self._lengths[found.section]
+        steps = np.arange(lengths.max() + width)[:, None]
+        places = found.diagonal + found.start - self._slack + steps
+        inside = (borders[found.text] <= places) & (places < borders[found.text + 1])
+        stretches = np.where(inside, codes.take(places, mode="clip"), 0)
+        passages = self._codes.take(self._borders[found.section] + found.start + steps[:-width], mode="clip")
         across = np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(passage)), np.int32), np.zeros(len(passage), np.int32)
-        for done, characters in enumerate(self._codes[passage].T):
+        costs, edits = np.zeros((width, len(lengths)), np.int32), np.zeros(len(lengths), np.int32)
+        for done, characters in enumerate(passages):
             below = costs + (stretches[done : done + width] != characters)
             np.minimum(below[:-1], costs[1:] + 1, out=below[:-1])
             costs = np.minimum.accumulate(below - across) + across
-            if (finished := self._lengths[passage] == done + 1).any():
+            if (finished := lengths == done + 1).any():
                 edits[finished] = costs[:, finished].min(axis=0)
         return edits
 
 
-def _passages(items: DataFrame, rule: MatchRule) -> DataFrame:
-    """The distinct passages of the items, each with the smallest ``item_id`` that has it."""
+def _sections(items: DataFrame, rule: MatchRule) -> DataFrame:
+    """The distinct sections of the items, each with the smallest ``item_id`` that has it."""
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             codes, counts = fold_characters(chunk["text"])
             folded = (item.tobytes().decode("utf-32-le").strip() for item in np.split(codes, offsets(counts)[1:-1]))
-            yield chunk["item_id"], [rule.passages(item) for item in folded]
+            yield chunk["item_id"], [rule.sections(item) for item in folded]
 
-    lists = map_batches(items, cut, "item_id long, passages array<string>")
-    passages = lists.select("item_id", F.explode("passages").alias("passage"))
-    return passages.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+    lists = map_batches(items, cut, "item_id long, sections array<string>")
+    sections = lists.select("item_id", F.explode("sections").alias("section"))
+    return sections.groupBy("section").agg(F.min("item_id").alias("item_id"))
 
 
 def _matches(texts: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
-    passages, item_ids = block["passage"].to_pylist(), block["item_id"].combine_chunks()
+    sections, item_ids = block["section"].to_pylist(), block["item_id"].combine_chunks()
 
     def search(batches: Batches) -> Iterator[Columns]:
-        index = PassageIndex(passages, rule)
+        index = PassageIndex(sections, rule)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            for text, passage, edits in index.search(fold_characters(chunk["text"])):
-                yield chunk["doc"].take(text), chunk["digest"].take(text), item_ids.take(passage), edits
+            for text, section, edits in index.search(fold_characters(chunk["text"])):
+                yield chunk["doc"].take(text), chunk["digest"].take(text), item_ids.take(section), edits
 
     return map_batches(texts, search, "doc long, digest int, item_id long, edits int")
 
@@ -188,8 +235,8 @@ def find_contamination(
     """Search every whole document for the passages of the ``benchmark`` items (item_id, text).
 
     Returns for each row the struct ``row`` with all its columns, ``contaminated``, the sorted ``item_ids`` found, and
-    the fewest ``edits`` of any match, which is null if there is none. A passage that several items share is credited
-    to the smallest id. Tasks hold about ``block_passages`` passages at a time; a larger benchmark takes more passes.
+    the fewest ``edits`` of any match, which is null if there is none. Equal items are credited to the smallest id.
+    Tasks hold about as much text as ``block_passages`` passages laid end to end; a larger benchmark takes more passes.
 
     Null and empty documents are clean, and null and empty items match nothing. An item without an id contaminates
     but is not listed. Repeated rows and rows without an id are each judged by their own text. An empty benchmark
@@ -199,11 +246,12 @@ def find_contamination(
     texts = documents.select(*document_key(id_column, text_column), text_of(text_column).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
     with scratch_space(spark) as keep_result:
-        passages = keep(_passages(items, rule), "passages")
-        blocks = -(-passages.count() // block_passages)
+        sections = keep(_sections(items, rule), "sections")
+        characters = sections.agg(F.sum(F.length("section"))).first()[0] or 0
+        blocks = -(-characters // (block_passages * rule.passage_chars))
         found = [texts.selectExpr(*KEY, "0L AS item_id", "0 AS edits").limit(0)]
         for number in range(blocks):
-            if len(block := passages.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == number).toArrow()):
+            if len(block := sections.where(F.pmod(F.xxhash64("section"), F.lit(blocks)) == number).toArrow()):
                 found.append(keep(_matches(texts, block, rule), "matches"))
         per_item = functools.reduce(DataFrame.union, found).groupBy(*KEY, "item_id").agg(F.min("edits").alias("edits"))
         per_item = keep_result(per_item, "contamination")
