@@ -2,9 +2,9 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Classes come from exchange clustering of *units*. A frequent word is a unit by itself. The other words, whose contexts
-are too few to tell, form one unit per ending and move between classes together. So every word has a class, unseen ones
-too, while the table that is clustered has a fixed size. Emissions use the exact count of every word in the corpus.
+Classes come from exchange clustering of *units*. Every word that is used often enough to tell its class from its
+contexts is a unit by itself. The rare words form one unit per ending and move between classes together, so every word
+has a class, unseen ones too. Emissions use the exact count of every word in the corpus.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Batches, Columns, as_lists, map_batches, offsets, owners, run_lengths, text_chunks
+from riskframe.llm.sparse_exchange import SparseBigrams, count_bigrams
 from riskframe.llm.tables import scratch_space
 from riskframe.llm.text import Words, split_words, text_of
-from riskframe.llm.word_classes import class_bigrams, exchange_classes
+from riskframe.llm.word_classes import exchange_classes
 from riskframe.sources.parquet import keep
 
 # The token after the last word of a text. No word contains white space.
@@ -32,6 +33,7 @@ ENDING_CHARS = 3
 UNIGRAM_SMOOTHING = 0.1
 
 _MIN_USES_OF_UNIT = 8
+_STARTING_GROUPS = 768
 _MAX_SHIPPED_WORD_BYTES = 48
 _CHUNK_BYTES = 6 << 20
 _PARTIAL_SCORES = (
@@ -58,14 +60,23 @@ class Units(NamedTuple):
         """The number of units."""
         return len(self.words) + len(self.endings) + 1
 
+    def ending_of(self, words: pa.Array) -> np.ndarray:
+        """The number of each word's ending, or the number of endings if it has none of them."""
+        endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS)
+        return pc.index_in(endings, self.endings).fill_null(len(self.endings)).to_numpy()
+
     def of(self, words: pa.Array) -> np.ndarray:
         """The number of each word's unit."""
-        ending = pc.index_in(pc.utf8_slice_codeunits(words, -ENDING_CHARS), self.endings).fill_null(len(self.endings))
-        return pc.coalesce(pc.index_in(words, self.words), pc.add(ending, len(self.words))).to_numpy()
+        # The hash table is built of the given words, so its size does not grow with the vocabulary.
+        encoded = words.dictionary_encode()
+        units = len(self.words) + self.ending_of(encoded.dictionary)
+        places = pc.index_in(self.words, encoded.dictionary)
+        units[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        return units[encoded.indices.to_numpy()]
 
 
 class Tables(NamedTuple):
-    """The part of the model that has a bounded size and travels with the tasks.
+    """The part of the model that is broadcast to the tasks.
 
     Attributes:
         units: What is clustered.
@@ -131,7 +142,8 @@ class ClassLanguageModel:
         text. Other columns are ignored, and no rows give no rows.
         """
         texts = documents.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
-        partial = map_batches(texts, self.tables.partial_scores, _PARTIAL_SCORES)
+        tables = documents.sparkSession.sparkContext.broadcast(self.tables)
+        partial = map_batches(texts, lambda batches: tables.value.partial_scores(batches), _PARTIAL_SCORES)
         uses, count = F.col("uses"), F.col("count")
         terms = {
             "n_known": F.when(count.isNotNull(), uses).otherwise(0),
@@ -141,6 +153,7 @@ class ClassLanguageModel:
         log_total = math.log10(self.train_tokens + UNIGRAM_SMOOTHING * (self.distinct_tokens + 1))
         with scratch_space(documents.sparkSession) as keep_result:
             partial = keep(partial.withColumn("row", F.monotonically_increasing_id()), "partial_scores")
+            tables.destroy()
             rare = partial.select("row", F.inline("rare")).join(self.vocabulary, "word", "left")
             rest = rare.select("row", *(term.alias(name) for name, term in terms.items()))
             parts = partial.drop("rare").unionByName(rest, allowMissingColumns=True).groupBy("row")
@@ -166,32 +179,39 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
         yield from ((rows["word"], rows["uses_sum"]) for rows in totals.to_batches())
 
 
-def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    def count(batches: Batches) -> Iterator[Columns]:
-        cells = np.zeros(units.total**2, np.int64)
+def _unit_bigrams(texts: DataFrame, units: Units, train_tokens: int) -> SparseBigrams:
+    shared = texts.sparkSession.sparkContext.broadcast(units)
+
+    def sequences(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokens = _tokens(chunk["text"])
-            sequence = units.of(tokens.distinct)[tokens.codes]
-            np.add.at(cells, np.roll(sequence, 1) * units.total + sequence, 1)
-        used = np.flatnonzero(cells)
-        yield used, cells[used]
+            yield shared.value.of(tokens.distinct)[tokens.codes]
+
+    try:
+        return count_bigrams(texts, sequences, units.total, train_tokens)
+    finally:
+        shared.destroy()
 
-    counts = map_batches(texts, count, "cell int, uses long").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    bigrams = np.zeros((units.total, units.total))
-    bigrams.flat[counts["cell"].to_numpy()] = counts["uses"].to_numpy()
-    return bigrams
+
+def _starting_classes(bigrams: SparseBigrams, units: Units, classes: int) -> np.ndarray:
+    """Where the units start from: the classes of a coarse model of the commonest words and endings."""
+    ending = np.concatenate([units.ending_of(units.words), np.arange(len(units.endings) + 1)])
+    single = min(_STARTING_GROUPS, len(units.words))
+    group = np.concatenate([np.arange(single), single + np.minimum(ending[single:], _STARTING_GROUPS - 1)])
+    return exchange_classes(bigrams.class_bigrams(group, int(group.max()) + 1), classes)[group]
 
 
 def fit_language_model(
     documents: DataFrame,
     text_column: str = "text",
     classes: int = 64,
-    word_units: int = 768,
-    ending_units: int = 767,
     shipped_words: int = 1 << 18,
 ) -> ClassLanguageModel:
     """Count all words and unit bigrams of all texts, repeated rows included, and cluster the units into ``classes``.
 
+    All words used at least 8 times are units, and so are all endings whose rarer words are used that often together.
+    The units and their classes are broadcast; their bigram counts are never collected.
+
     Transitions are smoothed after Witten and Bell. A class keeps as much mass for unseen words as its endings have
     words that occur once, plus one per ending. Tasks get the counts of at most ``shipped_words`` frequent words and
     look up all others by a join, in which no word is frequent; the scores do not depend on that number.
@@ -204,29 +224,26 @@ def fit_language_model(
         # A corpus of n tokens has fewer than the square root of 2n different counts.
         spectrum = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
         counts, words_with_count = np.array(spectrum, np.int64).reshape(-1, 2).T
-
-        def most_frequent(limit: int) -> pa.Table:
-            too_low = int(counts[np.cumsum(words_with_count) > limit].max(initial=0))
-            short = F.octet_length("word") <= _MAX_SHIPPED_WORD_BYTES
-            return vocabulary.where((F.col("count") > too_low) & short).toArrow().sort_by("word")
-
-        frequent, own_units = most_frequent(shipped_words), most_frequent(word_units)
-        own_units = own_units.filter(pc.field("count") >= _MIN_USES_OF_UNIT)
-        by_ending = vocabulary.groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("ending"))
-        endings = by_ending.agg(F.count("*").alias("words"), F.count_if(F.col("count") == 1).alias("once"))
-        endings = endings.where(F.col("words") >= _MIN_USES_OF_UNIT).orderBy(F.desc("words"), "ending")
-        endings = endings.limit(ending_units).toArrow()
+        train_tokens = int(counts @ words_with_count)
+        too_low = int(counts[np.cumsum(words_with_count) > shipped_words].max(initial=0))
+        short = F.octet_length("word") <= _MAX_SHIPPED_WORD_BYTES
+        frequent = vocabulary.where((F.col("count") > too_low) & short).toArrow().sort_by("word")
+
+        is_unit = F.col("count") >= _MIN_USES_OF_UNIT
+        own_units = vocabulary.where(is_unit).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        by_ending = vocabulary.where(~is_unit).groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("ending"))
+        endings = by_ending.agg(F.count_if(F.col("count") == 1).alias("once"), F.sum("count").alias("count"))
+        endings = endings.where(is_unit).toArrow().sort_by([("count", "descending"), ("ending", "ascending")])
         units = Units(own_units["word"].combine_chunks(), endings["ending"].combine_chunks())
-        bigrams = _unit_bigrams(texts, units)
+        bigrams = _unit_bigrams(texts, units, train_tokens)
+        membership, followers = bigrams.exchange(_starting_classes(bigrams, units, classes), classes)
 
-    membership = exchange_classes(bigrams, classes)
     once = endings["once"].to_numpy()
     once = np.append(once, words_with_count[counts == 1].sum() - once.sum())
     unseen = np.bincount(membership[len(units.words) :], once + 1, classes)
-    followers = class_bigrams(bigrams, membership, classes)
     masses = followers.sum(axis=0) + unseen
     smoothed = followers + np.outer(np.count_nonzero(followers, axis=1) + 1, masses / masses.sum())
     transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
     shipped = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
     tables = Tables(units, membership, transitions, unseen, masses, *shipped)
-    return ClassLanguageModel(tables, vocabulary, int(counts @ words_with_count), int(words_with_count.sum()))
+    return ClassLanguageModel(tables, vocabulary, train_tokens, int(words_with_count.sum()))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+MIN_GAIN = 1e-6
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -20,6 +22,40 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_n_log_n(transitions).sum() - sum(_n_log_n(transitions.sum(axis)).sum() for axis in (0, 1)))
 
 
+def _change(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def move_gains(
+    transitions: np.ndarray, old: np.ndarray, after: np.ndarray, ahead: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """How much the likelihood rises if one word (row) alone moves from its ``old`` class to each class (column).
+
+    ``after`` and ``ahead`` count its neighbours by class, apart from the ``doubled`` times that it follows itself.
+    """
+    words, classes, diagonal = np.arange(len(old)), len(transitions), transitions.diagonal()
+    # The four cells in which the old and the new class meet change from both sides.
+    within = after + ahead + doubled[:, None]
+    gains = _change(diagonal, within) + _change(diagonal[old], -within[words, old])[:, None]
+    for table, near, far in ((transitions, after, ahead), (transitions.T, ahead, after)):
+        sizes, uses = table.sum(axis=1), near.sum(axis=1) + doubled
+        gains -= _change(sizes, uses[:, None]) + _change(sizes[old], -uses)[:, None]
+        others, rows, present = near.copy(), table[old], _n_log_n(table)[old]
+        others[words, old] = 0
+        left = _n_log_n(rows - others)
+        gains += (left - present).sum(axis=1, keepdims=True) + _n_log_n(rows - others + far[words, old, None]) - left
+
+        # Many words have the same count of a class, and so the same effect on the class that they join.
+        word, other = np.nonzero(others)
+        cases, case = np.unique(others[word, other].astype(np.int64) * classes + other, return_inverse=True)
+        joined = _n_log_n(table[:, cases % classes] + cases // classes) - _n_log_n(table)[:, cases % classes]
+        joined[cases % classes, np.arange(len(cases))] = 0
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        gains[word[starts]] += np.transpose([np.add.reduceat(effects.take(case), starts) for effects in joined])
+    gains[words, old] = 0
+    return gains
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int, max_sweeps: int = 12) -> np.ndarray:
     """A class for each word, where ``bigrams[i, j]`` says how often word j follows word i.
 
@@ -49,7 +85,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int, max_sweeps: int = 12) ->
             others = np.stack([transitions.sum(axis=1) + ahead, transitions.sum(axis=0) + after])
             gains -= (_n_log_n(others + [[as_first[word]], [as_second[word]]]) - _n_log_n(others)).sum(axis=0)
 
-            new = membership[word] = gains.argmax() if gains.max() > gains[old] + 1e-6 else old
+            new = membership[word] = gains.argmax() if gains.max() > gains[old] + MIN_GAIN else old
             transitions[new] += after
             transitions[:, new] += ahead
             transitions[new, new] += doubled
