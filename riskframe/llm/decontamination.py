@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+import itertools
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,6 +35,8 @@ from riskframe.llm.tables import KEY, broadcast_if_few, document_key, scratch_sp
 from riskframe.llm.text import Characters, extend_hashes, fold_characters, text_of
 from riskframe.sources.parquet import keep
 
+log = logging.getLogger(__name__)
+
 _CHUNK_BYTES = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 12
@@ -46,7 +50,7 @@ class MatchRule:
 
     Attributes:
         passage_chars: Every stretch of an item of this length is a passage. A shorter item is one passage.
-        min_chars: Shorter items are not searched, as clean text contains them by chance.
+        min_chars: Shorter items must be quoted as whole words without an edit, as clean text comes close by chance.
         error_rate: The edits allowed per character of a passage, as far as the lemma leaves a q-gram to find.
         gram_chars: The length q of the q-grams.
     """
@@ -62,7 +66,7 @@ class MatchRule:
 
     def sections(self, item: str) -> list[str]:
         """An item whose characters are already folded; a very long one in pieces that hold each passage once."""
-        passages = max(1, len(item) - self.passage_chars + 1) if len(item) >= self.min_chars else 0
+        passages = max(1, len(item) - self.passage_chars + 1)
         length = _PASSAGES_PER_SECTION + self.passage_chars - 1
         return [item[start : start + length] for start in range(0, passages, _PASSAGES_PER_SECTION)]
 
@@ -198,8 +202,45 @@ class PassageIndex:
         return edits
 
 
+def _is_word_character(codes: np.ndarray) -> np.ndarray:
+    """Digits and cased letters. Scripts without case may also lack spaces, so a word can end anywhere in them."""
+    characters = codes.view("U1")
+    return np.strings.islower(characters) | np.strings.isdigit(characters)
+
+
+class ShortItemIndex:
+    """A bounded block of distinct short items, and the search for their exact quotes that split no word."""
+
+    def __init__(self, items: list[str]) -> None:
+        self._by_length = {}
+        self._occupied = np.zeros(1 << _BUCKET_BITS, bool)
+        ordered = sorted((len(item), item, number) for number, item in enumerate(items))
+        for length, group in itertools.groupby(ordered, lambda entry: entry[0]):
+            _, alike, numbers = map(np.array, zip(*group, strict=True))
+            self._by_length[length] = alike, numbers
+            self._occupied[_gram_hashes(alike.view(np.uint32), length)[::length] >> (32 - _BUCKET_BITS)] = True
+
+    def search(self, texts: Characters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Chunks of text number, item number and edits, which are 0. A match can come more than once."""
+        codes, hashes, borders = texts.codes, texts.codes, offsets(texts.counts)
+        for length in range(1, max(self._by_length) + 1):
+            if length in self._by_length:
+                items, numbers = self._by_length[length]
+                places = np.flatnonzero(self._occupied.take(hashes >> (32 - _BUCKET_BITS)))
+                for part in portions(np.full(len(places), length), _HITS_AT_ONCE):
+                    quotes = codes[places[part, None] + np.arange(length)].view(items.dtype).ravel()
+                    slots = np.minimum(np.searchsorted(items, quotes), len(items) - 1)
+                    equal = items[slots] == quotes
+                    starts, found = places[part][equal], numbers[slots[equal]]
+                    edges = _is_word_character(codes[starts[:, None, None] + [[-1, 0], [length - 1, length]]])
+                    pairs = (np.searchsorted(borders, starts, "right") - 1) << 32 | found
+                    text, item = np.divmod(np.unique(pairs[~edges.all(axis=2).any(axis=1)]), 1 << 32)
+                    yield text, item, np.zeros_like(text)
+            hashes = extend_hashes(hashes, codes)
+
+
 def _sections(items: DataFrame, rule: MatchRule) -> DataFrame:
-    """The distinct sections of the items, each with the smallest ``item_id`` that has it."""
+    """The sections of each item, with its ``item_id``. An item without letters or digits has one empty section."""
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
@@ -208,18 +249,24 @@ def _sections(items: DataFrame, rule: MatchRule) -> DataFrame:
             yield chunk["item_id"], [rule.sections(item) for item in folded]
 
     lists = map_batches(items, cut, "item_id long, sections array<string>")
-    sections = lists.select("item_id", F.explode("sections").alias("section"))
-    return sections.groupBy("section").agg(F.min("item_id").alias("item_id"))
+    return lists.select("item_id", F.explode("sections").alias("section"))
 
 
 def _matches(texts: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
     sections, item_ids = block["section"].to_pylist(), block["item_id"].combine_chunks()
+    is_short = np.array([len(section) < rule.min_chars for section in sections])
 
     def search(batches: Batches) -> Iterator[Columns]:
-        index = PassageIndex(sections, rule)
+        indexes = [
+            (index_of(list(itertools.compress(sections, chosen))), item_ids.filter(chosen))
+            for index_of, chosen in ((ShortItemIndex, is_short), (lambda long: PassageIndex(long, rule), ~is_short))
+            if chosen.any()
+        ]
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            for text, section, edits in index.search(fold_characters(chunk["text"])):
-                yield chunk["doc"].take(text), chunk["digest"].take(text), item_ids.take(section), edits
+            folded = fold_characters(chunk["text"])
+            for index, ids in indexes:
+                for text, section, edits in index.search(folded):
+                    yield chunk["doc"].take(text), chunk["digest"].take(text), ids.take(section), edits
 
     return map_batches(texts, search, "doc long, digest int, item_id long, edits int")
 
@@ -238,15 +285,20 @@ def find_contamination(
     the fewest ``edits`` of any match, which is null if there is none. Equal items are credited to the smallest id.
     Tasks hold about as much text as ``block_passages`` passages laid end to end; a larger benchmark takes more passes.
 
-    Null and empty documents are clean, and null and empty items match nothing. An item without an id contaminates
-    but is not listed. Repeated rows and rows without an id are each judged by their own text. An empty benchmark
-    leaves all rows clean, and no documents give no rows.
+    Null and empty documents are clean. Items without a letter or digit match nothing, and their number is logged; all
+    others are searched, however short. An item without an id contaminates but is not listed. Repeated rows and rows
+    without an id are each judged by their own text. An empty benchmark leaves all rows clean, and no documents give no
+    rows.
     """
     spark = documents.sparkSession
     texts = documents.select(*document_key(id_column, text_column), text_of(text_column).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
     with scratch_space(spark) as keep_result:
-        sections = keep(_sections(items, rule), "sections")
+        owned = keep(_sections(items, rule), "item_sections")
+        if blank := owned.where("section = ''").count():
+            log.warning("%d benchmark items have no letter or digit to search for", blank)
+        distinct = owned.where("section != ''").groupBy("section").agg(F.min("item_id").alias("item_id"))
+        sections = keep(distinct, "sections")
         characters = sections.agg(F.sum(F.length("section"))).first()[0] or 0
         blocks = -(-characters // (block_passages * rule.passage_chars))
         found = [texts.selectExpr(*KEY, "0L AS item_id", "0 AS edits").limit(0)]
