@@ -31,7 +31,7 @@ from riskframe.llm.batches import (
     run_lengths,
     text_chunks,
 )
-from riskframe.llm.tables import KEY, broadcast_if_few, document_key, scratch_space, with_key
+from riskframe.llm.tables import KEY, broadcast_if_few, document_key, keep_counted, scratch_space, with_key
 from riskframe.llm.text import Characters, extend_hashes, fold_characters, text_of
 from riskframe.sources.parquet import keep
 
@@ -253,12 +253,12 @@ def _sections(items: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _matches(texts: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
-    sections, item_ids = block["section"].to_pylist(), block["item_id"].combine_chunks()
+    sections, section_ids = block["section"].to_pylist(), block["section_id"].combine_chunks()
     is_short = np.array([len(section) < rule.min_chars for section in sections])
 
     def search(batches: Batches) -> Iterator[Columns]:
         indexes = [
-            (index_of(list(itertools.compress(sections, chosen))), item_ids.filter(chosen))
+            (index_of(list(itertools.compress(sections, chosen))), section_ids.filter(chosen))
             for index_of, chosen in ((ShortItemIndex, is_short), (lambda long: PassageIndex(long, rule), ~is_short))
             if chosen.any()
         ]
@@ -268,7 +268,7 @@ def _matches(texts: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
                 for text, section, edits in index.search(folded):
                     yield chunk["doc"].take(text), chunk["digest"].take(text), ids.take(section), edits
 
-    return map_batches(texts, search, "doc long, digest int, item_id long, edits int")
+    return map_batches(texts, search, "doc long, digest int, section_id long, edits int")
 
 
 def find_contamination(
@@ -282,7 +282,7 @@ def find_contamination(
     """Search every whole document for the passages of the ``benchmark`` items (item_id, text).
 
     Returns for each row the struct ``row`` with all its columns, ``contaminated``, the sorted ``item_ids`` found, and
-    the fewest ``edits`` of any match, which is null if there is none. Equal items are credited to the smallest id.
+    the fewest ``edits`` of any match, which is null if there is none. A passage counts for all items that have it.
     Tasks hold about as much text as ``block_passages`` passages laid end to end; a larger benchmark takes more passes.
 
     Null and empty documents are clean. Items without a letter or digit match nothing, and their number is logged; all
@@ -297,19 +297,22 @@ def find_contamination(
         owned = keep(_sections(items, rule), "item_sections")
         if blank := owned.where("section = ''").count():
             log.warning("%d benchmark items have no letter or digit to search for", blank)
-        distinct = owned.where("section != ''").groupBy("section").agg(F.min("item_id").alias("item_id"))
-        sections = keep(distinct, "sections")
+        distinct = owned.where("section != ''").select("section").distinct()
+        sections = keep(distinct.withColumn("section_id", F.monotonically_increasing_id()), "sections")
+        sources = keep_counted(owned.distinct().join(sections, "section").drop("section"), "section_items")
         characters = sections.agg(F.sum(F.length("section"))).first()[0] or 0
         blocks = -(-characters // (block_passages * rule.passage_chars))
-        found = [texts.selectExpr(*KEY, "0L AS item_id", "0 AS edits").limit(0)]
+        found = [texts.selectExpr(*KEY, "0L AS section_id", "0 AS edits").limit(0)]
         for number in range(blocks):
             if len(block := sections.where(F.pmod(F.xxhash64("section"), F.lit(blocks)) == number).toArrow()):
                 found.append(keep(_matches(texts, block, rule), "matches"))
-        per_item = functools.reduce(DataFrame.union, found).groupBy(*KEY, "item_id").agg(F.min("edits").alias("edits"))
+        fewest = F.min("edits").alias("edits")
+        per_section = functools.reduce(DataFrame.union, found).groupBy(*KEY, "section_id").agg(fewest)
+        per_item = per_section.join(sources, "section_id").groupBy(*KEY, "item_id").agg(fewest)
         per_item = keep_result(per_item, "contamination")
 
     item_ids = F.sort_array(F.collect_list("item_id")).alias("item_ids")
-    per_document = per_item.groupBy(*KEY).agg(item_ids, F.min("edits").alias("edits"))
+    per_document = per_item.groupBy(*KEY).agg(item_ids, fewest)
     per_document = broadcast_if_few(per_document, per_item.count())
     listed = F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids")
     judged = with_key(documents, id_column, text_column).join(per_document, KEY, "left")
