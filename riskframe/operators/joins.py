@@ -10,15 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.clock import DAY
+from riskframe.operators.blocks import DATE_BLOCK, DateBlocks
 
 
-def attach(frame: DataFrame, lookup: DataFrame, on: Mapping[str, str], row_key: str) -> DataFrame:
+def attach(
+    frame: DataFrame, lookup: DataFrame, on: Mapping[str, str], row_key: str, blocks: DateBlocks | None = None
+) -> DataFrame:
     """Add the non-key columns of ``lookup``; ``on`` maps columns of the frame to the lookup's key columns.
 
     Rows with a null in their key match nothing, yet a shuffle would send all of them to the same task. They
     are salted by ``row_key`` instead. Other hot keys are split by adaptive execution.
+
+    If the frame lies in ``blocks`` of a date among the keys, each lookup row is sent to the blocks of its date.
+    Within a stage the frame's rows then stay where they are.
     """
     lookup = lookup.withColumnsRenamed({theirs: ours for ours, theirs in on.items()})
+    if blocks:
+        spread = lookup.withColumn("_salt", F.explode(blocks.of_date())).hint("shuffle_hash")
+        return frame.withColumn("_salt", F.col(DATE_BLOCK)).join(spread, [*on, "_salt"], "left").drop("_salt")
     unmatchable = functools.reduce(operator.or_, (F.col(name).isNull() for name in on))
     salted = frame.withColumn("_salt", F.when(unmatchable, F.hash(row_key)).otherwise(0))
     # The lookup's salt is 0 too, but not as a constant, which the optimizer would take out of the join key.

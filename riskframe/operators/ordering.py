@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskframe.operators.selection import greatest_per_key
 from riskframe.sources.parquet import keep
 
 # A key is hot when it holds more than this share of the rows, or more rows than one task should sort.
@@ -49,8 +50,35 @@ def has_hot_key(frame: DataFrame, key: str) -> bool:
     return largest is not None and largest > min(HOT_KEY_ROWS, HOT_KEY_SHARE * total)
 
 
+def _preceding(key: str, columns: Sequence[str], window: WindowSpec) -> Column:
+    # A struct that is lagged whole would be built before the shuffle, which would then carry its columns twice.
+    lagged = F.struct(*(F.lag(name).over(window).alias(name) for name in columns))
+    return F.when(F.lag(key).over(window) == F.col(key), lagged)
+
+
+def _previous_by_block(
+    frame: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], block: str
+) -> DataFrame:
+    keyed = frame.where(F.col(key).isNotNull()).select(*dict.fromkeys([key, block, *order, *columns]))
+    next_block = F.lead(block).over(Window.partitionBy(key).orderBy(block))
+    lent = greatest_per_key(keyed, [block, key], order).withColumn(block, next_block).where(F.col(block).isNotNull())
+    return (
+        frame.withColumn("_own", F.lit(True))
+        .unionByName(lent, allowMissingColumns=True)
+        .repartition(block)
+        .withColumn("previous", _preceding(key, columns, Window.partitionBy(block, key).orderBy(*order)))
+        .where("_own")
+        .drop("_own")
+    )
+
+
 def with_previous(
-    frame: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], hot: bool | None = None
+    frame: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    hot: bool | None = None,
+    block: str | None = None,
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the preceding row with the same key.
 
@@ -60,18 +88,21 @@ def with_previous(
     If no key is ``hot``, this is one window. Otherwise the rows are numbered and cut into blocks of 1,024
     regardless of key, and each block borrows the last row of the one before. ``hot`` is measured on the frame
     unless the caller knows a cheaper table to measure it on.
+
+    ``block`` may name a non-null column that never falls along a key's order. Without a hot key the rows are then
+    partitioned by it, and each block borrows its keys' last rows before it. The frame is read twice for that.
     """
     if not (has_hot_key(frame, key) if hot is None else hot):
-        previous = F.lag(F.struct(*columns)).over(Window.partitionBy(key).orderBy(*order))
-        return frame.withColumn("previous", F.when(F.col(key).isNotNull(), previous))
+        if block:
+            return _previous_by_block(frame, key, order, columns, block)
+        return frame.withColumn("previous", _preceding(key, columns, Window.partitionBy(key).orderBy(*order)))
 
     numbered = with_sequence_index(frame, [key, *order], "_index").frame
     own_block, next_rows_block = (F.shiftright(F.col("_index") + ahead, _BLOCK_BITS) for ahead in (0, 1))
     in_block = Window.partitionBy("_block").orderBy("_index")
-    same_key = F.lag(key).over(in_block) == F.col(key)
     return (
         numbered.withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
-        .withColumn("previous", F.when(same_key, F.lag(F.struct(*columns)).over(in_block)))
+        .withColumn("previous", _preceding(key, columns, in_block))
         .where(F.col("_block") == own_block)
         .drop("_index", "_block")
     )

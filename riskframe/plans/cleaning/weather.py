@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.clock import following_hour, to_utc
+from riskframe.functions.packed import pack, unpack
 from riskframe.operators.profiling import row_counts
 from riskframe.operators.selection import greatest_per_key
 from riskframe.plans.cleaning.airports import per_airport_lookup, sites
@@ -43,18 +44,21 @@ def latest_per_airport_hour(
     They are thinned in UTC because the two local hours around a clock change can be the same instant.
     """
     station = ["station_id", "tz_timezone"]
-    zoned = airport_sites.where("tz_timezone IS NOT NULL")
+    # The code of its first airport is a shorter name for a station in a zone.
+    site = F.min("iata").over(Window.partitionBy(*station))
+    zoned = airport_sites.where("tz_timezone IS NOT NULL").withColumn("site", site)
     hour = to_utc(following_hour(F.col("report_time")), F.col("tz_timezone"))
     timed = (
-        reports.join(zoned.select(*station).distinct(), "station_id")
+        reports.join(zoned.select(*station, "site").distinct(), "station_id")
         # A filter cannot be pushed through explode, so each time is parsed once rather than twice.
         .withColumn("hour_utc", F.explode(F.array(hour)))
         .where("hour_utc IS NOT NULL")
     )
     # Reports that tie up to the last wanted field agree in all wanted fields, so later ones need not be read.
     deciding = REPORT_PRECEDENCE[: max(map(REPORT_PRECEDENCE.index, fields), default=0) + 1]
-    latest = greatest_per_key(timed, ["hour_utc", *station], deciding)
-    return latest.join(zoned, station).selectExpr("iata", "hour_utc", "station_id", "report_time", *fields)
+    packed = timed.select("hour_utc", "site", pack(deciding).alias("report"))
+    latest = unpack(greatest_per_key(packed, ["hour_utc", "site"], ["report"]), "report", deciding)
+    return latest.join(zoned, "site").selectExpr("iata", "hour_utc", "station_id", "report_time", *fields)
 
 
 def served_sites(run: Run) -> DataFrame:

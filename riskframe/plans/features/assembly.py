@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.weather_codes import FLAG_NAMES
+from riskframe.operators.blocks import DATE_BLOCK, DateBlocks, date_blocks
 from riskframe.operators.joins import attach
 from riskframe.plans.cleaning.flights import stored_flights, with_split
 from riskframe.plans.cleaning.merge import MERGED, stored_merge
 from riskframe.plans.features.calendar import travel_days, with_holiday_period
-from riskframe.plans.features.conditions import with_condition_flags
+from riskframe.plans.features.conditions import route, with_condition_flags
 from riskframe.plans.features.daily_rates import LAGGED_RATES, lagged_figures, stored_daily_counts
 from riskframe.plans.features.forecasts import stored_forecasts
 from riskframe.plans.features.network import stored_pagerank
@@ -20,7 +21,7 @@ from riskframe.plans.features.recent_delays import stored_carrier_rates, with_ca
 from riskframe.plans.features.rotations import has_hot_tail, with_previous_flight
 from riskframe.plans.run import ALL_SETTINGS, Run
 from riskframe.session import side_by_side
-from riskframe.sources.parquet import keep_lookup
+from riskframe.sources.parquet import Lookup, keep_measured_lookup
 from riskframe.sources.schemas import CODED_READINGS, DOUBLE, INT, STRING, schema_of, types_of
 
 FEATURE_SETTINGS = tuple(name for name in ALL_SETTINGS if name not in ("folds", "fit_partitions"))
@@ -41,21 +42,27 @@ FEATURES = schema_of(
 )
 
 
-def _airport_days(run: Run, end: str) -> DataFrame:
+def _airport_days(run: Run, end: str) -> Lookup:
     """All that a flight takes from one ``end`` on its date, lagged figures and forecast, as one join side."""
     flights, settings = stored_flights(run), run.settings
     figures = lagged_figures(stored_daily_counts(run, flights), end, settings.lag_days, settings.excluded_date)
     forecasts = stored_forecasts(run, flights).selectExpr(
         "ds AS flight_date", f"airport AS {end}", f"trend AS {end}_forecast_trend", f"yhat AS {end}_forecast_pred"
     )
-    return keep_lookup(figures.join(forecasts, ["flight_date", end], "full"), f"{end}_days")
+    return keep_measured_lookup(figures.join(forecasts, ["flight_date", end], "full"), f"{end}_days")
+
+
+def _with_airport_days(flights: DataFrame, days: Lookup, end: str, blocks: DateBlocks) -> DataFrame:
+    on = {"flight_date": "flight_date", end: end}
+    return attach(flights, days.rows, on, "flight_key", None if days.is_small else blocks)
 
 
 def _assemble(run: Run) -> DataFrame:
-    flights, hot, carrier_rates, origin_days, dest_days, _ = side_by_side(
+    flights, blocks, hot, carrier_rates, origin_days, dest_days, _ = side_by_side(
         run.spark,
         [
             lambda: stored_merge(run),
+            lambda: date_blocks(stored_flights(run), "flight_date"),
             lambda: has_hot_tail(run),
             lambda: stored_carrier_rates(run),
             lambda: _airport_days(run, "origin"),
@@ -63,18 +70,25 @@ def _assemble(run: Run) -> DataFrame:
             lambda: stored_pagerank(run, stored_flights(run)),
         ],
     )
+    # The coded weather texts stay behind: their flags cross the shuffle as the bits of one number.
+    bits = sum(F.col(name) * (1 << bit) for bit, name in enumerate(FLAG_NAMES))
+    slim = with_condition_flags(flights).withColumn("conditions", bits).drop("route", *FLAG_NAMES, *CODED_READINGS)
+    conditions = {name: F.getbit("conditions", F.lit(bit)).cast("int") for bit, name in enumerate(FLAG_NAMES)}
+    in_blocks = blocks.assign(slim, F.coalesce("tail_num", "flight_key"))
     # An aircraft's previous flight may be one that is in neither set, so the flag comes before any filter.
-    flagged = with_previous_flight(flights, hot=hot, arrival_delay="reported_arr_delay")
+    flagged = with_previous_flight(in_blocks, hot=hot, arrival_delay="reported_arr_delay", block=DATE_BLOCK)
     return (
         with_split(flagged, run.settings.test_year)
+        .transform(_with_airport_days, origin_days, "origin", blocks)
+        .transform(_with_airport_days, dest_days, "dest", blocks)
         .join(origin_ranks(run), "origin", "left" if run.settings.keep_unranked_origins else "inner")
         .transform(with_holiday_period, travel_days(run))
         .transform(with_carrier_rates, carrier_rates)
-        .transform(attach, origin_days, {"flight_date": "flight_date", "origin": "origin"}, "flight_key")
-        .transform(attach, dest_days, {"flight_date": "flight_date", "dest": "dest"}, "flight_key")
-        .transform(with_condition_flags)
+        .withColumns({"route": route(), **conditions})
         # Stations report a gust only when there is one.
         .fillna({"hourly_wind_gust_speed": 0})
+        # Neighbours then share their weather and forecasts, which shrinks the files and every later shuffle.
+        .sortWithinPartitions("flight_date", "origin", "sched_dep_utc", "flight_key")
     )
 
 

@@ -24,7 +24,11 @@ PREVIOUS_FLIGHT = schema_of(flight_key=STRING, prev_flight_key=STRING, gap_minut
 
 
 def with_previous_flight(
-    flights: DataFrame, arrival: str = "sched_arr_utc", hot: bool | None = None, arrival_delay: str = "arr_delay"
+    flights: DataFrame,
+    arrival: str = "sched_arr_utc",
+    hot: bool | None = None,
+    arrival_delay: str = "arr_delay",
+    block: str | None = None,
 ) -> DataFrame:
     """Add ``prev_flight_key``, ``gap_minutes`` since that flight's ``arrival``, and ``prev_flight_delayed``.
 
@@ -32,7 +36,7 @@ def with_previous_flight(
     recover. An unknown gap or arrival delay counts as 0. A flight's own outcome plays no part.
     """
     carried = ["flight_key", "dest", "dep_del15", arrival_delay, arrival]
-    flights = with_previous(flights, "tail_num", FLIGHT_ORDER, carried, hot)
+    flights = with_previous(flights, "tail_num", FLIGHT_ORDER, carried, hot, block)
     gap = minutes_between(F.col(f"previous.{arrival}"), F.col("sched_dep_utc"))
     lateness = toward_zero(F.zeroifnull(nan_to_null(F.col(f"previous.{arrival_delay}"))))
     came_here_late = F.expr("previous.dep_del15 = 1 AND previous.dest = origin")

@@ -53,7 +53,8 @@ class Recipe:
         # A regression only sums over its rows, so it can read them as they lie.
         ordered = self.estimator.func is not logistic
         rows = training_rows(run, self.name, prepared, self.balancing, ordered=ordered, shared_as=shared_as)
-        model = self.estimator(len(preparation.feature_names)).fit(rows)
+        with run.small_tasks():
+            model = self.estimator(len(preparation.feature_names)).fit(rows)
         return PipelineModel([PreparationStage(preparation), portable(model)])
 
 

@@ -9,11 +9,13 @@ import json
 import logging
 import threading
 from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskframe.session import small_tasks
 from riskframe.sources import files
 from riskframe.sources.airport_file import AIRPORT_FILE, read_airport_file
 from riskframe.sources.parquet import broadcast_if_small, read_checked, scratch_tables, write_table
@@ -123,6 +125,15 @@ class Run:
         for table in tables:
             self.raw(table)
 
+    def small_tasks(self) -> AbstractContextManager[None]:
+        """A block in which the number of tasks follows the size of the raw tables."""
+
+        def input_bytes() -> int:
+            present = (path for path in map(self.raw_path, _STAGE_INPUTS) if files.exists(self.spark, path))
+            return sum(files.size_in_bytes(self.spark, path) for path in present)
+
+        return small_tasks(self.spark, self.once("input_bytes", input_bytes))
+
     @property
     def output_dir(self) -> str:
         """The run's output folder. Jobs that store nothing never ask for one."""
@@ -175,11 +186,11 @@ class Run:
                 return read_checked(self.spark, path, schema)
             if not replace and files.exists(self.spark, path):
                 raise FileExistsError(f"{path} already exists and may not be replaced")
-            with scratch_tables(self.spark):
+            with self.small_tasks(), scratch_tables(self.spark):
                 frame = build().selectExpr(*schema.names)
                 check_schema(frame.schema, schema, name)
                 log.info("writing %s", path)
-                written = write_table(frame, path, partition_by, replace)
+                written = write_table(frame, path, partition_by, replace, compact=True)
                 if audit:
                     self.report(name, audit(written))
             files.mark_complete(self.spark, path, provenance)

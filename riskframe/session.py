@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+import math
+import re
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -27,6 +32,26 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# In a sort or an aggregation, rows take over ten times their size in Parquet and three times their size in a shuffle.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = 8 << 20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# With a file open for each folder of a table, a task need not sort its rows by folder first.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MIN_OPEN_FILES = 8
+
+# When this is off, rows that are already partitioned by one key of a join are not shuffled again for it.
+_SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
+# For each session, its open `small_tasks` blocks and the settings that the first of them replaced.
+_open_blocks: Counter[SparkSession] = Counter()
+_replaced: dict[SparkSession, dict[str, str | None]] = {}
+_blocks_lock = threading.Lock()
+
 
 def get_spark(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -36,6 +61,46 @@ def get_spark(master: str | None = None, config: Mapping[str, str] | None = None
     return builder.getOrCreate()
 
 
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit)
+
+
+def _small_task_settings(spark: SparkSession, input_bytes: int) -> dict[str, int]:
+    settings = {name: min(most, _in_bytes(spark.conf.get(name))) for name, most in _TASK_BYTES.items()}
+    partitions = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    settings[_INITIAL_PARTITIONS] = max(partitions, math.ceil(input_bytes / _INPUT_BYTES_PER_SHUFFLE_PARTITION))
+    settings[_OPEN_FILES] = max(_MIN_OPEN_FILES, int(spark.conf.get(_OPEN_FILES)))
+    return {**settings, _SHUFFLE_BY_ALL_KEYS: False}
+
+
+@contextlib.contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """A block in which more input means more tasks rather than larger ones, which would spill to disk.
+
+    Settings that already ask for smaller tasks stay. Blocks may overlap; the last to end restores the settings.
+    """
+    with _blocks_lock:
+        if not _open_blocks[spark]:
+            settings = _small_task_settings(spark, input_bytes)
+            _replaced[spark] = {name: spark.conf.get(name, None) for name in settings}
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _blocks_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name, before in _replaced.pop(spark).items():
+                    if before is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Call functions that each submit Spark jobs, ``at_once`` at a time, and return their results in order.
 

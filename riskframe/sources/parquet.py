@@ -6,6 +6,7 @@ import contextlib
 import contextvars
 import functools
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from riskframe.sources.schemas import check_schema
 BROADCAST_LIMIT_SETTING = "spark.riskframe.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# All values of a feature vector share one dictionary, which outgrows Parquet's usual 1 MB.
+_COMPACT_FILES = {"compression": "zstd", "parquet.dictionary.page.size": 8 * 1024 * 1024}
+
 Keep = Callable[[DataFrame, str], DataFrame]
 
 # The folders made in the innermost open `scratch_tables` block.
@@ -31,9 +35,16 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return stored.select(*schema.names)
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = True) -> DataFrame:
-    """Write a table and return it as read back. Earlier output is replaced whole, or refused if not ``replace``."""
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = True, compact: bool = False
+) -> DataFrame:
+    """Write a table and return it as read back. Earlier output is replaced whole, or refused if not ``replace``.
+
+    A ``compact`` table takes a little longer to write and less space.
+    """
     writer = frame.write.mode("overwrite" if replace else "errorifexists").option("partitionOverwriteMode", "static")
+    if compact:
+        writer = writer.options(**_COMPACT_FILES)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -82,7 +93,21 @@ def broadcast_if_small(frame: DataFrame, bounded_by: str) -> DataFrame:
     return F.broadcast(frame) if files.size_in_bytes(spark, bounded_by) <= limit else frame
 
 
+class Lookup(NamedTuple):
+    """A join side, and whether it is marked for broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+
+def keep_measured_lookup(frame: DataFrame, label: str) -> Lookup:
+    """:func:`keep_lookup`, for callers that join a large side differently."""
+    path = _scratch_folder(frame.sparkSession, label)
+    stored = write_table(frame, path)
+    marked = broadcast_if_small(stored, path)
+    return Lookup(marked, marked is not stored)
+
+
 def keep_lookup(frame: DataFrame, label: str) -> DataFrame:
     """Compute a join side once into the shared folder, and broadcast it if it turns out small."""
-    path = _scratch_folder(frame.sparkSession, label)
-    return broadcast_if_small(write_table(frame, path), path)
+    return keep_measured_lookup(frame, label).rows

@@ -1,19 +1,26 @@
 """Properties of the plans that decide whether the jobs hold up on large, skewed data."""
 
+import itertools
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from riskframe.catalog import jobs
+from riskframe.functions.packed import pack, unpack
+from riskframe.operators.blocks import DATE_BLOCK, DateBlocks
 from riskframe.operators.joins import attach
+from riskframe.operators.ordering import with_previous
 from riskframe.plans.cleaning.flights import training_flights
 from riskframe.plans.cleaning.weather import reduced_weather
 from riskframe.plans.features.assembly import training_features
 from riskframe.plans.run import Run
+from riskframe.session import small_tasks
 from riskframe.sources.parquet import BROADCAST_LIMIT_SETTING
 from riskframe.statements import statement
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, frame_of, plan_of
 
 
 @pytest.fixture
@@ -82,3 +89,43 @@ def test_features_join_one_table_per_end_and_never_flights_to_flights(spark, awk
         ["origin"],
         ["predict_utc", "split", "op_carrier"],
     ]
+
+
+def test_one_shuffle_of_the_rows_serves_the_previous_row_and_joins_by_date(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days = [None, *(date(1969, 11, 1) + timedelta(days) for days in (0, 1, 40, 70, 71, 500))]
+    rows = [(number, [None, "", "a", "b", "c"][number % 5], days[number * number % 11 % 7]) for number in range(40)]
+    frame, blocks = frame_of(spark, "id int, tail string, day date", rows), DateBlocks("day", 3)
+    frame = frame.withColumns({"origin": F.col("id") % 2, "dest": F.col("id") % 3})
+    lookup = frame_of(spark, "day date, airport int, value int", [(day, 1, at) for at, day in enumerate(days)])
+
+    def joined(flights, blocks):
+        flights = with_previous(flights, "tail", ["day", "id"], ["id"], False, blocks and DATE_BLOCK)
+        for end in ("origin", "dest"):
+            values = lookup.withColumnRenamed("value", f"{end}_value")
+            flights = attach(flights, values, {"day": "day", end: "airport"}, "id", blocks)
+        return flights.select("id", "previous", "origin_value", "dest_value")
+
+    with small_tasks(spark, 0):
+        in_blocks = joined(blocks.assign(frame, F.col("tail")), blocks)
+        shuffled_by = set(re.findall(r"hashpartitioning\((\w+)#", plan_of(in_blocks)))
+        assert sorted(in_blocks.collect()) == sorted(joined(frame, None).collect())
+    assert shuffled_by == {DATE_BLOCK, "tail", "_salt"}
+
+
+def test_packed_texts_sort_like_their_parts_and_come_back_whole(spark):
+    # Made up for the test: texts full of the characters that packing itself uses.
+    texts = [None, "", "\x00", "\x00a", "\x01", "\x02", "\x02a", "\x02c", "\x03", "a", "a\x00", "a\x02b", "ab", "é"]
+    pairs = list(itertools.product(texts, texts))
+    packed = frame_of(spark, "one string, two string", pairs[::-1]).select(pack(["one", "two"]).alias("both"))
+    assert [tuple(row) for row in unpack(packed.orderBy("both"), "both", ["one", "two"]).collect()] == pairs
+
+
+def test_more_input_gives_more_tasks_until_the_last_block_ends(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    before = spark.conf.getAll
+    with small_tasks(spark, 8 << 30):
+        with small_tasks(spark, 8 << 30):
+            assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(1 << 20)
+        assert re.search(r"hashpartitioning\(id#\w+, 1024\)", plan_of(spark.range(9).repartition("id")))
+    assert spark.conf.getAll == before
