@@ -85,6 +85,17 @@ def with_key_and_date(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"flight_key": F.concat_ws("|", *IDENTITY), "flight_date": leading_date(F.col("fl_date"))})
 
 
+def calendar_of(day: Column) -> dict[str, Column]:
+    """The calendar columns of a flight on that day."""
+    parts = {"year": F.year, "quarter": F.quarter, "month": F.month, "day_of_month": F.dayofmonth}
+    return {**{name: part(day) for name, part in parts.items()}, "day_of_week": F.weekday(day) + 1}
+
+
+def key_part(name: str) -> Column:
+    """The text that stands in the place of an identity column in ``flight_key``."""
+    return F.substring_index(F.substring_index("flight_key", "|", IDENTITY.index(name) + 1), "|", -1)
+
+
 def each_once(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per flight, with its identity, ``flight_key``, ``flight_date`` and the given raw columns.
 

@@ -8,10 +8,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.implied import with_implied, without_implied
 from riskframe.functions.numbers import finite_or_null, parse_decimal, parse_int
 from riskframe.operators.joins import attach
 from riskframe.operators.profiling import row_counts
-from riskframe.plans.cleaning.flights import CLEAN_FLIGHTS, cleaned, stored_flights
+from riskframe.plans.cleaning.flights import (
+    CLEAN_FLIGHTS,
+    PREDICTION_LEAD,
+    calendar_of,
+    cleaned,
+    key_part,
+    stored_flights,
+)
 from riskframe.plans.cleaning.weather import REPORT_FIELDS, reduced_weather, stored_weather
 from riskframe.plans.run import Run
 from riskframe.session import side_by_side
@@ -70,7 +78,14 @@ def with_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
 def merge(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The merged table, from whole clean flights and hourly weather."""
     delays = {"arr_delay": F.col("arr_delay").try_cast("int"), "reported_arr_delay": F.col("arr_delay")}
-    return with_origin_weather(flights.withColumns(delays), weather).selectExpr(*_MERGE_STAGE.names)
+    implied = {
+        **calendar_of(F.col("flight_date")),
+        "op_carrier": key_part("op_carrier"),
+        "crs_dep_time": key_part("crs_dep_time").try_cast("int"),
+        "sched_dep_utc": F.timestamp_seconds(F.unix_seconds("predict_utc") + PREDICTION_LEAD),
+    }
+    joined = with_implied(with_origin_weather(without_implied(flights, implied), weather), implied)
+    return joined.withColumns(delays).selectExpr(*_MERGE_STAGE.names)
 
 
 def merged(run: Run, *columns: str, readings: Sequence[str] = REPORT_FIELDS) -> DataFrame:
