@@ -2,40 +2,91 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.sources.buckets import BUCKETS
+
 DATE_BLOCK = "date_block"
 
 PERIOD_DAYS = 32
 ROWS_PER_BLOCK = 150_000
 
+# Blocks are hashed to their buckets, so with fewer buckets many would share one.
+_BUCKETS_PER_BLOCK = 2
+_BUSY_DAY_PERCENTILE = 0.9
+
 
-def _period(date: str) -> Column:
+def _period(day: Column, days: int) -> Column:
     # Rows without a date form a period before all others.
-    return F.coalesce(F.floor(F.unix_date(date) / PERIOD_DAYS), F.lit(-(1 << 31)))
+    return F.coalesce(F.floor(day / days), F.lit(-(1 << 31)))
 
 
 class DateBlocks(NamedTuple):
-    """Periods of the column ``date``, each dealt into ``lots`` blocks. Later periods have higher block numbers."""
+    """Periods of the column ``date``, each dealt into ``lots`` blocks. Later periods have higher block numbers.
+
+    Attributes:
+        days: The length of a period.
+        crowded: If given, only these periods are dealt, each into its own number of at most ``lots`` blocks.
+        buckets: How many buckets the rows are worth storing in, if any.
+    """
 
     date: str
     lots: int
+    days: int = PERIOD_DAYS
+    crowded: Sequence[Sequence[int]] = ()
+    buckets: int = 0
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> DateBlocks:
+        """The blocks that a frame was assigned to. They travel with its column, also through Parquet."""
+        return cls(*json.loads(frame.schema[DATE_BLOCK].metadata["blocks"]))
+
+    def _lots_of(self, period: Column) -> Column:
+        if not self.crowded:
+            return F.lit(self.lots)
+        listed = ", ".join(f"{number}L, {lots}" for number, lots in self.crowded)
+        return F.coalesce(F.try_element_at(F.expr(f"map({listed})"), period), F.lit(1))
+
+    def _of_period(self, period: Column) -> Column:
+        first = period * self.lots
+        return F.sequence(first, first + (self._lots_of(period) - 1))
 
     def assign(self, frame: DataFrame, key: Column) -> DataFrame:
         """Add :data:`DATE_BLOCK`. Rows of one period and ``key`` share a block."""
-        return frame.withColumn(DATE_BLOCK, _period(self.date) * self.lots + F.pmod(F.xxhash64(key), self.lots))
+        period = _period(F.unix_date(self.date), self.days)
+        block = period * self.lots + F.pmod(F.xxhash64(key), self._lots_of(period))
+        return frame.select("*", block.alias(DATE_BLOCK, metadata={"blocks": json.dumps(self), BUCKETS: self.buckets}))
 
     def of_date(self) -> Column:
         """All blocks that may hold rows of a row's date."""
-        first = _period(self.date) * self.lots
-        return F.sequence(first, first + (self.lots - 1))
+        return self._of_period(_period(F.unix_date(self.date), self.days))
+
+    def spread(self, frame: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Copy each row to every :data:`DATE_BLOCK` of the days from ``first`` to ``last``, counted from 1970."""
+        periods = F.sequence(_period(first, self.days), _period(last, self.days))
+        in_periods = frame.withColumn("_period", F.explode(periods))
+        return in_periods.withColumn(DATE_BLOCK, F.explode(self._of_period(F.col("_period")))).drop("_period")
 
 
 def date_blocks(frame: DataFrame, date: str) -> DateBlocks:
-    """Blocks that hold about :data:`ROWS_PER_BLOCK` rows of the frame's busiest period."""
-    busiest = frame.groupBy(_period(date)).count().agg(F.max("count")).first()[0]
-    return DateBlocks(date, math.ceil((busiest or 1) / ROWS_PER_BLOCK))
+    """Blocks that hold up to about :data:`ROWS_PER_BLOCK` of the frame's rows.
+
+    A join copies its lookup rows to every block of their period. More rows therefore shorten the periods, and only
+    those that are still too full are dealt into lots.
+    """
+    daily = frame.groupBy(date).count()
+    rows, busy_day = daily.agg(F.sum("count"), F.percentile_approx("count", _BUSY_DAY_PERCENTILE)).first()
+    if (rows or 0) <= ROWS_PER_BLOCK:
+        return DateBlocks(date, 1)
+    days = min(max(ROWS_PER_BLOCK // busy_day, 1), PERIOD_DAYS)
+    lots = F.round(F.sum("count") / ROWS_PER_BLOCK).cast("int").alias("lots")
+    crowded = sorted(daily.groupBy(_period(F.unix_date(date), days)).agg(lots).where("lots > 1").collect())
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    buckets = cores * math.ceil(_BUCKETS_PER_BLOCK * rows / ROWS_PER_BLOCK / cores)
+    return DateBlocks(date, max((period.lots for period in crowded), default=1), days, crowded, buckets)

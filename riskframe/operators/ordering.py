@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.operators.selection import greatest_per_key
+from riskframe.sources.buckets import buckets_of
 from riskframe.sources.parquet import keep
 
 # A key is hot when it holds more than this share of the rows, or more rows than one task should sort.
@@ -62,14 +63,14 @@ def _previous_by_block(
     keyed = frame.where(F.col(key).isNotNull()).select(*dict.fromkeys([key, block, *order, *columns]))
     next_block = F.lead(block).over(Window.partitionBy(key).orderBy(block))
     lent = greatest_per_key(keyed, [block, key], order).withColumn(block, next_block).where(F.col(block).isNotNull())
-    return (
-        frame.withColumn("_own", F.lit(True))
-        .unionByName(lent, allowMissingColumns=True)
-        .repartition(block)
-        .withColumn("previous", _preceding(key, columns, Window.partitionBy(block, key).orderBy(*order)))
-        .where("_own")
-        .drop("_own")
-    )
+    own = frame.withColumn("_own", F.lit(True))
+    if buckets := buckets_of(frame).get(block):
+        # Spark drops the second shuffle if the frame was read from these buckets, so that only the lent rows move.
+        both = own.unionByName(lent.repartition(buckets, block), allowMissingColumns=True).repartition(buckets, block)
+    else:
+        both = own.unionByName(lent, allowMissingColumns=True).repartition(block)
+    previous = _preceding(key, columns, Window.partitionBy(block, key).orderBy(*order))
+    return both.withColumn("previous", previous).where("_own").drop("_own")
 
 
 def with_previous(

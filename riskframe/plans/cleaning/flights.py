@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.clock import HOUR, LAST_SECOND, MINUTE, leading_date, scheduled_hour, to_utc
 from riskframe.functions.numbers import toward_zero
+from riskframe.operators.ordering import has_hot_key
 from riskframe.operators.profiling import row_counts
 from riskframe.plans.cleaning.airports import sites
 from riskframe.plans.run import Run
@@ -158,6 +159,11 @@ def training_flights(run: Run, *columns: str) -> DataFrame:
     return only_training(cleaned(run, *columns), run.settings.test_year)
 
 
+def has_hot_tail(run: Run) -> bool:
+    """Whether one aircraft has too many flights for a window. One raw column tells that, repeats and all."""
+    return has_hot_key(run.raw("flights"), "tail_num")
+
+
 def stored_flights(run: Run) -> DataFrame:
     """The stage ``clean_flights``."""
 

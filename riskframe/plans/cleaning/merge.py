@@ -8,8 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.clock import DAY
 from riskframe.functions.implied import with_implied, without_implied
 from riskframe.functions.numbers import finite_or_null, parse_decimal, parse_int
+from riskframe.operators.blocks import DATE_BLOCK, DateBlocks, date_blocks
 from riskframe.operators.joins import attach
 from riskframe.operators.profiling import row_counts
 from riskframe.plans.cleaning.flights import (
@@ -17,12 +19,14 @@ from riskframe.plans.cleaning.flights import (
     PREDICTION_LEAD,
     calendar_of,
     cleaned,
+    has_hot_tail,
     key_part,
     stored_flights,
 )
 from riskframe.plans.cleaning.weather import REPORT_FIELDS, reduced_weather, stored_weather
 from riskframe.plans.run import Run
 from riskframe.session import side_by_side
+from riskframe.sources.buckets import buckets_of, read_in_buckets
 from riskframe.sources.schemas import CODED_READINGS, DOUBLE, INT, STRING, schema_of, types_of
 
 DECIMAL_READINGS = (
@@ -71,8 +75,14 @@ def typed_weather(weather: DataFrame) -> DataFrame:
 
 
 def with_origin_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the origin's typed weather for exactly the prediction hour, or nulls. No other hour stands in."""
-    return attach(flights, typed_weather(weather), {"predict_utc": "hour_utc", "origin": "iata"}, "flight_key")
+    """Add the origin's typed weather for exactly the prediction hour, or nulls. No other hour stands in.
+
+    Flights that ask for buckets are joined in those. Their weather must then have been spread over their blocks.
+    """
+    on = {"predict_utc": "hour_utc", "origin": "iata"}
+    if buckets := buckets_of(flights).get(DATE_BLOCK):
+        flights, on = flights.repartition(buckets, DATE_BLOCK), {**on, DATE_BLOCK: DATE_BLOCK}
+    return attach(flights, typed_weather(weather), on, "flight_key")
 
 
 def merge(flights: DataFrame, weather: DataFrame) -> DataFrame:
@@ -85,7 +95,7 @@ def merge(flights: DataFrame, weather: DataFrame) -> DataFrame:
         "sched_dep_utc": F.timestamp_seconds(F.unix_seconds("predict_utc") + PREDICTION_LEAD),
     }
     joined = with_implied(with_origin_weather(without_implied(flights, implied), weather), implied)
-    return joined.withColumns(delays).selectExpr(*_MERGE_STAGE.names)
+    return joined.withColumns(delays).selectExpr(*_MERGE_STAGE.names, *buckets_of(flights))
 
 
 def merged(run: Run, *columns: str, readings: Sequence[str] = REPORT_FIELDS) -> DataFrame:
@@ -97,16 +107,48 @@ def _stored_sides(run: Run) -> list[DataFrame]:
     return side_by_side(run.spark, [lambda: stored_flights(run), lambda: stored_weather(run)])
 
 
+def _flight_blocks(run: Run) -> DateBlocks:
+    return run.once("flight_blocks", lambda: date_blocks(stored_flights(run), "flight_date"))
+
+
+def _in_blocks(run: Run, flights: DataFrame) -> DataFrame:
+    """The flights with their blocks. Those of one aircraft and period share one, unless some aircraft is hot."""
+    blocks = _flight_blocks(run)
+    apart = blocks.lots > 1 and has_hot_tail(run)
+    return blocks.assign(flights, F.col("flight_key") if apart else F.coalesce("tail_num", "flight_key"))
+
+
+def _spread_weather(weather: DataFrame, flights: DataFrame, blocks: DateBlocks) -> DataFrame:
+    """Each hour's weather in the blocks of all dates whose flights may be predicted at that hour."""
+    offset = F.unix_seconds("predict_utc") - F.unix_date("flight_date").cast("long") * DAY
+    least, most = flights.agg(F.zeroifnull(F.min(offset)), F.zeroifnull(F.max(offset))).first()
+    hour = F.unix_seconds("hour_utc")
+    return blocks.spread(weather, F.ceil((hour - most) / DAY), F.floor((hour - least) / DAY))
+
+
 def stored_merge(run: Run) -> DataFrame:
     """The stage ``flight_weather_merge``. It only counts as complete if it has as many rows as there are flights."""
 
+    def build() -> DataFrame:
+        flights, weather = _stored_sides(run)
+        if not _flight_blocks(run).buckets:
+            return merge(flights, weather)
+        return merge(_in_blocks(run, flights), _spread_weather(weather, flights, _flight_blocks(run)))
+
     def audit(stored: DataFrame) -> dict[str, int]:
         counts = row_counts(flights=stored_flights(run), merged=stored)
         if counts["merged"] != counts["flights"]:
             raise ReconciliationError(f"merging weather changed the number of rows: {counts}")
         return counts
 
-    return run.stage("flight_weather_merge", _MERGE_STAGE, lambda: merge(*_stored_sides(run)), settings=(), audit=audit)
+    return run.stage("flight_weather_merge", _MERGE_STAGE, build, settings=(), audit=audit)
+
+
+def merged_in_blocks(run: Run) -> DataFrame:
+    """The stored merge with each flight's date block. A large one lies in buckets of these blocks already."""
+    stored = stored_merge(run)
+    as_it_lies = read_in_buckets(run.spark, run.path("flight_weather_merge"))
+    return as_it_lies if buckets_of(as_it_lies) else _in_blocks(run, stored)
 
 
 def flight_weather_merge(spark: SparkSession, input_dir: str, **options: Any) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.weather_codes import FLAG_NAMES
-from riskframe.operators.blocks import DATE_BLOCK, DateBlocks, date_blocks
+from riskframe.operators.blocks import DATE_BLOCK, DateBlocks
 from riskframe.operators.joins import attach
-from riskframe.plans.cleaning.flights import stored_flights, with_split
-from riskframe.plans.cleaning.merge import MERGED, stored_merge
+from riskframe.plans.cleaning.flights import has_hot_tail, stored_flights, with_split
+from riskframe.plans.cleaning.merge import MERGED, merged_in_blocks
 from riskframe.plans.features.calendar import travel_days, with_holiday_period
 from riskframe.plans.features.conditions import route, with_condition_flags
 from riskframe.plans.features.daily_rates import LAGGED_RATES, lagged_figures, stored_daily_counts
 from riskframe.plans.features.forecasts import stored_forecasts
 from riskframe.plans.features.network import stored_pagerank
 from riskframe.plans.features.recent_delays import stored_carrier_rates, with_carrier_rates
-from riskframe.plans.features.rotations import has_hot_tail, with_previous_flight
+from riskframe.plans.features.rotations import with_previous_flight
 from riskframe.plans.run import ALL_SETTINGS, Run
 from riskframe.session import side_by_side
 from riskframe.sources.parquet import Lookup, keep_measured_lookup
@@ -58,11 +58,10 @@ def _with_airport_days(flights: DataFrame, days: Lookup, end: str, blocks: DateB
 
 
 def _assemble(run: Run) -> DataFrame:
-    flights, blocks, hot, carrier_rates, origin_days, dest_days, _ = side_by_side(
+    flights, hot, carrier_rates, origin_days, dest_days, _ = side_by_side(
         run.spark,
         [
-            lambda: stored_merge(run),
-            lambda: date_blocks(stored_flights(run), "flight_date"),
+            lambda: merged_in_blocks(run),
             lambda: has_hot_tail(run),
             lambda: stored_carrier_rates(run),
             lambda: _airport_days(run, "origin"),
@@ -70,13 +69,13 @@ def _assemble(run: Run) -> DataFrame:
             lambda: stored_pagerank(run, stored_flights(run)),
         ],
     )
-    # The coded weather texts stay behind: their flags cross the shuffle as the bits of one number.
+    # The coded weather texts stay behind: their flags are sorted and shuffled as the bits of one number.
     bits = sum(F.col(name) * (1 << bit) for bit, name in enumerate(FLAG_NAMES))
     slim = with_condition_flags(flights).withColumn("conditions", bits).drop("route", *FLAG_NAMES, *CODED_READINGS)
     conditions = {name: F.getbit("conditions", F.lit(bit)).cast("int") for bit, name in enumerate(FLAG_NAMES)}
-    in_blocks = blocks.assign(slim, F.coalesce("tail_num", "flight_key"))
+    blocks = DateBlocks.of(flights)
     # An aircraft's previous flight may be one that is in neither set, so the flag comes before any filter.
-    flagged = with_previous_flight(in_blocks, hot=hot, arrival_delay="reported_arr_delay", block=DATE_BLOCK)
+    flagged = with_previous_flight(slim, hot=hot, arrival_delay="reported_arr_delay", block=DATE_BLOCK)
     return (
         with_split(flagged, run.settings.test_year)
         .transform(_with_airport_days, origin_days, "origin", blocks)

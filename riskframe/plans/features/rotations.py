@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.clock import DAY, minutes_between, scheduled_hour, to_utc
 from riskframe.functions.numbers import nan_to_null, toward_zero
-from riskframe.operators.ordering import has_hot_key, with_previous
-from riskframe.plans.cleaning.flights import cleaned
+from riskframe.operators.ordering import with_previous
+from riskframe.plans.cleaning.flights import cleaned, has_hot_tail
 from riskframe.plans.run import Run
 from riskframe.sources.schemas import INT, LONG, STRING, schema_of
 
@@ -58,11 +58,6 @@ def with_rolled_arrival(flights: DataFrame) -> DataFrame:
     return flights.withColumns({"is_overnight": overnight, "rolled_arr_utc": rolled})
 
 
-def has_hot_tail(run: Run) -> bool:
-    """Whether one aircraft has too many flights for a window. One raw column tells that, repeats and all."""
-    return has_hot_key(run.raw("flights"), "tail_num")
-
-
 def _rotation_columns(flights: DataFrame, *extra: str) -> DataFrame:
     return flights.select("tail_num", *FLIGHT_ORDER, "origin", "dest", "dep_del15", "arr_delay", *extra)
 

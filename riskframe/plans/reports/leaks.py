@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from riskframe.functions.clock import date_literal, minutes_between
 from riskframe.operators.ordering import with_previous
 from riskframe.operators.trailing import trailing_max
-from riskframe.plans.cleaning.flights import actual_departure, cleaned, is_delayed, split_of
+from riskframe.plans.cleaning.flights import actual_departure, cleaned, has_hot_tail, is_delayed, split_of
 from riskframe.plans.features.recent_delays import LAST_DAY
-from riskframe.plans.features.rotations import FLIGHT_ORDER, has_hot_tail
+from riskframe.plans.features.rotations import FLIGHT_ORDER
 from riskframe.plans.run import Run, Settings
 from riskframe.sources.parquet import keep, scratch_tables
 

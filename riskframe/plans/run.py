@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from riskframe.session import small_tasks
 from riskframe.sources import files
 from riskframe.sources.airport_file import AIRPORT_FILE, read_airport_file
+from riskframe.sources.buckets import buckets_of
 from riskframe.sources.parquet import broadcast_if_small, read_checked, scratch_tables, write_table
 from riskframe.sources.schemas import RAW_TABLES, check_schema
 
@@ -174,7 +175,7 @@ class Run:
         has accepted them. The marker records the stage's size, the state of the raw tables and the ``settings``
         that the stage depends on, so a stage that is partly written, damaged or out of date is replaced. What
         ``audit`` returns is reported. Threads that ask for the same stage share one build, whose intermediate
-        tables are removed when it ends.
+        tables are removed when it ends. A column that asks for buckets is stored too, but not returned.
         """
         path = self.path(name)
 
@@ -187,10 +188,11 @@ class Run:
             if not replace and files.exists(self.spark, path):
                 raise FileExistsError(f"{path} already exists and may not be replaced")
             with self.small_tasks(), scratch_tables(self.spark):
-                frame = build().selectExpr(*schema.names)
+                built = build()
+                frame = built.selectExpr(*schema.names, *buckets_of(built))
                 check_schema(frame.schema, schema, name)
                 log.info("writing %s", path)
-                written = write_table(frame, path, partition_by, replace, compact=True)
+                written = write_table(frame, path, partition_by, replace, compact=True).drop(*buckets_of(built))
                 if audit:
                     self.report(name, audit(written))
             files.mark_complete(self.spark, path, provenance)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from riskframe.session import side_by_side
 from riskframe.sources import files
+from riskframe.sources.buckets import buckets_of, write_in_buckets
 from riskframe.sources.schemas import check_schema
 
 BROADCAST_LIMIT_SETTING = "spark.riskframe.maxBroadcastBytes"
@@ -40,12 +41,15 @@ def write_table(
 ) -> DataFrame:
     """Write a table and return it as read back. Earlier output is replaced whole, or refused if not ``replace``.
 
-    A ``compact`` table takes a little longer to write and less space.
+    A ``compact`` table takes a little longer to write and less space, and lies in buckets if a column asks for them.
     """
     writer = frame.write.mode("overwrite" if replace else "errorifexists").option("partitionOverwriteMode", "static")
     if compact:
         writer = writer.options(**_COMPACT_FILES)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    if compact and buckets_of(frame) and not partition_by:
+        write_in_buckets(frame, writer, path)
+    else:
+        writer.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
