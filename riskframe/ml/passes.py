@@ -22,6 +22,9 @@ from riskframe.ml.descent import Descent
 ROWS_PER_MATRIX = 2048
 _ROWS_PER_TASK = 500_000
 
+# Every pass copies all matrices from the JVM to Python. Flags and category slots leave them more than half zeros.
+_CODEC = "lz4"
+
 # From the features and labels of some rows to numbers that add up over rows.
 Summand = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -39,7 +42,8 @@ class Fit(NamedTuple):
 def _as_matrices(table: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed(rows: np.ndarray) -> pa.RecordBatch:
         matrix = pickle.dumps((table, partition, rows[:, 1:].copy(), rows[:, 0].copy()))
-        return pa.record_batch({"matrix": pa.array([matrix], pa.binary())})
+        compressed = pa.array([pa.compress(matrix, _CODEC, asbytes=True)], pa.binary())
+        return pa.record_batch({"matrix": compressed, "size": [len(matrix)]})
 
     rest = None
     for batch in filter(len, batches):
@@ -53,28 +57,34 @@ def _as_matrices(table: int, size: int, batches: Iterable[pa.RecordBatch]) -> It
         yield packed(rest)
 
 
-def matrices_of(tables: Mapping[int, DataFrame], size: int = ROWS_PER_MATRIX) -> RDD:
-    """The rows of each table as (table, partition, features, labels), ``size`` at a time but for a partition's last."""
-
+def _packed_matrices(tables: Mapping[int, DataFrame], size: int) -> RDD:
     def cut(table: int, rows: DataFrame) -> DataFrame:
         features, partition = vector_to_array("features").alias("features"), F.spark_partition_id().alias("partition")
         plain = rows.select(F.col("label").cast("double"), features, partition)
-        return plain.mapInArrow(functools.partial(_as_matrices, table, size), "matrix binary")
+        return plain.mapInArrow(functools.partial(_as_matrices, table, size), "matrix binary, size long")
+
+    return functools.reduce(DataFrame.union, (cut(*each) for each in tables.items())).rdd.map(tuple)
 
-    packed = functools.reduce(DataFrame.union, (cut(*each) for each in tables.items()))
-    return packed.rdd.map(lambda row: pickle.loads(row.matrix))
+
+def _unpacked(packed: tuple[bytes, int]) -> tuple:
+    return pickle.loads(pa.decompress(*packed, _CODEC))
+
+
+def matrices_of(tables: Mapping[int, DataFrame], size: int = ROWS_PER_MATRIX) -> RDD:
+    """The rows of each table as (table, partition, features, labels), ``size`` at a time but for a partition's last."""
+    return _packed_matrices(tables, size).map(_unpacked)
 
 
 @contextlib.contextmanager
 def cached_matrices(tables: Mapping[int, DataFrame], size: int = ROWS_PER_MATRIX) -> Iterator[RDD]:
-    """:func:`matrices_of`, cached for the length of the block. Small partitions share a task."""
-    matrices = matrices_of(tables, size).persist(StorageLevel.MEMORY_AND_DISK)
+    """:func:`matrices_of`, cached in compressed form for the length of the block. Small partitions share a task."""
+    packed = _packed_matrices(tables, size).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        needed = math.ceil(matrices.count() * size / _ROWS_PER_TASK)
-        cores = matrices.context.defaultParallelism
-        yield matrices.coalesce(cores) if needed < cores < matrices.getNumPartitions() else matrices
+        needed = math.ceil(packed.count() * size / _ROWS_PER_TASK)
+        cores = packed.context.defaultParallelism
+        yield (packed.coalesce(cores) if needed < cores < packed.getNumPartitions() else packed).map(_unpacked)
     finally:
-        matrices.unpersist()
+        packed.unpersist()
 
 
 def sums(matrices: RDD, wanted: Mapping[Hashable, tuple[int, Summand]]) -> dict[Hashable, np.ndarray]:
